@@ -16,10 +16,20 @@ fresh folder inside ``spark.checkpoint.dir`` and return what they report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakekit.functions.typing import parse_double, parse_int
+from lakekit.operators.generate import product_size
+from lakekit.plans import credits as credit_plan
+from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
+from lakekit.plans import graph as graph_plan
+from lakekit.plans import lake as lake_plan
 from lakekit.plans import star, trusted
-from lakekit.sources.files import read_landed
+from lakekit.schemas import MOVIE_LIST_COLUMNS, TRUSTED_FEED_COLUMNS
+from lakekit.sources import csv_lines, landing, responses
+from lakekit.sources.files import json_scan_inferred, read_landed
+from lakekit.sources.sinks import fresh_dir, read_dated, write_dated
 
 
 # -- inputs -------------------------------------------------------------------------------------------------
@@ -142,3 +152,340 @@ def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
 def rating_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of rating on log votes and runtime."""
     return films_plan.rating_regression(films_view(spark, root))
+
+
+# -- credit analytics ---------------------------------------------------------------------------------------
+
+def _movies(spark, root):
+    return _t(spark, root, "movie_credits")
+
+
+def artist_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: titles, credits, career span and characters."""
+    return credit_plan.artist_filmography(_movies(spark, root))
+
+
+def top_cast_by_votes(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 artists whose credited titles gather the most votes."""
+    return credit_plan.top_cast_by_votes(_movies(spark, root))
+
+
+def cast_size_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Per title id: credit rows, distinct artists and distinct characters."""
+    return credit_plan.cast_size_per_title(_movies(spark, root))
+
+
+def genre_runtime_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: titles with a runtime and their mean, least and greatest runtime."""
+    return credit_plan.genre_runtime_stats(_movies(spark, root))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Titles per pair of genres found together."""
+    return credit_plan.genre_pair_cooccurrence(_movies(spark, root))
+
+
+def profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per profession: distinct artists and credit rows."""
+    return credit_plan.profession_counts(_movies(spark, root))
+
+
+def known_for_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Known-for title ids resolved against credited movie and series ids."""
+    return credit_plan.known_for_resolution(_movies(spark, root), _t(spark, root, "series_credits"))
+
+
+def series_run_length(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: first and last year, still running, years run."""
+    return credit_plan.series_run_length(_t(spark, root, "series_credits"))
+
+
+def cast_age_at_release(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie title: ages of its dated cast at release."""
+    return credit_plan.cast_age_at_release(_movies(spark, root))
+
+
+def decade_genre_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Movie titles per release decade and genre."""
+    return credit_plan.decade_genre_trend(_movies(spark, root))
+
+
+def namesake_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles carried by several ids: the ambiguous keys of the title join."""
+    return credit_plan.namesake_titles(_movies(spark, root))
+
+
+def credit_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated credit rows collapsed with copies and files."""
+    return credit_plan.credit_dedup(_movies(spark, root))
+
+
+def credit_relanding_report(spark: SparkSession, root: str) -> DataFrame:
+    """Titles landed in more than one file, with first and last landing date."""
+    return credit_plan.credit_relanding_report(_movies(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of both credit tables: rows, NULLs, missing-value tokens, unparsable numbers."""
+    return credit_plan.data_quality_report(_movies(spark, root), "movie_credits").unionByName(
+        credit_plan.data_quality_report(_t(spark, root, "series_credits"), "series_credits")
+    )
+
+
+def csv_infer_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type a schema-inferring draft read would give each movie CSV column."""
+    return credit_plan.csv_infer_types(_movies(spark, root))
+
+
+def approx_distinct_artists_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct artist names per genre."""
+    return credit_plan.approx_distinct_artists_by_genre(_movies(spark, root))
+
+
+def approx_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile runtime per genre."""
+    return credit_plan.approx_runtime_quantiles(_movies(spark, root))
+
+
+def approx_frequent_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles holding a large share of credit rows: the title join's hot keys."""
+    return credit_plan.approx_frequent_titles(_movies(spark, root))
+
+
+# -- graphs -------------------------------------------------------------------------------------------------
+
+def costar_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the co-credit graph."""
+    return graph_plan.costar_components(_movies(spark, root))
+
+
+def artist_hops_from_title(spark: SparkSession, root: str) -> DataFrame:
+    """Co-credit hops from the cast of the busiest title."""
+    return graph_plan.artist_hops_from_title(_movies(spark, root))
+
+
+def title_link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of titles over known-for links."""
+    return graph_plan.title_link_rank(_movies(spark, root))
+
+
+# -- feed analytics -----------------------------------------------------------------------------------------
+
+def _popular_pages(spark, root):
+    return _t(spark, root, "popular_pages")
+
+
+def _now_playing_pages(spark, root):
+    return _t(spark, root, "now_playing_pages")
+
+
+def film_daily_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One reading per film and ingestion day of the popular feed."""
+    return feed_plan.film_daily_readings(_popular_pages(spark, root))
+
+
+def popularity_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day popularity change per film."""
+    return feed_plan.popularity_movers(feed_plan.film_daily_readings(_popular_pages(spark, root)))
+
+
+def new_films_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Films per ingestion day and how many appear for the first time."""
+    return feed_plan.new_films_per_day(_popular_pages(spark, root))
+
+
+def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: films in the popular feed, the now-playing feed and both."""
+    return feed_plan.feed_overlap(_popular_pages(spark, root), _now_playing_pages(spark, root))
+
+
+def now_playing_window_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per now-playing page: entries inside, outside or unknown against the claimed release window."""
+    return feed_plan.now_playing_window_check(_now_playing_pages(spark, root))
+
+
+def page_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Films listed more than once in a day's popular pages."""
+    return feed_plan.page_repeats(_popular_pages(spark, root))
+
+
+def page_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: pages landed, highest page, reported total and gaps."""
+    return feed_plan.page_completeness(_popular_pages(spark, root), "popular").unionByName(
+        feed_plan.page_completeness(_now_playing_pages(spark, root), "now_playing")
+    )
+
+
+def language_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: distinct films and share by original language."""
+    return feed_plan.language_share_by_day(_popular_pages(spark, root))
+
+
+def film_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current table: each film's latest popular-feed reading, merged batch by batch."""
+    return feed_plan.upsert_current(None, _popular_pages(spark, root))
+
+
+def film_vote_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity-dated history of each film's vote reading."""
+    return feed_plan.film_vote_history(
+        feed_plan.elements(_popular_pages(spark, root), ("source_file", "fetched_at"))
+    )
+
+
+def focus_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: share of Drama/Romance films among that day's 100 most popular films."""
+    return feed_plan.focus_share_by_day(
+        trusted_popular(spark, root), trusted.genre_lookup(trusted_genres(spark, root))
+    )
+
+
+def late_files_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and path date: files landed after their day and the longest delay."""
+    return feed_plan.late_files_report(_popular_pages(spark, root), "popular").unionByName(
+        feed_plan.late_files_report(_now_playing_pages(spark, root), "now_playing")
+    )
+
+
+def batch_date(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest ingestion date of each landed feed table."""
+    out = None
+    for name in ("popular_pages", "now_playing_pages", "genre_lists"):
+        part = feed_plan.batch_date(_t(spark, root, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def unknown_genre_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Genre ids used by feed entries that no genre document defines."""
+    docs = _t(spark, root, "genre_lists")
+    return feed_plan.unknown_genre_ids(_popular_pages(spark, root), docs, "popular").unionByName(
+        feed_plan.unknown_genre_ids(_now_playing_pages(spark, root), docs, "now_playing")
+    )
+
+
+def genre_lookup_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Genres added, removed or renamed between successive genre documents."""
+    return feed_plan.genre_lookup_changes(_t(spark, root, "genre_lists"))
+
+
+def _credit_title_ids(spark, root):
+    return _movies(spark, root).where(trusted.movie_rows_exist()).select(
+        F.col("tituloPincipal").alias("tituloPrincipal"), F.col("id").alias("credit_id")
+    ).distinct()
+
+
+def title_match_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per popular film: exact and loose title matches and namesake ids."""
+    return feed_plan.title_match_report(trusted_popular(spark, root), _credit_title_ids(spark, root))
+
+
+def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rating against the CSV rating of every credited title sharing the exact title."""
+    ratings = _movies(spark, root).where(trusted.movie_rows_exist()).select(
+        F.col("tituloPincipal").alias("tituloPrincipal"), F.col("id").alias("credit_id"),
+        parse_double("notaMedia").alias("notaMedia"),
+    )
+    return feed_plan.rating_consistency(trusted_popular(spark, root), ratings)
+
+
+def title_join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per title on both sides of the exact title join: rows, pairs and runtimes."""
+    per_title = _movies(spark, root).where(trusted.movie_rows_exist()).groupBy(
+        F.col("tituloPincipal").alias("tituloPrincipal")
+    ).agg(
+        F.sum(product_size(MOVIE_LIST_COLUMNS)).alias("movies_rows"),
+        F.count_distinct(parse_int("tempoMinutos")).alias("runtimes"),
+    )
+    return feed_plan.title_join_fanout(trusted_popular(spark, root), per_title)
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first five TRUSTED popular rows in a fixed order."""
+    return feed_plan.preview_rows(trusted_popular(spark, root))
+
+
+def unify_sources(spark: SparkSession, root: str) -> DataFrame:
+    """CSV and API sources under one schema, distinct rows."""
+    return feed_plan.unify_sources(
+        trusted_movies(spark, root), trusted_series(spark, root), trusted_popular(spark, root),
+        trusted_now_playing(spark, root), trusted.genre_lookup(trusted_genres(spark, root)),
+    )
+
+
+# -- raw CSV lines and API responses ------------------------------------------------------------------------
+
+def csv_scan_credit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw pipe-delimited CSV lines parsed into text records, wrong-delimiter files refused."""
+    return csv_lines.parse_credit_lines(_t(spark, root, "credit_lines"))
+
+
+def reject_corrupt_credit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw CSV lines that cannot become credit records, with reason."""
+    return csv_lines.reject_credit_lines(_t(spark, root, "credit_lines"))
+
+
+def reject_corrupt_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined API responses with reason."""
+    return responses.reject_corrupt_responses(_t(spark, root, "api_responses"))
+
+
+def json_scan_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Clean API response bodies read with the declared page schema."""
+    return responses.scan_responses(_t(spark, root, "api_responses"))
+
+
+# -- jobs that write ----------------------------------------------------------------------------------------
+
+def land_credit_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land every raw movie CSV file under a dated RAW prefix and return the manifest."""
+    lake = fresh_dir(spark, "landing")
+    return landing.land_credit_files(_t(spark, root, "credit_lines"), lake, 2025, 9, 30)
+
+
+def land_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land each fetched API page as a dated JSON file and return the landed files."""
+    lake = fresh_dir(spark, "landing")
+    manifest = landing.land_feed_pages(_t(spark, root, "api_responses"), lake)
+    return manifest.where(F.col("status") == "ok").select("target", "resource", "page", "requested_at", "bytes")
+
+
+def json_infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Landed API pages read back inferring their nested schema."""
+    lake = fresh_dir(spark, "landing")
+    landing.land_feed_pages(_t(spark, root, "api_responses"), lake)
+    return json_scan_inferred(spark, f"{lake}/RAW/TMDB/JSON")
+
+
+def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """RAW to TRUSTED to REFINED for all eight tables; row count per table."""
+    return lake_plan.lake_refresh(spark, root, fresh_dir(spark, "lake"))
+
+
+def resume_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after the TRUSTED tables, then restarted with the same arguments."""
+    lake = fresh_dir(spark, "lake")
+    lake_plan.refresh_tables(spark, root, lake, tables=lake_plan.TRUSTED_TABLES[:3])
+    return lake_plan.lake_refresh(spark, root, lake)
+
+
+def reload_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
+    """The TRUSTED popular table after its latest day is loaded a second time."""
+    path = f"{fresh_dir(spark, 'lake')}/TRUSTED/movies_populares"
+    pages = _popular_pages(spark, root)
+    write_dated(trusted.trusted_feed(pages), path)
+    lake_plan.reload_day(spark, pages, path)
+    return read_dated(spark, path).select(*TRUSTED_FEED_COLUMNS)
+
+
+def catalog_register(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the lake, register it in the catalog and list every registered column."""
+    lake_plan.lake_refresh(spark, root, fresh_dir(spark, "lake"))
+    return lake_plan.registered_columns(spark)
+
+
+def catalog_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship question asked in SQL over the registered tables and the films view."""
+    lake_plan.lake_refresh(spark, root, fresh_dir(spark, "lake"))
+    lake_plan.define_films_view(spark)
+    return lake_plan.focus_genre_share_sql(spark)
