@@ -222,3 +222,16 @@ SELECT DISTINCT * FROM (
   SELECT 'now_playing_api', CAST(id AS VARCHAR), title, CAST(year(release_date) AS INTEGER), l.genre_name,
          vote_average, vote_count FROM tn LEFT JOIN l USING (genre_id))"""
 
+
+
+def _arrivals(table: str, feed: str) -> str:
+    return (f"SELECT '{feed}' AS feed, timezone('UTC', fetched_at) AS t, "
+            f"coalesce(CAST(timezone('UTC', fetched_at) AS DATE) > {path_day('source_file')}, false) AS late FROM {table}")
+
+
+# Landed page files per feed and UTC hour of arrival.
+PAGES_PER_HOUR = f"""
+SELECT feed, date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS files, count(*) FILTER (WHERE late) AS late_files
+FROM ({_arrivals('popular_pages', 'popular')} UNION ALL {_arrivals('now_playing_pages', 'now_playing')})
+GROUP BY 1, 2, 3"""

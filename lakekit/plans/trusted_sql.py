@@ -152,3 +152,15 @@ films AS (
 """
 
 FILMS_VIEW = f"WITH {FILMS_CTES} SELECT * FROM films"
+
+# Row counts of the eight lake tables after a refresh.
+LAKE_REFRESH = f"""WITH {STAR_CTES},
+tm AS ({TRUSTED_MOVIES}), ts AS ({TRUSTED_SERIES}), tn AS ({TRUSTED_NOW_PLAYING}), tg AS ({TRUSTED_GENRES})
+SELECT 'movies' AS table_name, (SELECT count(*) FROM tm) AS rows
+UNION ALL SELECT 'series', (SELECT count(*) FROM ts)
+UNION ALL SELECT 'movies_populares', (SELECT count(*) FROM tp)
+UNION ALL SELECT 'movies_cartaz', (SELECT count(*) FROM tn)
+UNION ALL SELECT 'movies_generos', (SELECT count(*) FROM tg)
+UNION ALL SELECT 'dim_tempo', (SELECT count(*) FROM dim_tempo)
+UNION ALL SELECT 'dim_filme', (SELECT count(*) FROM dim_filme)
+UNION ALL SELECT 'fato_filme_popular', (SELECT count(*) FROM fact)"""
