@@ -4,10 +4,11 @@
 ingestion date), builds the three REFINED tables from what TRUSTED holds, registers all eight in the catalog
 (databases ``trusted`` and ``refined``) and returns each table's row count.
 
-Rerunning is safe: unpartitioned tables are replaced whole and dated tables per partition, so a second run on
-the same input changes nothing. A run that stops part-way can be started again with the same arguments: each
-finished table leaves a completion marker holding the run's key, and the restarted run skips the tables whose
-marker matches and rewrites the others. Spark writes a table's files under a temporary folder and publishes
+Rerunning is safe: every table is replaced whole from the landed input, so a second run on the same input
+changes nothing (loading one day again, :func:`reload_day`, replaces only that day's partition). A run that
+stops part-way can be started again with the same arguments: each finished table leaves a completion marker
+holding the run's key, and the restarted run skips the tables whose marker matches and rewrites the others,
+replacing whatever a stopped write left behind. Spark writes a table's files under a temporary folder and publishes
 them at job commit, and tables are only registered in the catalog once every write has finished, so a
 half-written table is never exposed as complete.
 """
@@ -99,7 +100,7 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
             continue
         df = builders[table]()
         path = table_path(lake_root, table)
-        written[table] = write_dated(df, path) if table in DATED_TABLES else write_table(df, path)
+        written[table] = write_dated(df, path, whole=True) if table in DATED_TABLES else write_table(df, path)
         _mark(spark, lake_root, table, key)
     return written
 
@@ -218,7 +219,7 @@ def registered_columns(spark: SparkSession) -> DataFrame:
     rows = []
     for db, names in (("trusted", TRUSTED_TABLES), ("refined", REFINED_TABLES)):
         for t in names:
-            for c in spark.catalog.listColumns(t, db):
+            for c in spark.catalog.listColumns(f"{db}.{t}"):
                 rows.append((db, t, c.name, c.dataType, bool(c.isPartition)))
     return spark.createDataFrame(
         rows, "database string, table_name string, column_name string, data_type string, is_partition boolean"

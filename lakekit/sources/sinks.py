@@ -44,15 +44,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return _observed_write(df, lambda d: d.write.mode(mode).parquet(path))
 
 
-def write_dated(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write a table partitioned by ingestion date; overwrite replaces only the partitions present in ``df``.
+def write_dated(df: DataFrame, path: str, mode: str = "overwrite", whole: bool = False) -> int:
+    """Write a table partitioned by ingestion date.
+
+    Overwrite replaces only the partitions present in ``df`` (loading a day again replaces that day), unless
+    ``whole`` is set, which replaces the whole table, leftovers of an interrupted write included.
 
     Rows are rebalanced by their date (AQE splits a large day into several tasks) so that many small page
     files do not each become a tiny output file.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
     try:
         return _observed_write(
             df.hint("rebalance", *RAW_DATE_COLUMNS),
