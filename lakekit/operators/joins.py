@@ -1,8 +1,14 @@
-"""Join helpers with a checked broadcast.
+"""Joins with small lookups, broadcast only when their size is known to be small.
 
-A side is broadcast only after its row count has been checked against a bound; beyond the bound the join is
-left to Spark's shuffle strategies (sort-merge, with adaptive execution re-planning and splitting skewed
-partitions at run time).
+A lookup (the genre names, the set of known genre ids) is joined without a broadcast hint. Spark then
+broadcasts it only when its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks the decision with the size actually measured at run time (below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``). Beyond the bound the join stays a shuffle (sort-merge)
+join, whose skewed partitions adaptive execution splits. No extra job is spent measuring the lookup, and a
+lookup that grows past the bound can never be sent whole to every executor.
+
+:func:`checked_broadcast` is the explicit variant for callers that want the decision made before planning:
+it counts at most ``max_rows + 1`` rows and broadcasts only below the bound.
 """
 
 from __future__ import annotations
@@ -10,21 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever broadcast to every executor.
+# Largest lookup, in rows, that checked_broadcast sends to every executor.
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size of ``df``.
-    """
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged (one small job)."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a small lookup to ``df`` (left by default: unknown keys keep their row with NULL lookup values)."""
-    return df.join(bounded_broadcast(lookup, max_rows), on, how)
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+    """Join a lookup to ``df`` (left by default: unknown keys keep their row with NULL lookup values).
+
+    The lookup is broadcast by Spark's size checks when it is small, and shuffled otherwise.
+    """
+    return df.join(lookup, on, how)

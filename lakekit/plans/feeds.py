@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.lineage import path_date, path_date_parts
 from lakekit.functions.typing import hours_since_midnight, parse_date, utc_day
-from lakekit.operators.joins import bounded_broadcast
+from lakekit.operators.joins import join_lookup
 from lakekit.operators.ranking import preview
 from lakekit.plans.films import FOCUS_GENRES, is_focus
 
@@ -208,7 +208,7 @@ def focus_share_by_day(popular_rows: DataFrame, lookup: DataFrame, n: int = 100,
     only the best ``n`` per day are kept before the final count.
     """
     dated = popular_rows.withColumn("ingest_date", path_date("source_file")).where(F.col("ingest_date").isNotNull())
-    named = dated.join(bounded_broadcast(lookup), "genre_id", "left")
+    named = join_lookup(dated, lookup, "genre_id")
     per_film = named.groupBy("ingest_date", "id").agg(
         F.max("popularity").alias("popularity"), F.collect_set("genre_name").alias("genres")
     )
@@ -259,7 +259,7 @@ def unknown_genre_ids(pages: DataFrame, genre_docs: DataFrame, feed: str) -> Dat
     used = pages.select("source_file", F.posexplode("results").alias("pos", "r")).select(
         "source_file", "pos", F.col("r.id").alias("id"), F.explode(F.array_distinct("r.genre_ids")).alias("genre_id")
     ).where(F.col("genre_id").isNotNull())
-    unknown = used.join(bounded_broadcast(known), "genre_id", "left_anti")
+    unknown = join_lookup(used, known, "genre_id", "left_anti")
     return unknown.groupBy("genre_id").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("id").alias("films")
     ).select(F.lit(feed).alias("feed"), "genre_id", "entries", "films")
@@ -374,10 +374,8 @@ def unify_sources(movies: DataFrame, series: DataFrame, popular: DataFrame, now_
             F.col("notaMedia").alias("rating"), F.col("numeroVotos").alias("votes"),
         )
 
-    small = bounded_broadcast(lookup)
-
     def feed(df: DataFrame, source: str) -> DataFrame:
-        return df.join(small, "genre_id", "left").select(
+        return join_lookup(df, lookup, "genre_id").select(
             F.lit(source).alias("source"), F.col("id").cast("string").alias("source_id"), "title",
             F.year("release_date").alias("year"), F.col("genre_name").alias("genre"),
             F.col("vote_average").alias("rating"), F.col("vote_count").alias("votes"),
