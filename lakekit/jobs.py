@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import parse_double, parse_int
 from lakekit.operators.generate import product_size
+from lakekit.plans import classifier
 from lakekit.plans import credits as credit_plan
 from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
@@ -413,6 +414,13 @@ def unify_sources(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def overview_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes genres-from-overview model: per-genre quality on held-out films of the popular feed."""
+    return classifier.overview_genre_classifier(
+        _popular_pages(spark, root), trusted.genre_lookup(trusted_genres(spark, root))
+    )
+
+
 # -- raw CSV lines and API responses ------------------------------------------------------------------------
 
 def csv_scan_credit_lines(spark: SparkSession, root: str) -> DataFrame:
