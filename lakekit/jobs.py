@@ -27,7 +27,9 @@ from lakekit.plans import films as films_plan
 from lakekit.plans import graph as graph_plan
 from lakekit.plans import lake as lake_plan
 from lakekit.plans import star, trusted
-from lakekit.schemas import MOVIE_LIST_COLUMNS, TRUSTED_FEED_COLUMNS
+from lakekit.schemas import (
+    MOVIE_CSV_COLUMNS, MOVIE_LIST_COLUMNS, SERIES_CSV_COLUMNS, SERIES_LIST_COLUMNS, TRUSTED_FEED_COLUMNS,
+)
 from lakekit.sources import csv_lines, landing, responses
 from lakekit.sources.files import json_scan_inferred, read_landed
 from lakekit.sources.sinks import fresh_dir, read_dated, write_dated
@@ -54,6 +56,14 @@ def trusted_popular(spark: SparkSession, root: str) -> DataFrame:
     return trusted.trusted_feed(_t(spark, root, "popular_pages"))
 
 
+def _popular(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """TRUSTED popular rows with only ``columns``, reading only the page fields they need."""
+    return trusted.trusted_feed(_t(spark, root, "popular_pages"), list(columns))
+
+
+STAR_COLUMNS = ("id", "title", "popularity", "release_date", "vote_average", "vote_count", "genre_id")
+
+
 def trusted_now_playing(spark: SparkSession, root: str) -> DataFrame:
     """Now-playing pages to TRUSTED film-by-genre rows with lineage."""
     return trusted.trusted_feed(_t(spark, root, "now_playing_pages"))
@@ -68,29 +78,30 @@ def trusted_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
     """The REFINED time dimension."""
-    return star.dim_time(trusted_popular(spark, root))
+    return star.dim_time(_popular(spark, root, "id", "release_date"))
 
 
 def dim_movie(spark: SparkSession, root: str) -> DataFrame:
     """The REFINED film dimension, genre names from the lookup of all genre documents."""
-    return star.dim_movie(trusted_popular(spark, root), trusted.genre_lookup(trusted_genres(spark, root)))
+    popular = _popular(spark, root, "title", "popularity", "id", "genre_id")
+    return star.dim_movie(popular, trusted.genre_lookup(trusted_genres(spark, root)))
 
 
 def fact_popular(spark: SparkSession, root: str) -> DataFrame:
     """The REFINED popular-film fact, one row per distinct reading and matched runtime."""
     runtimes = star.title_runtimes_from_credits(_t(spark, root, "movie_credits"))
-    return star.fact_popular(trusted_popular(spark, root), runtimes, runtime="all")
+    return star.fact_popular(_popular(spark, root, "id", "vote_average", "vote_count", "title"), runtimes, runtime="all")
 
 
 def fact_popular_max_runtime(spark: SparkSession, root: str) -> DataFrame:
     """The popular-film fact keeping the greatest matched runtime per reading."""
     runtimes = star.title_runtimes_from_credits(_t(spark, root, "movie_credits"))
-    return star.fact_popular(trusted_popular(spark, root), runtimes, runtime="max")
+    return star.fact_popular(_popular(spark, root, "id", "vote_average", "vote_count", "title"), runtimes, runtime="max")
 
 
 def films_view(spark: SparkSession, root: str) -> DataFrame:
     """One row per film in the fact with a deterministic title, popularity, reading, runtime and month."""
-    popular = trusted_popular(spark, root)
+    popular = _popular(spark, root, *STAR_COLUMNS)
     lookup = trusted.genre_lookup(trusted_genres(spark, root))
     runtimes = star.title_runtimes_from_credits(_t(spark, root, "movie_credits"))
     return films_plan.films_view(
@@ -137,7 +148,7 @@ def metrics_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Films, votes and mean popularity per original language."""
-    return films_plan.metrics_by_language(films_view(spark, root), trusted_popular(spark, root))
+    return films_plan.metrics_by_language(films_view(spark, root), _popular(spark, root, "id", "original_language"))
 
 
 def metrics_by_popularity_band(spark: SparkSession, root: str) -> DataFrame:
@@ -330,14 +341,14 @@ def film_current_upsert(spark: SparkSession, root: str) -> DataFrame:
 def film_vote_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity-dated history of each film's vote reading."""
     return feed_plan.film_vote_history(
-        feed_plan.elements(_popular_pages(spark, root), ("source_file", "fetched_at"))
+        feed_plan.elements(_popular_pages(spark, root), ("source_file", "fetched_at"), ["vote_count", "vote_average"])
     )
 
 
 def focus_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day: share of Drama/Romance films among that day's 100 most popular films."""
     return feed_plan.focus_share_by_day(
-        trusted_popular(spark, root), trusted.genre_lookup(trusted_genres(spark, root))
+        _popular(spark, root, "id", "popularity", "genre_id", "source_file"), trusted.genre_lookup(trusted_genres(spark, root))
     )
 
 
@@ -378,7 +389,7 @@ def _credit_title_ids(spark, root):
 
 def title_match_report(spark: SparkSession, root: str) -> DataFrame:
     """Per popular film: exact and loose title matches and namesake ids."""
-    return feed_plan.title_match_report(trusted_popular(spark, root), _credit_title_ids(spark, root))
+    return feed_plan.title_match_report(_popular(spark, root, "id", "title"), _credit_title_ids(spark, root))
 
 
 def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -387,7 +398,7 @@ def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
         F.col("tituloPincipal").alias("tituloPrincipal"), F.col("id").alias("credit_id"),
         parse_double("notaMedia").alias("notaMedia"),
     )
-    return feed_plan.rating_consistency(trusted_popular(spark, root), ratings)
+    return feed_plan.rating_consistency(_popular(spark, root, "id", "title", "vote_average"), ratings)
 
 
 def title_join_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -398,19 +409,22 @@ def title_join_fanout(spark: SparkSession, root: str) -> DataFrame:
         F.sum(product_size(MOVIE_LIST_COLUMNS)).alias("movies_rows"),
         F.count_distinct(parse_int("tempoMinutos")).alias("runtimes"),
     )
-    return feed_plan.title_join_fanout(trusted_popular(spark, root), per_title)
+    return feed_plan.title_join_fanout(_popular(spark, root, "title"), per_title)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five TRUSTED popular rows in a fixed order."""
-    return feed_plan.preview_rows(trusted_popular(spark, root))
+    return feed_plan.preview_rows(_popular(spark, root, "id", "title", "genre_id", "popularity", "source_file"))
 
 
 def unify_sources(spark: SparkSession, root: str) -> DataFrame:
     """CSV and API sources under one schema, distinct rows."""
     return feed_plan.unify_sources(
-        trusted_movies(spark, root), trusted_series(spark, root), trusted_popular(spark, root),
-        trusted_now_playing(spark, root), trusted.genre_lookup(trusted_genres(spark, root)),
+        trusted.credit_genre_rows(_movies(spark, root), MOVIE_CSV_COLUMNS, MOVIE_LIST_COLUMNS),
+        trusted.credit_genre_rows(_t(spark, root, "series_credits"), SERIES_CSV_COLUMNS, SERIES_LIST_COLUMNS),
+        _popular(spark, root, *STAR_COLUMNS),
+        trusted.trusted_feed(_now_playing_pages(spark, root), list(STAR_COLUMNS)),
+        trusted.genre_lookup(trusted_genres(spark, root)),
     )
 
 

@@ -45,3 +45,16 @@ def explode_structs(df: DataFrame, column: str, alias: str, keep_empty: bool = F
     gen = F.explode_outer if keep_empty else F.explode
     others = [c for c in df.columns if c != column]
     return df.select(*others, gen(column).alias(alias))
+
+
+def explode_struct_fields(df: DataFrame, column: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One row per element of an array-of-struct column, with only ``fields`` lifted to columns.
+
+    Each field is taken as an array (``column.field``) and the arrays are zipped back together before the
+    explode. Spark prunes such field extractions down to the Parquet scan, so a job that needs three fields of
+    a wide nested element reads only those three; exploding the whole struct would read every field. A NULL or
+    empty array gives no rows; a NULL element gives a row of NULLs, as exploding the struct would.
+    """
+    keep = keep or []
+    zipped = F.arrays_zip(*[F.col(f"{column}.{f}").alias(f) for f in fields])
+    return df.select(*keep, F.explode(zipped).alias("_e")).select(*keep, *[F.col(f"_e.{f}").alias(f) for f in fields])

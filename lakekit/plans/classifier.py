@@ -33,7 +33,7 @@ MAX_GENRES = 10_000
 
 def film_documents(pages: DataFrame) -> DataFrame:
     """One row per film id of the feed: ``overview`` text and ``labels``, the union of its genre ids."""
-    return elements(pages, ("source_file",)).groupBy("id").agg(
+    return elements(pages, ("source_file",), ["overview", "genre_ids"]).groupBy("id").agg(
         F.max("overview").alias("overview"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.coalesce("genre_ids", F.array().cast("array<int>"))))))
         .alias("labels"),

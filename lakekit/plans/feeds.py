@@ -19,27 +19,34 @@ from lakekit.functions.typing import hours_since_midnight, parse_date, utc_day
 from lakekit.operators.joins import join_lookup
 from lakekit.operators.ranking import preview
 from lakekit.plans.films import FOCUS_GENRES, is_focus
+from lakekit.plans.trusted import FILM_FIELD_NAMES, feed_elements
 
 FEEDS = ("popular", "now_playing")
 
 
-def elements(pages: DataFrame, keep: tuple[str, ...] = ("source_file", "page", "fetched_at")) -> DataFrame:
-    """Feed elements with a non-NULL id, with their file's columns and its ingestion date (NULL if undated)."""
+def elements(pages: DataFrame, keep: tuple[str, ...] = ("source_file", "page", "fetched_at"),
+             fields: list[str] | None = None) -> DataFrame:
+    """Feed elements with a non-NULL id, with their file's columns and its ingestion date (NULL if undated).
+
+    ``fields`` names the element fields needed (all by default); only those are read from the scan.
+    """
+    wanted = fields or FILM_FIELD_NAMES
+    if "id" not in wanted:
+        wanted = ["id", *wanted]
     return (
-        pages.select(*keep, F.explode("results").alias("r"))
-        .select(*keep, "r.*")
+        feed_elements(pages, list(keep), wanted)
         .where(F.col("id").isNotNull())
         .withColumn("ingest_date", path_date("source_file"))
     )
 
 
-def dated_elements(pages: DataFrame) -> DataFrame:
-    return elements(pages).where(F.col("ingest_date").isNotNull())
+def dated_elements(pages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    return elements(pages, fields=fields).where(F.col("ingest_date").isNotNull())
 
 
 def film_daily_readings(pages: DataFrame) -> DataFrame:
     """One reading per film and ingestion day: appearances and the greatest popularity, votes and rating."""
-    return dated_elements(pages).groupBy("id", "ingest_date").agg(
+    return dated_elements(pages, ["popularity", "vote_count", "vote_average"]).groupBy("id", "ingest_date").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.max("popularity").alias("popularity"),
         F.max("vote_count").alias("vote_count"),
@@ -65,7 +72,7 @@ def popularity_movers(daily: DataFrame) -> DataFrame:
 
 def new_films_per_day(pages: DataFrame) -> DataFrame:
     """Per ingestion day: distinct films, films seen for the first time that day, and returning films."""
-    seen = dated_elements(pages).select("id", "ingest_date").distinct()
+    seen = dated_elements(pages, ["id"]).select("id", "ingest_date").distinct()
     first = seen.groupBy("id").agg(F.min("ingest_date").alias("first_date"))
     return seen.join(first, "id").groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("films"),
@@ -75,8 +82,8 @@ def new_films_per_day(pages: DataFrame) -> DataFrame:
 
 def feed_overlap(popular: DataFrame, now_playing: DataFrame) -> DataFrame:
     """Per ingestion day: distinct films in each feed and in both."""
-    p = dated_elements(popular).select("ingest_date", "id").distinct().withColumn("in_p", F.lit(1))
-    n = dated_elements(now_playing).select("ingest_date", "id").distinct().withColumn("in_n", F.lit(1))
+    p = dated_elements(popular, ["id"]).select("ingest_date", "id").distinct().withColumn("in_p", F.lit(1))
+    n = dated_elements(now_playing, ["id"]).select("ingest_date", "id").distinct().withColumn("in_n", F.lit(1))
     both = p.join(n, ["ingest_date", "id"], "full")
     return both.groupBy("ingest_date").agg(
         F.count("in_p").alias("popular_films"),
@@ -86,28 +93,29 @@ def feed_overlap(popular: DataFrame, now_playing: DataFrame) -> DataFrame:
 
 
 def now_playing_window_check(pages: DataFrame) -> DataFrame:
-    """Per now-playing page file: entries with a release date inside, outside or unknown against the claimed window."""
-    rows = pages.select(
-        "source_file",
-        parse_date(F.col("dates.minimum")).alias("lo"),
-        parse_date(F.col("dates.maximum")).alias("hi"),
-        F.explode_outer("results").alias("r"),
-    )
-    d = parse_date(F.col("r.release_date"))
-    known = d.isNotNull() & F.col("lo").isNotNull() & F.col("hi").isNotNull()
-    inside = known & (d >= F.col("lo")) & (d <= F.col("hi"))
-    return rows.groupBy("source_file").agg(
-        F.count("r").alias("entries"),
-        F.count(F.when(inside, 1)).alias("in_window"),
-        F.count(F.when(known & ~inside, 1)).alias("outside"),
-        F.count(F.when(F.col("r").isNotNull() & ~known, 1)).alias("unknown"),
+    """Per now-playing page file: entries with a release date inside, outside or unknown against the claimed window.
+
+    Counted with array functions on each page row, so the job reads only the release dates and the window.
+    """
+    lo, hi = parse_date(F.col("dates.minimum")), parse_date(F.col("dates.maximum"))
+    dates = F.transform(F.col("results.release_date"), parse_date)
+    known = lo.isNotNull() & hi.isNotNull()
+    entries = F.coalesce(F.size(F.col("results.release_date")), F.lit(0))
+    inside = F.coalesce(F.size(F.filter(dates, lambda d: known & d.isNotNull() & (d >= lo) & (d <= hi))), F.lit(0))
+    outside = F.coalesce(F.size(F.filter(dates, lambda d: known & d.isNotNull() & ((d < lo) | (d > hi)))), F.lit(0))
+    per_file = pages.select("source_file", entries.alias("e"), inside.alias("i"), outside.alias("o"))
+    return per_file.groupBy("source_file").agg(
+        F.sum("e").cast("bigint").alias("entries"),
+        F.sum("i").cast("bigint").alias("in_window"),
+        F.sum("o").cast("bigint").alias("outside"),
+        (F.sum("e") - F.sum("i") - F.sum("o")).cast("bigint").alias("unknown"),
     )
 
 
 def page_repeats(pages: DataFrame) -> DataFrame:
     """Films listed two or more times in one day's pages, with pages and distinct readings involved."""
     reading = F.struct("popularity", "vote_count", "vote_average")
-    return dated_elements(pages).groupBy("ingest_date", "id").agg(
+    return dated_elements(pages, ["popularity", "vote_count", "vote_average"]).groupBy("ingest_date", "id").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.count_distinct("page").alias("pages"),
         F.count_distinct(reading).alias("readings"),
@@ -136,7 +144,7 @@ def page_completeness(pages: DataFrame, feed: str) -> DataFrame:
 
 def language_share_by_day(pages: DataFrame) -> DataFrame:
     """Per ingestion day and original language: distinct films and their share of the day's films."""
-    e = dated_elements(pages)
+    e = dated_elements(pages, ["original_language"])
     per_lang = e.groupBy("ingest_date", F.col("original_language").alias("language")).agg(
         F.count_distinct("id").alias("films")
     )
@@ -155,7 +163,8 @@ CURRENT_COLUMNS = ["id", "title", "popularity", "vote_count", "vote_average", "r
 
 def readings(pages: DataFrame) -> DataFrame:
     """Every feed element with a non-NULL id and its file's ``fetched_at`` and ``source_file``."""
-    return elements(pages, ("source_file", "fetched_at")).select(*CURRENT_COLUMNS)
+    fields = [c for c in CURRENT_COLUMNS if c in FILM_FIELD_NAMES]
+    return elements(pages, ("source_file", "fetched_at"), fields).select(*CURRENT_COLUMNS)
 
 
 def latest_readings(rows: DataFrame) -> DataFrame:
@@ -256,8 +265,8 @@ def unknown_genre_ids(pages: DataFrame, genre_docs: DataFrame, feed: str) -> Dat
     known = genre_docs.select(F.explode("genres").alias("g")).select(F.col("g.id").alias("genre_id")).where(
         F.col("genre_id").isNotNull()
     ).distinct()
-    used = pages.select("source_file", F.posexplode("results").alias("pos", "r")).select(
-        "source_file", "pos", F.col("r.id").alias("id"), F.explode(F.array_distinct("r.genre_ids")).alias("genre_id")
+    used = feed_elements(pages, [], ["id", "genre_ids"]).select(
+        "id", F.explode(F.array_distinct("genre_ids")).alias("genre_id")
     ).where(F.col("genre_id").isNotNull())
     unknown = join_lookup(used, known, "genre_id", "left_anti")
     return unknown.groupBy("genre_id").agg(
@@ -300,17 +309,28 @@ def film_titles(popular_rows: DataFrame) -> DataFrame:
     return popular_rows.select("id", "title").where(F.col("title").isNotNull()).distinct()
 
 
+# White space trimmed from titles before a loose comparison: ASCII white space and the Unicode space
+# characters (no-break, en/em and other fixed-width spaces, line and paragraph separators, ideographic space).
+WHITE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def _loose(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    """A title compared loosely: surrounding white space trimmed, then Unicode lower case."""
+    return F.lower(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def title_match_report(popular_rows: DataFrame, credit_titles: DataFrame) -> DataFrame:
     """Per popular film: exact and loose title matches against credited movie titles, and namesake ids hit.
 
-    ``credit_titles`` holds distinct ``(tituloPrincipal, credit_id)`` of TRUSTED movie rows.
+    ``credit_titles`` holds distinct ``(tituloPrincipal, credit_id)`` of TRUSTED movie rows. Both sides are
+    reduced to distinct titles before any join.
     """
-    films = popular_rows.groupBy("id").agg(F.max("title").alias("title"))
-    titles = film_titles(popular_rows)
+    base = popular_rows.select("id", "title").distinct()
+    films = base.groupBy("id").agg(F.max("title").alias("title"))
+    titles = base.where(F.col("title").isNotNull())
     exact = titles.join(credit_titles, titles.title == credit_titles.tituloPrincipal).groupBy("id").agg(
         F.count_distinct("credit_id").alias("namesake_ids")
     )

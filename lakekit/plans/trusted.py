@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lakekit import schemas
 from lakekit.functions.lineage import with_raw_date
-from lakekit.functions.typing import parse_date, parse_double, parse_int
-from lakekit.operators.generate import explode_product
+from lakekit.functions.typing import parse_date, parse_double, parse_int, split_list
+from lakekit.operators.generate import explode_product, explode_struct_fields
 
 
 def typed_credits(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,23 +59,48 @@ def movie_rows_exist() -> F.Column:
     return cond
 
 
-def feed_elements(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per ``results`` element of each page, its fields lifted; NULL or empty results give nothing."""
+def credit_genre_rows(raw: DataFrame, columns: list[str], list_columns: list[str]) -> DataFrame:
+    """Typed credits with one row per ``genero`` item, only for credits that give TRUSTED rows.
+
+    The distinct rows equal the distinct ``(columns, genero)`` projections of the exploded TRUSTED table:
+    the other lists only decide whether a credit yields rows at all (a non-NULL list always has an item), so
+    their product is never built.
+    """
+    exists = F.lit(True)
+    for c in list_columns:
+        exists = exists & F.col(c).isNotNull()
+    typed = typed_credits(raw.where(exists), columns)
+    return typed.withColumn("genero", F.explode(split_list("genero")))
+
+
+FILM_FIELD_NAMES = [f.name for f in schemas.FILM_FIELDS]
+
+
+def feed_elements(pages: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """One row per ``results`` element of each page with the element ``fields`` (all by default) as columns.
+
+    NULL or empty results give nothing. Only the requested fields are read from the scan.
+    """
     keep = keep if keep is not None else ["source_file"]
-    return pages.select(*keep, F.explode("results").alias("r")).select(*keep, "r.*")
+    return explode_struct_fields(pages, "results", fields or FILM_FIELD_NAMES, keep)
 
 
-def trusted_feed(pages: DataFrame) -> DataFrame:
+def trusted_feed(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Feed pages to film-by-genre rows with a typed release date and ingestion-date lineage.
 
     An element with NULL or empty ``genre_ids`` is dropped; repeated films and repeated genre ids give a
-    row each time.
+    row each time. ``columns`` selects the output columns (all of the TRUSTED table by default); only the
+    element fields they need are read.
     """
-    films = feed_elements(pages)
-    rows = films.select(
-        *[c for c in films.columns if c != "genre_ids"], F.explode("genre_ids").alias("genre_id")
-    ).withColumn("release_date", parse_date("release_date"))
-    return with_raw_date(rows).select(*schemas.TRUSTED_FEED_COLUMNS)
+    columns = columns or schemas.TRUSTED_FEED_COLUMNS
+    fields = [f for f in FILM_FIELD_NAMES if f in columns or f == "genre_ids"]
+    films = feed_elements(pages, ["source_file"], fields)
+    rows = films.select(*[c for c in films.columns if c != "genre_ids"], F.explode("genre_ids").alias("genre_id"))
+    if "release_date" in columns:
+        rows = rows.withColumn("release_date", parse_date("release_date"))
+    if any(c in columns for c in schemas.RAW_DATE_COLUMNS):
+        rows = with_raw_date(rows)
+    return rows.select(*columns)
 
 
 def trusted_genres(docs: DataFrame) -> DataFrame:
