@@ -18,6 +18,7 @@ from lakekit.functions.lineage import path_date, path_date_parts
 from lakekit.functions.typing import hours_since_midnight, parse_date, utc_day
 from lakekit.operators.joins import join_lookup
 from lakekit.operators.ranking import preview
+from lakekit.operators.sequence import with_neighbors
 from lakekit.plans.films import FOCUS_GENRES, is_focus
 from lakekit.plans.trusted import FILM_FIELD_NAMES, feed_elements
 
@@ -190,21 +191,20 @@ def film_vote_history(rows: DataFrame) -> DataFrame:
     """A validity-dated history of each film's ``(vote_count, vote_average)``: a new version at every change.
 
     ``rows`` holds ``id``, ``fetched_at``, ``vote_count`` and ``vote_average``. Identical readings at one
-    instant are collapsed by an aggregation before the per-film window, so a hot film's repeats on many pages
-    reach the window as one row each.
+    instant are collapsed first; the previous and next readings of a film are then found with
+    :func:`~lakekit.operators.sequence.with_neighbors`, which splits a film read on many pages over several
+    tasks instead of ranking all of its readings in one.
     """
-    r = rows.groupBy("id", "fetched_at", "vote_count", "vote_average").agg(F.lit(1).alias("_one")).drop("_one")
-    w = Window.partitionBy("id").orderBy("fetched_at", "vote_count", "vote_average")
-    prev = F.struct(F.lag("vote_count").over(w).alias("c"), F.lag("vote_average").over(w).alias("a"))
-    same = F.lag("id").over(w).isNotNull() & prev.eqNullSafe(
-        F.struct(F.col("vote_count").alias("c"), F.col("vote_average").alias("a"))
+    order = ["fetched_at", "vote_count", "vote_average"]
+    r = rows.select("id", *order).where(F.col("id").isNotNull()).distinct()
+    step = with_neighbors(r, ["id"], order)
+    changed = F.col("prev").isNull() | ~(
+        F.col("prev.vote_count").eqNullSafe(F.col("vote_count")) & F.col("prev.vote_average").eqNullSafe(F.col("vote_average"))
     )
-    starts = r.withColumn("same", same).where(~F.col("same"))
-    nxt = Window.partitionBy("id").orderBy("fetched_at", "vote_count", "vote_average")
-    return starts.select(
+    starts = step.where(changed).select("id", *order)
+    return with_neighbors(starts, ["id"], order).select(
         "id", "vote_count", "vote_average", F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(nxt).alias("valid_to"),
-        F.lead(F.lit(1)).over(nxt).isNull().alias("is_current"),
+        F.col("next.fetched_at").alias("valid_to"), F.col("next").isNull().alias("is_current"),
     )
 
 
@@ -277,12 +277,11 @@ def unknown_genre_ids(pages: DataFrame, genre_docs: DataFrame, feed: str) -> Dat
 def genre_lookup_changes(genre_docs: DataFrame) -> DataFrame:
     """Genres added, removed or renamed between each genre document and the one before it.
 
-    Documents are ordered by ``fetched_at`` then ``source_file``; the ordering runs over one row per document.
+    Documents are ordered by ``fetched_at`` then ``source_file``; each is paired with the one before it.
     """
-    docs = genre_docs.select("source_file", "fetched_at")
-    w = Window.orderBy("fetched_at", "source_file")
-    seq = docs.select("source_file", "fetched_at", F.lag("source_file").over(w).alias("prev_file")).where(
-        F.col("prev_file").isNotNull()
+    docs = with_neighbors(genre_docs.select("source_file", "fetched_at"), [], ["fetched_at", "source_file"])
+    seq = docs.where(F.col("prev").isNotNull()).select(
+        "source_file", "fetched_at", F.col("prev.source_file").alias("prev_file")
     )
     entries = genre_docs.select("source_file", F.explode("genres").alias("g")).select(
         "source_file", F.col("g.id").alias("genre_id"), F.col("g.name").alias("name")
