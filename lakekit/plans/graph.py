@@ -48,7 +48,7 @@ def costar_components(credits: DataFrame) -> DataFrame:
         offered = edges.join(per_title, "id").select("artist", "label")
         merged = labels.select("artist", "label").unionByName(offered).groupBy("artist").agg(F.min("label").alias("new"))
         step = merged.join(labels, "artist").select(
-            "artist", F.col("new").alias("label"), (F.col("new") != F.col("label")).alias("moved")
+            "artist", F.col("new").alias("label"), (~F.col("new").eqNullSafe(F.col("label"))).alias("moved")
         )
         step = _checkpointed(step)
         labels = step.select("artist", "label")
