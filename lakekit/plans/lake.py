@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakekit.plans import star, trusted
 from lakekit.sources.files import read_landed
+from lakekit.sources.fs import read_text, write_text
 from lakekit.sources.sinks import read_dated, write_dated, write_table
 
 TRUSTED_TABLES = ["movies", "series", "movies_populares", "movies_cartaz", "movies_generos"]
@@ -44,18 +45,15 @@ def _run_key(input_root: str, runtime: str) -> str:
 
 
 def _marker(lake_root: str, table: str) -> str:
-    return f"{lake_root.rstrip('/')}/_refresh/{table}"
+    return f"{lake_root.rstrip('/')}/_refresh/{table}.done"
 
 
-def _done(spark: SparkSession, lake_root: str, table: str, key: str) -> bool:
-    try:
-        return spark.read.parquet(_marker(lake_root, table)).where(F.col("key") == key).limit(1).count() == 1
-    except Exception:  # no marker yet
-        return False
+def _done(lake_root: str, table: str, key: str) -> bool:
+    return read_text(_marker(lake_root, table)) == key
 
 
-def _mark(spark: SparkSession, lake_root: str, table: str, key: str) -> None:
-    spark.range(1).select(F.lit(key).alias("key")).write.mode("overwrite").parquet(_marker(lake_root, table))
+def _mark(lake_root: str, table: str, key: str) -> None:
+    write_text(_marker(lake_root, table), key)
 
 
 def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str):
@@ -95,13 +93,13 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
     for table in TRUSTED_TABLES + REFINED_TABLES:
         if tables is not None and table not in tables:
             continue
-        if _done(spark, lake_root, table, key):
+        if _done(lake_root, table, key):
             written[table] = None
             continue
         df = builders[table]()
         path = table_path(lake_root, table)
         written[table] = write_dated(df, path, whole=True) if table in DATED_TABLES else write_table(df, path)
-        _mark(spark, lake_root, table, key)
+        _mark(lake_root, table, key)
     return written
 
 

@@ -22,12 +22,12 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.typing import utc_day
+from lakekit.sources.fs import filesystem
 
 # Functions of this module run inside Python workers; ship them by value so executors need no copy of the
 # package on their path.
@@ -38,8 +38,7 @@ PAGE_MANIFEST = "target string, resource string, page int, requested_at timestam
 
 
 def _filesystem(root: str):
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-    return filesystem, base.rstrip("/")
+    return filesystem(root)
 
 
 def _put(filesystem, base: str, target: str, chunks) -> int:
