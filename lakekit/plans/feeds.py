@@ -208,6 +208,22 @@ def film_vote_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def apply_vote_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Apply a batch of readings (``id``, ``fetched_at``, ``vote_count``, ``vote_average``) to a vote history.
+
+    A version stands for its whole run of equal readings, so its first reading is all the history needs to
+    keep: the new history is the history of the version starts plus the batch. Batches must arrive in
+    ``fetched_at`` order (each day's landed files after the previous day's); the open version of a film is
+    closed when the batch brings a different reading.
+    """
+    readings_ = batch.select("id", "fetched_at", "vote_count", "vote_average")
+    if history is not None:
+        readings_ = history.select(
+            "id", F.col("valid_from").alias("fetched_at"), "vote_count", "vote_average"
+        ).unionByName(readings_)
+    return film_vote_history(readings_)
+
+
 # -- per-day focus share -----------------------------------------------------------------------------------
 
 def focus_share_by_day(popular_rows: DataFrame, lookup: DataFrame, n: int = 100, focus=FOCUS_GENRES) -> DataFrame:
