@@ -17,6 +17,7 @@ next to the landed files and read back.
 
 from __future__ import annotations
 
+import fnmatch
 import sys
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import utc_day
 from lakekit.sources.fs import filesystem
+from pyarrow import fs
 
 # Functions of this module run inside Python workers; ship them by value so executors need no copy of the
 # package on their path.
@@ -207,3 +209,70 @@ def land_feed_pages(responses: DataFrame, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/_manifests/feed_pages-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _file_copier(root: str, prefix: str, chunk: int):
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target_fs, base = _filesystem(root)
+        for batch in batches:
+            cols = batch.to_pydict()
+            targets, sizes, status, errors = [], [], [], []
+            for path, length in zip(cols["path"], cols["length"]):
+                target = f"{prefix}/{path.rsplit('/', 1)[-1]}"
+                out = _StreamedFile(target_fs, base, target)
+                try:
+                    source_fs, source_path = filesystem(path)
+                    with source_fs.open_input_stream(source_path) as src:
+                        while True:
+                            data = src.read(chunk)
+                            if not data:
+                                break
+                            out.write(data)
+                except Exception as exc:  # reported in the manifest, the other files continue
+                    out.error = out.error or exc
+                out.close()
+                targets.append(target)
+                sizes.append(out.size)
+                status.append("ok" if out.error is None and out.size == length else "failed")
+                errors.append(None if out.error is None else f"{type(out.error).__name__}: {out.error}")
+            yield pa.RecordBatch.from_pydict(
+                {"source": cols["path"], "target": targets, "bytes": sizes, "status": status, "error": errors},
+                schema=pa.schema([("source", pa.string()), ("target", pa.string()), ("bytes", pa.int64()),
+                                  ("status", pa.string()), ("error", pa.string())]),
+            )
+
+    return copy
+
+
+def land_files(spark, source_dir: str, root: str, dataset: str, year: int, month: int, day: int,
+               pattern: str = "*", chunk: int = 8 << 20) -> DataFrame:
+    """Copy the files under ``source_dir`` whose names match ``pattern`` unchanged to ``RAW/{dataset}/{y}/{m}/{d}/``.
+
+    The files are listed from storage metadata (empty files included, which Spark's file scans would skip),
+    spread over tasks, and each executor streams its files in ``chunk``-sized pieces; no file content passes
+    through the driver. Returns the manifest (``source``, ``target``, ``bytes``, ``status``, ``error``).
+    """
+    source_fs, base = filesystem(source_dir)
+    infos = source_fs.get_file_info(fs.FileSelector(base, recursive=True))
+    listed = [
+        (_as_uri(source_dir, base, i.path), i.size)
+        for i in infos
+        if i.type == fs.FileType.File and fnmatch.fnmatch(i.base_name, pattern)
+    ]
+    prefix = f"RAW/{dataset}/{int(year)}/{int(month)}/{int(day)}"
+    parts = max(1, min(len(listed), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    listing = spark.createDataFrame(listed, "path string, length bigint").repartition(parts)
+    manifest = listing.mapInArrow(_file_copier(root, prefix, chunk), CREDIT_MANIFEST)
+    path = f"{root.rstrip('/')}/_manifests/files-{uuid.uuid4().hex[:12]}"
+    manifest.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _as_uri(source_dir: str, base: str, path: str) -> str:
+    """A listed path in the form of ``source_dir``: plain for local folders, with scheme and host otherwise."""
+    if "://" not in source_dir:
+        return path
+    head, stripped = source_dir.rstrip("/"), base.rstrip("/")
+    if stripped and head.endswith(stripped):
+        return head[: len(head) - len(stripped)] + path
+    return source_dir.split("://", 1)[0] + "://" + path.lstrip("/")

@@ -52,3 +52,20 @@ def test_feed_pages_latest_request_wins(spark, workdir):
     with open(os.path.join(workdir, "RAW/TMDB/JSON/2025/9/3/filmes_populares_1.json"), encoding="utf-8") as f:
         assert f.read() == '{"page": 1, "v": "new"}'
     assert [r.page for r in landing.failed_requests(log).collect()] == [2]
+
+
+def test_land_files_copies_bytes(spark, workdir):
+    src = os.path.join(workdir, "in")
+    os.makedirs(src)
+    payloads = {"movies.csv": "id|tituloPincipal\ntt1|Crème\n".encode("utf-8"), "series.csv": b"", "big.csv": os.urandom(50_000)}
+    for name, data in payloads.items():
+        with open(os.path.join(src, name), "wb") as f:
+            f.write(data)
+    out = os.path.join(workdir, "lake")
+    manifest = {r.target: r for r in landing.land_files(spark, src, out, "Local/CSV/Movies", 2025, 9, 3, pattern="*.csv", chunk=4096).collect()}
+    assert set(manifest) == {f"RAW/Local/CSV/Movies/2025/9/3/{n}" for n in payloads}
+    for name, data in payloads.items():
+        row = manifest[f"RAW/Local/CSV/Movies/2025/9/3/{name}"]
+        assert row.status == "ok" and row.bytes == len(data)
+        with open(os.path.join(out, row.target), "rb") as f:
+            assert f.read() == data
