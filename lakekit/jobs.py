@@ -264,6 +264,16 @@ def approx_frequent_titles(spark: SparkSession, root: str) -> DataFrame:
     return credit_plan.approx_frequent_titles(_movies(spark, root))
 
 
+def series_genre_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per series genre: titles, mean episode runtime and mean rating."""
+    return credit_plan.series_genre_distribution(_t(spark, root, "series_credits"))
+
+
+def feed_rank_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each film's best daily position in the popular feed against its previous day."""
+    return feed_plan.feed_rank_drift(_popular_pages(spark, root))
+
+
 # -- graphs -------------------------------------------------------------------------------------------------
 
 def costar_components(spark: SparkSession, root: str) -> DataFrame:

@@ -285,3 +285,17 @@ def approx_frequent_titles(credits: DataFrame, share: float = 0.0075) -> DataFra
     per_title = credits.groupBy(F.col("tituloPincipal").alias("title")).agg(F.count(F.lit(1)).alias("rows"))
     total = credits.count()
     return per_title.where(F.col("rows") >= F.lit(total * share))
+
+
+def series_genre_distribution(series: DataFrame) -> DataFrame:
+    """Per genre of the series credits: titles, mean episode runtime and mean rating, each title counted once.
+
+    A title's runtime and rating are its greatest typed values; its genres the distinct clean items of
+    ``genero`` over its rows.
+    """
+    per_title = series.groupBy("id").agg(
+        F.max(parse_int("tempoMinutos")).alias("runtime"), F.max(parse_double("notaMedia")).alias("rating")
+    )
+    return title_genres(series).join(per_title, "id").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("runtime").alias("mean_runtime"), F.avg("rating").alias("mean_rating")
+    )

@@ -140,3 +140,12 @@ SELECT genre, r FROM {_GENRES} g JOIN rt USING (id) WHERE r IS NOT NULL"""
 
 # Exact rows per title, for checking the frequent-title report.
 TITLE_ROW_COUNTS = "SELECT tituloPincipal AS title, count(*) AS rows FROM movie_credits GROUP BY 1"
+
+_SERIES_GENRES = (f"(SELECT DISTINCT id, g AS genre FROM series_credits, "
+                  f"unnest(string_split_regex(genero, {SPLIT})) AS u(g) WHERE g <> '\\N' AND g <> '')")
+
+SERIES_GENRE_DISTRIBUTION = f"""
+WITH t AS (SELECT id, max({int_rule('tempoMinutos')}) AS r, max({double_rule('notaMedia')}) AS v
+           FROM series_credits GROUP BY id)
+SELECT genre, count(*) AS titles, avg(r) AS mean_runtime, avg(v) AS mean_rating
+FROM {_SERIES_GENRES} g JOIN t USING (id) GROUP BY genre"""

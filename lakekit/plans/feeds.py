@@ -155,6 +155,31 @@ def language_share_by_day(pages: DataFrame) -> DataFrame:
     )
 
 
+# Entries per page of the popular feed, used to turn (page, slot) into one position.
+PAGE_SIZE = 20
+
+
+def feed_rank_drift(pages: DataFrame) -> DataFrame:
+    """Each film's best position in a day's popular pages against its previous ingestion day.
+
+    A film's position on a page is ``(page - 1) * 20 + slot`` (slot counted from 1 within the page's results);
+    its daily position is the best (smallest) one. ``change`` is today's minus the previous day's position, so
+    a negative change is a climb. The previous day comes from the range-sliced neighbour operator, so a film
+    present on every day does not put its whole history in one task.
+    """
+    zipped = F.arrays_zip(F.col("results.id").alias("id"))
+    slots = pages.select("source_file", "page", F.posexplode(zipped).alias("slot", "e")).select(
+        path_date("source_file").alias("ingest_date"), F.col("e.id").alias("id"),
+        ((F.col("page") - 1) * PAGE_SIZE + F.col("slot") + 1).alias("position"),
+    ).where(F.col("id").isNotNull() & F.col("ingest_date").isNotNull())
+    daily = slots.groupBy("id", "ingest_date").agg(F.min("position").alias("position"))
+    return with_neighbors(daily, ["id"], ["ingest_date"], ["position"]).select(
+        "id", "ingest_date", "position",
+        F.col("prev.ingest_date").alias("prev_date"), F.col("prev.position").alias("prev_position"),
+        (F.col("position") - F.col("prev.position")).alias("change"),
+    )
+
+
 # -- current reading and vote history -----------------------------------------------------------------------
 
 _CURRENT_ORDER = ["fetched_at", "source_file", "popularity", "vote_count", "vote_average", "title"]

@@ -64,6 +64,8 @@ CASES = {
     "title_join_fanout": feeds_sql.TITLE_JOIN_FANOUT,
     "preview_rows": feeds_sql.PREVIEW_ROWS,
     "unify_sources": feeds_sql.UNIFY_SOURCES,
+    "series_genre_distribution": credits_sql.SERIES_GENRE_DISTRIBUTION,
+    "feed_rank_drift": feeds_sql.FEED_RANK_DRIFT,
 }
 
 
