@@ -239,9 +239,9 @@ GROUP BY 1, 2, 3"""
 
 # Each film's best daily feed position against its previous ingestion day.
 FEED_RANK_DRIFT = f"""
-WITH s AS (SELECT {path_day('source_file')} AS d, (page - 1) * 20 + pos AS position, results[pos].id AS id
+WITH s AS (SELECT {path_day('source_file')} AS d, CAST((page - 1) * 20 + pos AS INTEGER) AS position, results[pos].id AS id
            FROM (SELECT source_file, page, results, generate_subscripts(results, 1) AS pos FROM popular_pages)),
 daily AS (SELECT id, d, min(position) AS position FROM s WHERE id IS NOT NULL AND d IS NOT NULL GROUP BY id, d),
 w AS (SELECT *, lag(d) OVER (PARTITION BY id ORDER BY d) AS prev_date,
              lag(position) OVER (PARTITION BY id ORDER BY d) AS prev_position FROM daily)
-SELECT id, d AS ingest_date, position, prev_date, prev_position, position - prev_position AS change FROM w"""
+SELECT id, d AS ingest_date, position, prev_date, prev_position, CAST(position - prev_position AS INTEGER) AS change FROM w"""
