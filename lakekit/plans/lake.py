@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.plans import star, trusted
-from lakekit.sources.files import read_landed
+from lakekit.sources.files import read_landed, read_raw_zone
 from lakekit.sources.fs import read_text, write_text
 from lakekit.sources.sinks import read_dated, write_dated, write_table
 
@@ -56,9 +56,11 @@ def _mark(lake_root: str, table: str, key: str) -> None:
     write_text(_marker(lake_root, table), key)
 
 
-def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str):
+def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str, source: str):
     """Table name to a function building its DataFrame; REFINED builders read the written TRUSTED tables."""
     def landed(name):
+        if source == "raw":
+            return read_raw_zone(spark, input_root, name)
         return read_landed(spark, input_root, name)
 
     def popular():
@@ -82,13 +84,15 @@ def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str
 
 
 def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime: str = "all",
-                   tables: list[str] | None = None) -> dict[str, int | None]:
+                   tables: list[str] | None = None, source: str = "tables") -> dict[str, int | None]:
     """Write the named tables (all eight by default) in dependency order; skip those already finished.
 
-    Returns the rows written per table (``None`` for a table skipped as already finished by this input).
+    ``source`` says what ``input_root`` holds: ``tables`` (landed tables as ``{name}.parquet``) or ``raw``
+    (the RAW zone files). Returns the rows written per table (``None`` for a table skipped as already finished
+    by this input).
     """
-    key = _run_key(input_root, runtime)
-    builders = _builders(spark, input_root, lake_root, runtime)
+    key = _run_key(f"{source}:{input_root}", runtime)
+    builders = _builders(spark, input_root, lake_root, runtime, source)
     written: dict[str, int | None] = {}
     for table in TRUSTED_TABLES + REFINED_TABLES:
         if tables is not None and table not in tables:
@@ -130,9 +134,14 @@ def table_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     return out
 
 
-def lake_refresh(spark: SparkSession, input_root: str, lake_root: str, runtime: str = "all") -> DataFrame:
-    """Run the whole refresh, register every table, and return ``(table_name, rows)`` for the eight tables."""
-    refresh_tables(spark, input_root, lake_root, runtime)
+def lake_refresh(spark: SparkSession, input_root: str, lake_root: str, runtime: str = "all",
+                 source: str = "tables") -> DataFrame:
+    """Run the whole refresh, register every table, and return ``(table_name, rows)`` for the eight tables.
+
+    ``runtime`` is ``all`` (a fact row per distinct runtime) or ``max`` (the greatest runtime per reading);
+    ``source`` is ``tables`` or ``raw`` (see :func:`refresh_tables`).
+    """
+    refresh_tables(spark, input_root, lake_root, runtime, source=source)
     register_tables(spark, lake_root)
     return table_counts(spark, lake_root)
 

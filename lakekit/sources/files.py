@@ -18,12 +18,12 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str = "|", recursive: bool = False) -> DataFrame:
     """Read delimited text with a header as string columns, adding ``source_file``.
 
     No null marker is set, so ``\\N`` stays text until typing. ``enforceSchema=False`` checks the header
     against ``columns``: a file split on the wrong delimiter fails loudly instead of loading one wide column.
-    Doubled quotes inside quoted fields are unescaped.
+    Doubled quotes inside quoted fields are unescaped. ``recursive`` reads every file under dated sub-folders.
     """
     return (
         spark.read.schema(schemas.csv_text_schema(columns))
@@ -34,6 +34,7 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str = "|")
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", False)
+        .option("recursiveFileLookup", recursive)
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
@@ -77,3 +78,21 @@ def json_scan_inferred(spark: SparkSession, path: str, prefix: str | None = None
     if prefix:
         reader = reader.option("pathGlobFilter", f"{prefix}*.json")
     return reader.json(path)
+
+
+def read_raw_zone(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
+    """One landed input read from the RAW zone files under ``raw_root`` (the folder holding ``RAW/``).
+
+    ``name`` is a landed table name: credit CSVs come from ``RAW/Local/CSV/{Movies,Series}/Y/M/D/``, feed
+    pages and genre documents from ``RAW/TMDB/JSON/Y/M/D/`` by file prefix. Rows carry ``source_file`` and,
+    for JSON documents, ``fetched_at`` (the file's landing time).
+    """
+    base = raw_root.rstrip("/")
+    if name == "movie_credits":
+        return csv_scan(spark, f"{base}/RAW/Local/CSV/Movies", schemas.MOVIE_CSV_COLUMNS, recursive=True)
+    if name == "series_credits":
+        return csv_scan(spark, f"{base}/RAW/Local/CSV/Series", schemas.SERIES_CSV_COLUMNS, recursive=True)
+    prefixes = {"popular_pages": "filmes_populares", "now_playing_pages": "filmes_em_cartaz",
+                "genre_lists": "lista_de_generos"}
+    schema = schemas.GENRE_DOC if name == "genre_lists" else schemas.PAGE
+    return json_pages_scan(spark, f"{base}/RAW/TMDB/JSON", prefixes[name], schema)
