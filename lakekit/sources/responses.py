@@ -83,3 +83,31 @@ def scan_responses(responses: DataFrame) -> DataFrame:
         F.col("p.total_results").alias("total_results"),
         F.when(F.col("p.results").isNotNull(), F.size("p.results")).alias("results_count"),
     )
+
+
+def scan_page_files(spark, path: str, prefix: str | None = None, schema=schemas.PAGE):
+    """Read landed page files whole, split into parsed clean pages and quarantined files.
+
+    Returns ``(pages, rejected)``: ``pages`` has the declared page fields plus ``source_file`` and
+    ``fetched_at``; ``rejected`` has ``source_file`` and ``reason`` (``empty`` or ``malformed``) for files that
+    are not exactly one complete JSON object, such as a truncated download. Other files load normally.
+    """
+    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    if prefix:
+        reader = reader.option("pathGlobFilter", f"{prefix}*.json")
+    files = reader.text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    body = F.col("body")
+    judged = files.withColumn(
+        "reason",
+        F.when(body.isNull() | (F.trim(F.regexp_replace(body, r"\s", " ")) == ""), "empty")
+        .when(~is_json_object(body), "malformed"),
+    )
+    pages = judged.where(F.col("reason").isNull()).select(
+        F.from_json("body", schema).alias("p"), "source_file", "fetched_at"
+    ).select("p.*", "source_file", "fetched_at")
+    rejected = judged.where(F.col("reason").isNotNull()).select("source_file", "reason")
+    return pages, rejected

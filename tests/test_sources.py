@@ -13,6 +13,7 @@ from lakekit.plans import trusted
 from lakekit.schemas import MOVIE_CSV_COLUMNS
 from lakekit.sources import paged
 from lakekit.sources.files import csv_scan_inferred, json_pages_scan, read_landed
+from lakekit.sources.responses import scan_page_files
 
 
 def test_landed_json_pages_round_trip(spark, data_dir, workdir):
@@ -84,3 +85,20 @@ def test_paged_source_fails_on_a_page_that_keeps_failing(spark, workdir):
           .option("retries", "1").option("backoff", "0").load())
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_truncated_page_file_is_quarantined(spark, workdir):
+    # Made-up page files for the test; the second one is cut off mid-document.
+    docs = {
+        "filmes_populares_1.json": json.dumps({"page": 1, "results": [{"id": 1, "title": "A"}], "total_pages": 2}),
+        "filmes_populares_2.json": '{"page": 2, "results": [{"id": 2, "ti',
+        "filmes_populares_3.json": "   ",
+        "lista_de_generos_1.json": json.dumps({"genres": []}),
+    }
+    for name, text in docs.items():
+        with open(os.path.join(workdir, name), "w") as f:
+            f.write(text)
+    pages, rejected = scan_page_files(spark, workdir, prefix="filmes_populares")
+    assert [r.page for r in pages.collect()] == [1]
+    assert sorted((r.source_file.rsplit("/", 1)[-1], r.reason) for r in rejected.collect()) == [
+        ("filmes_populares_2.json", "malformed"), ("filmes_populares_3.json", "empty")]
