@@ -57,17 +57,12 @@ def film_daily_readings(pages: DataFrame) -> DataFrame:
 
 def popularity_movers(daily: DataFrame) -> DataFrame:
     """Change of each film's popularity from its previous ingestion day (gaps allowed; first day gives no row)."""
-    w = Window.partitionBy("id").orderBy("ingest_date")
-    return (
-        daily.select("id", "ingest_date", "popularity",
-                     F.lag("ingest_date").over(w).alias("prev_date"),
-                     F.lag("popularity").over(w).alias("prev_popularity"))
-        .where(F.col("prev_date").isNotNull())
-        .select(
-            "id", "ingest_date", "prev_date", "popularity", "prev_popularity",
-            (F.col("popularity") - F.col("prev_popularity")).alias("change"),
-            F.when(F.col("prev_popularity") != 0, F.col("popularity") / F.col("prev_popularity")).alias("ratio"),
-        )
+    step = with_neighbors(daily.select("id", "ingest_date", "popularity"), ["id"], ["ingest_date"], ["popularity"])
+    prev = F.col("prev.popularity")
+    return step.where(F.col("prev").isNotNull()).select(
+        "id", "ingest_date", F.col("prev.ingest_date").alias("prev_date"), "popularity",
+        prev.alias("prev_popularity"), (F.col("popularity") - prev).alias("change"),
+        F.when(prev != 0, F.col("popularity") / prev).alias("ratio"),
     )
 
 
