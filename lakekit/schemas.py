@@ -1,4 +1,4 @@
-"""Input and output contracts of the film lake.
+"""Input and output schemas of the film lake.
 
 Landed CSV exports are read as text and typed later; feed pages are read with a declared schema so that
 undeclared fields (such as the now-playing ``dates`` window) cost nothing and malformed values become NULL.

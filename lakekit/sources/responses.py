@@ -45,7 +45,7 @@ def is_json_object(bodies: pd.Series) -> pd.Series:
     return bodies.map(_is_object).astype(bool)
 
 
-def with_verdict(responses: DataFrame) -> DataFrame:
+def with_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: NULL for a clean response, else ``status``, ``empty`` or ``malformed``."""
     body = F.col("body")
     reason = (
@@ -58,14 +58,14 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 
 def reject_corrupt_responses(responses: DataFrame) -> DataFrame:
     """The quarantined responses with their reason; repeated log rows are rejected once each."""
-    return with_verdict(responses).where(F.col("reason").isNotNull()).select(
+    return with_reason(responses).where(F.col("reason").isNotNull()).select(
         "resource", "page", "requested_at", "status", "reason"
     )
 
 
 def clean_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 whose body is one complete JSON object."""
-    return with_verdict(responses).where(F.col("reason").isNull()).drop("reason")
+    return with_reason(responses).where(F.col("reason").isNull()).drop("reason")
 
 
 def scan_responses(responses: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def run_response_quarantine_stream(log: DataFrame, pages_sink: str, quarantine_s
     quarantine_writer = _batch_partitioned(quarantine_sink)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = responses.with_verdict(batch).persist()
+        judged = responses.with_reason(batch).persist()
         try:
             pages_writer(responses.scan_responses(judged.where(F.col("reason").isNull()).drop("reason")), batch_id)
             quarantine_writer(
