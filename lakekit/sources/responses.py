@@ -73,9 +73,12 @@ def scan_responses(responses: DataFrame) -> DataFrame:
 
     Undeclared fields are ignored; a declared field that is absent or of another JSON type reads as NULL.
     """
-    parsed = clean_responses(responses).select(
-        "resource", "requested_at", F.from_json("body", schemas.PAGE).alias("p")
-    )
+    return parse_clean_pages(clean_responses(responses))
+
+
+def parse_clean_pages(clean: DataFrame) -> DataFrame:
+    """Already validated response bodies read with the declared page schema (see :func:`scan_responses`)."""
+    parsed = clean.select("resource", "requested_at", F.from_json("body", schemas.PAGE).alias("p"))
     return parsed.select(
         "resource", "requested_at",
         F.col("p.page").alias("page"),

@@ -3,14 +3,14 @@
 Every job reads landed files as a file stream (new files are picked up as they land), keeps its progress and
 state in a checkpoint folder, and writes to sinks that are exactly-once across restarts:
 
-* :func:`trusted_popular_stream`: feed pages flattened as in TRUSTED into a Parquet file sink partitioned by
+* :func:`run_trusted_popular_stream`: feed pages flattened as in TRUSTED into a Parquet file sink partitioned by
   ingestion date (the file sink's own log makes replays idempotent).
-* :func:`film_current_stream`: per film, the latest reading held in the state store (a streaming ``max``
+* :func:`run_film_current_stream`: per film, the latest reading held in the state store (a streaming ``max``
   over the reading struct); each micro-batch's changed films are upserted into a current table.
-* :func:`pages_per_hour_stream`: landed page files per feed and UTC hour of arrival, late files included.
-* :func:`response_quarantine_stream`: every API response judged alone; clean pages to one sink, rejected
+* :func:`run_pages_per_hour_stream`: landed page files per feed and UTC hour of arrival, late files included.
+* :func:`run_response_quarantine_stream`: every API response judged alone; clean pages to one sink, rejected
   ones to a quarantine sink.
-* :func:`credit_lines_stream`: whole CSV files parsed into records, bad files and lines quarantined.
+* :func:`run_credit_lines_stream`: whole CSV files parsed into records, bad files and lines quarantined.
 
 ``foreachBatch`` sinks write each micro-batch into its own ``batch_id`` partition with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own output instead of adding to it.
@@ -143,7 +143,7 @@ def run_response_quarantine_stream(log: DataFrame, pages_sink: str, quarantine_s
     def route(batch: DataFrame, batch_id: int) -> None:
         judged = responses.with_reason(batch).persist()
         try:
-            pages_writer(responses.scan_responses(judged.where(F.col("reason").isNull()).drop("reason")), batch_id)
+            pages_writer(responses.parse_clean_pages(judged.where(F.col("reason").isNull()).drop("reason")), batch_id)
             quarantine_writer(
                 judged.where(F.col("reason").isNotNull()).select("resource", "page", "requested_at", "status", "reason"),
                 batch_id,
