@@ -245,3 +245,27 @@ daily AS (SELECT id, d, min(position) AS position FROM s WHERE id IS NOT NULL AN
 w AS (SELECT *, lag(d) OVER (PARTITION BY id ORDER BY d) AS prev_date,
              lag(position) OVER (PARTITION BY id ORDER BY d) AS prev_position FROM daily)
 SELECT id, d AS ingest_date, position, prev_date, prev_position, CAST(position - prev_position AS INTEGER) AS change FROM w"""
+
+_VERDICT_REASON = r"""CASE WHEN status <> 200 THEN 'status'
+            WHEN body IS NULL OR trim(regexp_replace(body, '\s', ' ', 'g')) = '' THEN 'empty'
+            WHEN NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) THEN 'malformed'
+       END"""
+
+# Quarantined API responses with their reason, repeats kept.
+REJECT_CORRUPT_RESPONSES = f"""
+SELECT resource, page, timezone('UTC', requested_at) AS requested_at, status, reason
+FROM (SELECT *, {_VERDICT_REASON} AS reason FROM api_responses) WHERE reason IS NOT NULL"""
+
+
+def _json_int(path: str) -> str:
+    return (f"CASE WHEN json_type(body, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN try_cast(json_extract(body, '{path}') AS INTEGER) END")
+
+
+# Clean response bodies read with the declared page fields, one row per clean response.
+JSON_SCAN_RESPONSES = f"""
+SELECT resource, timezone('UTC', requested_at) AS requested_at, {_json_int('$.page')} AS page,
+       {_json_int('$.total_pages')} AS total_pages, {_json_int('$.total_results')} AS total_results,
+       CASE WHEN json_type(body, '$.results') = 'ARRAY' THEN CAST(json_array_length(body, '$.results') AS INTEGER) END
+           AS results_count
+FROM (SELECT *, {_VERDICT_REASON} AS reason FROM api_responses) WHERE reason IS NULL"""

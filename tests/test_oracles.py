@@ -64,6 +64,8 @@ CASES = {
     "title_join_fanout": feeds_sql.TITLE_JOIN_FANOUT,
     "preview_rows": feeds_sql.PREVIEW_ROWS,
     "unify_sources": feeds_sql.UNIFY_SOURCES,
+    "reject_corrupt_responses": feeds_sql.REJECT_CORRUPT_RESPONSES,
+    "json_scan_responses": feeds_sql.JSON_SCAN_RESPONSES,
     "series_genre_distribution": credits_sql.SERIES_GENRE_DISTRIBUTION,
     "feed_rank_drift": feeds_sql.FEED_RANK_DRIFT,
 }
