@@ -269,3 +269,42 @@ SELECT resource, timezone('UTC', requested_at) AS requested_at, {_json_int('$.pa
        CASE WHEN json_type(body, '$.results') = 'ARRAY' THEN CAST(json_array_length(body, '$.results') AS INTEGER) END
            AS results_count
 FROM (SELECT *, {_VERDICT_REASON} AS reason FROM api_responses) WHERE reason IS NULL"""
+
+
+_CSV_HEADER = ("id|tituloPincipal|tituloOriginal|anoLancamento|tempoMinutos|genero|notaMedia|numeroVotos|"
+               "generoArtista|personagem|nomeArtista|anoNascimento|anoFalecimento|profissao|titulosMaisConhecidos")
+
+# Raw CSV lines classified: each field is a run of characters other than | and ", or "quoted" segments; the
+# delimiter after each field is replaced by a control character and the line is split there.
+_CLASSIFIED_LINES = f"""
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, line,
+                  regexp_replace(line, '\\r$', '') AS text FROM credit_lines),
+h AS (SELECT source_file, bool_or(line_no = 1 AND text = '{_CSV_HEADER}') AS ok FROM l GROUP BY source_file),
+c AS (SELECT l.*, coalesce(h.ok, false) AS ok,
+             (length(text) - length(replace(text, '"', ''))) % 2 = 1 AS odd,
+             trim(text) = '' AS blank,
+             string_split(regexp_replace(text, '((?:[^|"]|"[^"]*")*)[|]', '\\1' || chr(1), 'g'), chr(1)) AS f
+      FROM l LEFT JOIN h USING (source_file))
+"""
+
+# Rejected raw CSV lines with the reason.
+REJECT_CORRUPT_CREDIT_LINES = _CLASSIFIED_LINES + """
+SELECT source_file, line_no,
+       CASE WHEN NOT ok THEN 'header' WHEN odd THEN 'quote' ELSE 'fields' END AS reason, line
+FROM c
+WHERE NOT ok OR (line_no <> 1 AND NOT blank AND (odd OR len(f) <> 15))"""
+
+
+def _unquote(i: int) -> str:
+    x = f"f[{i}]"
+    return (f"CASE WHEN {x} = '' THEN NULL WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+            f"THEN replace({x}[2:length({x}) - 1], '\"\"', '\"') ELSE {x} END")
+
+
+_CSV_NAMES = _CSV_HEADER.split("|")
+
+# Records of raw CSV lines in files with the right header.
+CSV_SCAN_CREDIT_LINES = _CLASSIFIED_LINES + "SELECT " + ", ".join(
+    f"{_unquote(i + 1)} AS {name}" for i, name in enumerate(_CSV_NAMES)
+) + """, source_file, line_no
+FROM c WHERE ok AND line_no <> 1 AND NOT blank AND NOT odd AND len(f) = 15"""

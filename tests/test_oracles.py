@@ -66,6 +66,8 @@ CASES = {
     "unify_sources": feeds_sql.UNIFY_SOURCES,
     "reject_corrupt_responses": feeds_sql.REJECT_CORRUPT_RESPONSES,
     "json_scan_responses": feeds_sql.JSON_SCAN_RESPONSES,
+    "csv_scan_credit_lines": feeds_sql.CSV_SCAN_CREDIT_LINES,
+    "reject_corrupt_credit_lines": feeds_sql.REJECT_CORRUPT_CREDIT_LINES,
     "series_genre_distribution": credits_sql.SERIES_GENRE_DISTRIBUTION,
     "feed_rank_drift": feeds_sql.FEED_RANK_DRIFT,
 }
