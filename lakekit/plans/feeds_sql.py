@@ -308,3 +308,23 @@ CSV_SCAN_CREDIT_LINES = _CLASSIFIED_LINES + "SELECT " + ", ".join(
     f"{_unquote(i + 1)} AS {name}" for i, name in enumerate(_CSV_NAMES)
 ) + """, source_file, line_no
 FROM c WHERE ok AND line_no <> 1 AND NOT blank AND NOT odd AND len(f) = 15"""
+
+
+# Files landed from the response log: one per dated path, the latest request winning, with its byte length.
+LAND_FEED_PAGES = """
+WITH ok AS (SELECT DISTINCT resource, page, requested_at, status, body FROM api_responses
+            WHERE status = 200 AND length(body) > 0),
+t AS (SELECT *, printf('RAW/TMDB/JSON/%d/%d/%d/%s_%d.json', year(timezone('UTC', requested_at)),
+                       month(timezone('UTC', requested_at)), day(timezone('UTC', requested_at)), resource, page) AS target
+      FROM ok),
+w AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY requested_at DESC, body DESC) AS rn FROM t)
+SELECT target, resource, page, timezone('UTC', requested_at) AS requested_at, CAST(strlen(body) AS BIGINT) AS bytes
+FROM w WHERE rn = 1"""
+
+# CSV files landed from their raw lines under the 2025/9/30 prefix used by the landing job.
+LAND_CREDIT_FILES = """
+SELECT source_file AS source,
+       'RAW/Local/CSV/Movies/2025/9/30/' || regexp_extract(source_file, '([^/]+)$', 1) AS target,
+       CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
+FROM (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, line FROM credit_lines)
+GROUP BY source_file"""

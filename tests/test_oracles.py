@@ -68,6 +68,8 @@ CASES = {
     "json_scan_responses": feeds_sql.JSON_SCAN_RESPONSES,
     "csv_scan_credit_lines": feeds_sql.CSV_SCAN_CREDIT_LINES,
     "reject_corrupt_credit_lines": feeds_sql.REJECT_CORRUPT_CREDIT_LINES,
+    "land_feed_pages": feeds_sql.LAND_FEED_PAGES,
+    "land_credit_files": feeds_sql.LAND_CREDIT_FILES,
     "series_genre_distribution": credits_sql.SERIES_GENRE_DISTRIBUTION,
     "feed_rank_drift": feeds_sql.FEED_RANK_DRIFT,
 }
