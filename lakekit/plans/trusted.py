@@ -36,14 +36,29 @@ def typed_credits(raw: DataFrame, columns: list[str]) -> DataFrame:
     return raw.select(*out)
 
 
-def trusted_movies(raw: DataFrame) -> DataFrame:
-    """The TRUSTED movies table: one row per credit and combination of its four list items."""
-    return explode_product(typed_credits(raw, schemas.MOVIE_CSV_COLUMNS), schemas.MOVIE_LIST_COLUMNS)
+def _token_to_null(df: DataFrame, token: str | None) -> DataFrame:
+    """Turn text equal to the missing-value token into NULL, in every text column."""
+    if token is None:
+        return df
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c) != F.lit(token), F.col(c)) for c in text})
 
 
-def trusted_series(raw: DataFrame) -> DataFrame:
-    """The TRUSTED series table; ``generoArtista`` is copied as text, not exploded."""
-    return explode_product(typed_credits(raw, schemas.SERIES_CSV_COLUMNS), schemas.SERIES_LIST_COLUMNS)
+def trusted_movies(raw: DataFrame, keep_empty: bool = False, null_token: str | None = None) -> DataFrame:
+    """The TRUSTED movies table: one row per credit and combination of its four list items.
+
+    By default a NULL list drops the credit and ``\\N`` stays text. ``keep_empty`` keeps such credits with a
+    NULL item; ``null_token`` turns text equal to the token into NULL after exploding, so no credit is lost
+    to it.
+    """
+    rows = explode_product(typed_credits(raw, schemas.MOVIE_CSV_COLUMNS), schemas.MOVIE_LIST_COLUMNS, keep_empty)
+    return _token_to_null(rows, null_token)
+
+
+def trusted_series(raw: DataFrame, keep_empty: bool = False, null_token: str | None = None) -> DataFrame:
+    """The TRUSTED series table; ``generoArtista`` is copied as text, not exploded. Options as movies."""
+    rows = explode_product(typed_credits(raw, schemas.SERIES_CSV_COLUMNS), schemas.SERIES_LIST_COLUMNS, keep_empty)
+    return _token_to_null(rows, null_token)
 
 
 def movie_rows_exist() -> F.Column:

@@ -122,3 +122,12 @@ def test_flagship_on_empty_population(spark):
     assert set(rows) == {"focus", "other"}
     assert rows["focus"].films == 0 and rows["focus"].votes == 0 and rows["focus"].vote_share is None
     assert rows["other"].mean_rating is None
+
+
+def test_keep_empty_and_null_token_options(spark):
+    raw = spark.createDataFrame([credit(genero=None), credit(genero="\\N, Drama", personagem="\\N")], CREDIT_SCHEMA)
+    assert trusted.trusted_movies(raw).count() == 2
+    kept = trusted.trusted_movies(raw, keep_empty=True)
+    assert kept.count() == 3 and kept.where("genero IS NULL").count() == 1
+    cleaned = trusted.trusted_movies(raw, null_token="\\N").collect()
+    assert sorted((r.genero or "", r.personagem) for r in cleaned) == [("", None), ("Drama", None)]
