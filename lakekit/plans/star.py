@@ -17,30 +17,23 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import parse_int
 from lakekit.operators.joins import join_lookup
+from lakekit.operators.relational import distinct_rows, filter_not_null, group_max, join_on_title, project_alias
 from lakekit.plans.trusted import movie_rows_exist
 
 
 def dim_time(popular: DataFrame) -> DataFrame:
     """One row per distinct (film id, release year, release month); a NULL date gives NULL parts."""
-    return popular.select(
-        F.col("id").alias("id_data"),
-        F.year("release_date").alias("ano_lancamento"),
-        F.month("release_date").alias("mes_lancamento"),
-    ).distinct()
+    return distinct_rows(project_alias(popular, [
+        ("id", "id_data"), (F.year("release_date"), "ano_lancamento"), (F.month("release_date"), "mes_lancamento"),
+    ]))
 
 
 def dim_movie(popular: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per distinct (title, genre name, popularity, film id); unknown genre ids give a NULL genre."""
-    return (
-        join_lookup(popular.select("title", "popularity", "id", "genre_id"), lookup, "genre_id")
-        .select(
-            F.col("title").alias("titulo_filme"),
-            F.col("genre_name").alias("genero"),
-            F.col("popularity").alias("popularidade"),
-            F.col("id").alias("id_filme"),
-        )
-        .distinct()
-    )
+    named = join_lookup(popular.select("title", "popularity", "id", "genre_id"), lookup, "genre_id")
+    return distinct_rows(project_alias(named, [
+        ("title", "titulo_filme"), ("genre_name", "genero"), ("popularity", "popularidade"), ("id", "id_filme"),
+    ]))
 
 
 def title_runtimes(movies: DataFrame) -> DataFrame:
@@ -74,16 +67,12 @@ def fact_popular(popular: DataFrame, runtimes: DataFrame, runtime: str = "all")
     runtime are absent. ``runtime='all'`` keeps a row per distinct reading and runtime; ``runtime='max'``
     keeps the greatest runtime per reading.
     """
-    readings = popular.select("id", "vote_average", "vote_count", "title").where(F.col("title").isNotNull()).distinct()
-    pairs = readings.join(runtimes, readings.title == runtimes.tituloPrincipal, "inner")
-    cols = [F.col("id").alias("id_data"), F.col("id").alias("id_filme"),
-            F.col("vote_average").alias("media_votos"), F.col("vote_count").alias("contagem_votos")]
+    readings = distinct_rows(filter_not_null(popular.select("id", "vote_average", "vote_count", "title"), ["title"]))
+    pairs = filter_not_null(join_on_title(readings, runtimes), ["tempoMinutos"])
+    cols = [("id", "id_data"), ("id", "id_filme"), ("vote_average", "media_votos"), ("vote_count", "contagem_votos")]
     if runtime == "all":
-        return pairs.select(*cols, F.col("tempoMinutos").alias("duracao_minutos")).distinct()
+        return distinct_rows(project_alias(pairs, [*cols, ("tempoMinutos", "duracao_minutos")]))
     if runtime == "max":
-        return (
-            pairs.groupBy("id", "vote_average", "vote_count")
-            .agg(F.max("tempoMinutos").alias("duracao_minutos"))
-            .select(*cols, "duracao_minutos")
-        )
+        best = group_max(pairs, ["id", "vote_average", "vote_count"], "tempoMinutos", "duracao_minutos")
+        return project_alias(best, [*cols, ("duracao_minutos", "duracao_minutos")])
     raise ValueError(f"runtime must be 'all' or 'max', not {runtime!r}")

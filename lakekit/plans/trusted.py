@@ -19,6 +19,7 @@ from lakekit import schemas
 from lakekit.functions.lineage import with_raw_date
 from lakekit.functions.typing import parse_date, parse_double, parse_int, split_list
 from lakekit.operators.generate import explode_product, explode_struct_fields
+from lakekit.operators.relational import rename_columns
 
 
 def typed_credits(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,11 +30,9 @@ def typed_credits(raw: DataFrame, columns: list[str]) -> DataFrame:
             out.append(parse_int(c).alias(c))
         elif c in schemas.DOUBLE_COLUMNS:
             out.append(parse_double(c).alias(c))
-        elif c == "tituloPincipal":
-            out.append(F.col(c).alias("tituloPrincipal"))
         else:
             out.append(F.col(c))
-    return raw.select(*out)
+    return rename_columns(raw.select(*out), {"tituloPincipal": "tituloPrincipal"})
 
 
 def _token_to_null(df: DataFrame, token: str | None) -> DataFrame:
