@@ -78,3 +78,18 @@ SELECT rating AS y, ln(1 + votes) AS x1, CAST(runtime AS DOUBLE) AS x2 FROM film
 WHERE votes > 0 AND rating IS NOT NULL AND runtime IS NOT NULL"""
 
 CATALOG_SQL_VIEWS = FOCUS_GENRE_SHARE
+
+# Least squares of rating on ln(1 + votes) and runtime, solved from centred second moments.
+RATING_REGRESSION = f"""WITH {FILMS_CTES},
+x AS (SELECT rating AS y, ln(1 + votes) AS x1, CAST(runtime AS DOUBLE) AS x2 FROM films
+      WHERE votes > 0 AND rating IS NOT NULL AND runtime IS NOT NULL),
+m AS (SELECT count(*) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, var_pop(x1) AS v11, var_pop(x2) AS v22,
+             covar_pop(x1, x2) AS v12, covar_pop(x1, y) AS c1, covar_pop(x2, y) AS c2, var_pop(y) AS vy FROM x),
+b AS (SELECT *, v11 * v22 - v12 * v12 AS det FROM m),
+s AS (SELECT *, n >= 3 AND v11 > 0 AND v22 > 0 AND det > 1e-12 * v11 * v22 AS ok FROM b),
+f AS (SELECT n, my, m1, m2, vy, c1, c2,
+             CASE WHEN ok THEN (c1 * v22 - c2 * v12) / det END AS b1,
+             CASE WHEN ok THEN (c2 * v11 - c1 * v12) / det END AS b2 FROM s)
+SELECT n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_log_votes, b2 AS coef_runtime,
+       CASE WHEN b1 IS NOT NULL THEN CASE WHEN vy > 0 THEN (b1 * c1 + b2 * c2) / vy ELSE 1.0 END END AS r2
+FROM f"""
