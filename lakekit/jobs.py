@@ -104,9 +104,7 @@ def films_view(spark: SparkSession, root: str) -> DataFrame:
     popular = _popular(spark, root, *STAR_COLUMNS)
     lookup = trusted.genre_lookup(trusted_genres(spark, root))
     runtimes = star.title_runtimes_from_credits(_t(spark, root, "movie_credits"))
-    return films_plan.films_view(
-        star.dim_movie(popular, lookup), star.dim_time(popular), star.fact_popular(popular, runtimes)
-    )
+    return films_plan.films_from_trusted(popular, lookup, runtimes)
 
 
 # -- dashboard questions over the films view ----------------------------------------------------------------

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakekit.operators.joins import join_lookup
 from lakekit.operators.ranking import top_k
+from lakekit.plans.star import fact_popular
 
 # Genres the reports single out, matched exactly (case and spaces count).
 FOCUS_GENRES = ("Drama", "Romance")
@@ -53,6 +55,39 @@ def films_view(dim_movie: DataFrame, dim_time: DataFrame, fact: DataFrame) -> Da
     )
 
 
+def films_from_trusted(popular: DataFrame, lookup: DataFrame, runtimes: DataFrame) -> DataFrame:
+    """The same view as :func:`films_view`, computed from TRUSTED popular rows in two aggregations.
+
+    ``max`` and ``collect_set`` ignore repeats, so the dimensions' ``distinct`` steps are not needed: one
+    aggregation per film gives popularity, title, genres and release month from a single scan, and one more
+    gives the matched reading and runtime. ``popular`` holds ``id``, ``title``, ``popularity``,
+    ``release_date``, ``vote_average``, ``vote_count`` and ``genre_id``; ``runtimes`` distinct
+    ``(tituloPrincipal, tempoMinutos)``.
+    """
+    named = join_lookup(popular, lookup, "genre_id")
+    per_film = named.groupBy("id").agg(
+        F.max(F.struct("popularity", "title")).alias("best"),
+        F.array_sort(F.collect_set("genre_name")).alias("genres"),
+        F.max(F.struct(F.year("release_date").alias("y"), F.month("release_date").alias("m"))).alias("period"),
+    )
+    fact = fact_popular(popular, runtimes)
+    reading = fact.groupBy(F.col("id_filme").alias("id")).agg(
+        F.max(F.struct("contagem_votos", "media_votos")).alias("reading"),
+        F.max("duracao_minutos").alias("runtime"),
+    )
+    return reading.join(per_film, "id", "left").select(
+        F.col("id").cast("int").alias("id"),
+        F.col("best.title").alias("title"),
+        F.coalesce(F.col("genres"), F.array().cast("array<string>")).alias("genres"),
+        F.col("best.popularity").alias("popularity"),
+        F.col("reading.contagem_votos").alias("votes"),
+        F.col("reading.media_votos").alias("rating"),
+        F.col("runtime"),
+        F.col("period.y").alias("year"),
+        F.col("period.m").alias("month"),
+    )
+
+
 def _popularity_order() -> list[Column]:
     return [F.col("popularity").desc_nulls_last(), F.col("id").asc_nulls_last()]
 
