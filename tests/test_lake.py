@@ -80,3 +80,10 @@ def test_flagship_through_registered_tables(spark, data_dir, workdir):
     assert compare.same_rows(compare.rows_of_spark(films), compare.rows_of_spark(direct))
     assert compare.same_rows(compare.rows_of_spark(focus_genre_share(films)),
                              compare.rows_of_spark(jobs.focus_genre_share(spark, root)))
+
+
+def test_refresh_with_greatest_runtime(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    lake.refresh_tables(spark, root, workdir, runtime="max")
+    written = compare.rows_of_spark(lake.read_table(spark, workdir, "fato_filme_popular"))
+    assert compare.same_rows(written, compare.rows_of_spark(jobs.fact_popular_max_runtime(spark, root)))
