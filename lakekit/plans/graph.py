@@ -14,6 +14,8 @@ recomputes at most a few steps.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from lakekit.functions.typing import split_list, without_empty
 from lakekit.plans.credits import artist_columns
 from lakekit.sources.sinks import shared_dir
 
-MAX_ROUNDS = 200
+# Power iterations allowed before PageRank reports that it did not converge (it converges geometrically, by
+# the damping factor or faster, so this is never reached with a sensible tolerance).
+MAX_ITERATIONS = 1000
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -43,7 +47,8 @@ def costar_components(credits: DataFrame) -> DataFrame:
     """
     edges = _checkpointed(artist_title_edges(credits))
     labels = _checkpointed(edges.select("artist").distinct().withColumn("label", F.col("artist")))
-    for _ in range(MAX_ROUNDS):
+    # Labels only decrease and are bounded below, so the loop ends; it runs once per hop of the diameter.
+    while True:
         per_title = edges.join(labels, "artist").groupBy("id").agg(F.min("label").alias("label"))
         offered = edges.join(per_title, "id").select("artist", "label")
         merged = labels.select("artist", "label").unionByName(offered).groupBy("artist").agg(F.min("label").alias("new"))
@@ -80,7 +85,8 @@ def artist_hops_from_title(credits: DataFrame, source_id: str | None = None) ->
     visited = _checkpointed(frontier.withColumn("hops", F.lit(0)))
     frontier = visited.select("artist")
     titles_seen = spark.createDataFrame([], "id string")
-    for hop in range(1, MAX_ROUNDS + 1):
+    # Each hop visits new artists only, so the search ends after at most one hop per reachable artist.
+    for hop in itertools.count(1):
         titles = edges.join(frontier, "artist").select("id").distinct().join(titles_seen, "id", "left_anti")
         titles = _checkpointed(titles)
         titles_seen = titles_seen.unionByName(titles)
@@ -117,7 +123,7 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
     )
     ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
@@ -135,4 +141,6 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"link rank did not converge to {tolerance} within {MAX_ITERATIONS} iterations")
     return ranks.select(F.col("node").alias("title_id"), "rank")
