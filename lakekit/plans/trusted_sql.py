@@ -164,3 +164,26 @@ UNION ALL SELECT 'movies_generos', (SELECT count(*) FROM tg)
 UNION ALL SELECT 'dim_tempo', (SELECT count(*) FROM dim_tempo)
 UNION ALL SELECT 'dim_filme', (SELECT count(*) FROM dim_filme)
 UNION ALL SELECT 'fato_filme_popular', (SELECT count(*) FROM fact)"""
+
+
+def _registered(database: str, table: str, sql: str, dated: bool) -> str:
+    partition = "column_name IN ('ano_raw', 'mes_raw', 'dia_raw')" if dated else "false"
+    return (
+        f"SELECT '{database}' AS database, '{table}' AS table_name, column_name, "
+        "CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+        "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' ELSE lower(column_type) END AS data_type, "
+        f"{partition} AS is_partition FROM (DESCRIBE {sql})"
+    )
+
+
+# Every column of the eight registered lake tables with its type, described from the tables' own SQL.
+CATALOG_REGISTER = "\nUNION ALL\n".join([
+    _registered("trusted", "movies", TRUSTED_MOVIES, False),
+    _registered("trusted", "series", TRUSTED_SERIES, False),
+    _registered("trusted", "movies_populares", TRUSTED_POPULAR, True),
+    _registered("trusted", "movies_cartaz", TRUSTED_NOW_PLAYING, True),
+    _registered("trusted", "movies_generos", TRUSTED_GENRES, True),
+    _registered("refined", "dim_tempo", DIM_TIME, False),
+    _registered("refined", "dim_filme", DIM_MOVIE, False),
+    _registered("refined", "fato_filme_popular", FACT_POPULAR, False),
+])

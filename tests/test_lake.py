@@ -10,7 +10,7 @@ import compare
 from lakekit import jobs
 from lakekit.plans import lake, trusted
 from lakekit.plans.films import focus_genre_share
-from lakekit.plans.trusted_sql import LAKE_REFRESH
+from lakekit.plans.trusted_sql import CATALOG_REGISTER, LAKE_REFRESH
 from lakekit.sources.files import read_landed
 from lakekit.sources.sinks import read_dated, write_dated
 
@@ -87,3 +87,10 @@ def test_refresh_with_greatest_runtime(spark, data_dir, workdir):
     lake.refresh_tables(spark, root, workdir, runtime="max")
     written = compare.rows_of_spark(lake.read_table(spark, workdir, "fato_filme_popular"))
     assert compare.same_rows(written, compare.rows_of_spark(jobs.fact_popular_max_runtime(spark, root)))
+
+
+def test_registered_columns_match_sql(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    lake.lake_refresh(spark, root, workdir)
+    got = compare.rows_of_spark(lake.registered_columns(spark))
+    assert compare.same_rows(got, compare.rows_of_duck(compare.duck(root), CATALOG_REGISTER))
