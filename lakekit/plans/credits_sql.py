@@ -149,3 +149,19 @@ WITH t AS (SELECT id, max({int_rule('tempoMinutos')}) AS r, max({double_rule('no
            FROM series_credits GROUP BY id)
 SELECT genre, count(*) AS titles, avg(r) AS mean_runtime, avg(v) AS mean_rating
 FROM {_SERIES_GENRES} g JOIN t USING (id) GROUP BY genre"""
+
+# Fewest co-credit links from the cast of the busiest title (most rows, ties by smallest id) to every
+# reachable artist: a breadth-first search whose keyed recursive table holds each artist once.
+ARTIST_HOPS_FROM_TITLE = f"""
+WITH RECURSIVE
+e AS (SELECT DISTINCT nomeArtista AS n, {_BIRTH} AS b, id FROM movie_credits),
+src AS (SELECT id FROM movie_credits GROUP BY id ORDER BY count(*) DESC, id LIMIT 1),
+reach(n, b, hops) USING KEY (n, b) AS (
+  SELECT DISTINCT e.n, e.b, 0 FROM e JOIN src USING (id)
+  UNION
+  SELECT DISTINCT e2.n, e2.b, r.hops + 1
+  FROM reach r JOIN e e1 ON e1.n = r.n AND e1.b IS NOT DISTINCT FROM r.b
+       JOIN e e2 ON e2.id = e1.id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.reach v WHERE v.n = e2.n AND v.b IS NOT DISTINCT FROM e2.b)
+)
+SELECT n AS nomeArtista, b AS birth_year, CAST(hops AS INTEGER) AS hops FROM reach"""
