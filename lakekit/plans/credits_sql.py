@@ -165,3 +165,26 @@ reach(n, b, hops) USING KEY (n, b) AS (
   WHERE NOT EXISTS (SELECT 1 FROM recurring.reach v WHERE v.n = e2.n AND v.b IS NOT DISTINCT FROM e2.b)
 )
 SELECT n AS nomeArtista, b AS birth_year, CAST(hops AS INTEGER) AS hops FROM reach"""
+
+_LOW = "-9223372036854775808"
+
+# Connected components of the co-credit graph: each artist's least artist (name, then birth year with NULL
+# first) reached through shared titles, by keyed recursive min-label propagation, with component sizes.
+COSTAR_COMPONENTS = f"""
+WITH RECURSIVE
+e AS (SELECT DISTINCT nomeArtista AS n, coalesce(CAST({_BIRTH} AS BIGINT), {_LOW}) AS b, id FROM movie_credits),
+lab(n, b, l) USING KEY (n, b) AS (
+  SELECT DISTINCT n, b, {{'n': n, 'b': b}} FROM e
+  UNION
+  SELECT e2.n, e2.b, min(r.l)
+  FROM lab r JOIN e e1 ON e1.n = r.n AND e1.b = r.b
+       JOIN e e2 ON e2.id = e1.id
+       JOIN recurring.lab cur ON cur.n = e2.n AND cur.b = e2.b
+  WHERE r.l < cur.l
+  GROUP BY e2.n, e2.b
+),
+sizes AS (SELECT l, count(*) AS s FROM lab GROUP BY l)
+SELECT n AS nomeArtista, CAST(CASE WHEN b = {_LOW} THEN NULL ELSE b END AS INTEGER) AS birth_year,
+       l.n AS component_name, CAST(CASE WHEN l.b = {_LOW} THEN NULL ELSE l.b END AS INTEGER) AS component_birth,
+       s AS component_size
+FROM lab JOIN sizes USING (l)"""

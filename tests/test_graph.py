@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import duckdb
 import numpy as np
 
+import compare
+
 from lakekit import schemas
-from lakekit.plans import graph
+from lakekit.plans import credits_sql, graph
 
 # Made-up credits: two components, a hot title, a repeated artist without birth year, self links.
 CREDITS = [
@@ -116,3 +119,14 @@ def test_link_rank_matches_linear_solve(spark):
     assert set(got) == set(names)
     for name in names:
         assert abs(got[name] - want[idx[name]]) <= 1e-6 * want[idx[name]]
+
+
+def test_graph_sql_statements_on_built_credits(spark):
+    rows = credits_df(spark).toPandas()
+    con = duckdb.connect()
+    con.register("movie_credits", rows)
+    for sql, job in ((credits_sql.COSTAR_COMPONENTS, graph.costar_components),
+                     (credits_sql.ARTIST_HOPS_FROM_TITLE, graph.artist_hops_from_title)):
+        got = compare.rows_of_spark(job(credits_df(spark)))
+        want = compare.rows_of_duck(con, sql)
+        assert compare.same_rows(got, want), compare.diff(got, want)
