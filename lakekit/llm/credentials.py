@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakekit.llm.text import per_batch, with_text
+from lakekit.llm.text import per_batch, slices, with_text
 
 KINDS = ("assign", "access", "hex", "identifier", "value", "endpoint")
 
@@ -99,6 +102,12 @@ def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     return found
 
 
+def _worth_a_look(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """Position and text of those that may hold a secret."""
+    for i in np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), _WORTH_A_LOOK).to_numpy(zero_copy_only=False)):
+        yield int(i), texts[int(i)].as_py()
+
+
 def find_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
     """One row per document: ``doc_id``, ``certain`` and ``spans``.
 
@@ -110,15 +119,47 @@ def find_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
     rows = lambda spans: [{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in spans]
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:
-        worth = pc.match_substring_regex(batch.column("text"), _WORTH_A_LOOK).to_pylist()
-        certain, spans = [[] for _ in worth], [[] for _ in worth]
-        for i, look in enumerate(worth):
-            if look:
-                text = batch.column("text")[i].as_py()
-                found = certain_spans(text)
-                certain[i] = rows(found)
-                spans[i] = rows(sorted(found + linked_spans(text, found, reach)))
+        certain, spans = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
+        for i, text in _worth_a_look(batch.column("text")):
+            found = certain_spans(text)
+            certain[i] = rows(found)
+            spans[i] = rows(sorted(found + linked_spans(text, found, reach)))
         return {"doc_id": batch.column("doc_id"), "certain": certain, "spans": spans}
 
     fields = "array<struct<kind:string,start:int,end:int>>"
     return with_text(docs, "doc_id").mapInArrow(per_batch(run, schema), f"doc_id long, certain {fields}, spans {fields}")
+
+
+def redact_text(text: str, reach: int = 300) -> str:
+    """The text with every finding replaced by its kind in brackets; overlapping findings become one."""
+    found = certain_spans(text)
+    out, at = [], 0
+    for span in sorted(found + linked_spans(text, found, reach)):
+        if span.start >= at:
+            out += [text[at : span.start], f"[{KINDS[span.rank]}]"]
+        at = max(at, span.end)
+    return "".join(out) + text[at:]
+
+
+def redact(docs: DataFrame, reach: int = 300) -> DataFrame:
+    """``docs`` with credentials in ``text`` replaced by their kind. No row is dropped; a null text stays null.
+
+    ``n_chars``, where there is such a column, follows the new text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                column = part.schema.get_field_index("text")
+                changed = {i: redact_text(text, reach) for i, text in _worth_a_look(part.column(column))}
+                if changed:
+                    texts = part.column(column).to_pylist()
+                    for i, text in changed.items():
+                        texts[i] = text
+                    part = part.set_column(column, part.schema.field(column), pa.array(texts, part.column(column).type))
+                yield part
+
+    redacted = docs.mapInArrow(run, docs.schema)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted

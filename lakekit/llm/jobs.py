@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm import bpe, credentials, mixing, repetition, sharding
+from lakekit.llm.near_duplicates import near_duplicate_groups
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +66,9 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    groups = near_duplicate_groups(_documents(spark, root), width=3, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

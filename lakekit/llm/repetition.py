@@ -10,12 +10,13 @@ tie are sorted again, which in ordinary prose are few after the first rounds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakekit.llm.text import Texts, per_batch, with_text
+from lakekit.llm.text import Texts, per_batch, slices, with_text
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -95,7 +96,7 @@ def _most(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def measure_texts(texts: Texts, shortest: int) -> dict[str, np.ndarray]:
-    """The measures of :func:`measure_repetition` for a batch of texts."""
+    """The measures of :func:`judge_repetition` for a batch of texts."""
     words = texts.words()
     hashes = texts.hashes(words.start, words.end)
     repeat = longest_repeats(hashes, words.doc)
@@ -125,31 +126,47 @@ def measure_texts(texts: Texts, shortest: int) -> dict[str, np.ndarray]:
     }
 
 
-def measure_repetition(docs: DataFrame, shortest: int = 8) -> DataFrame:
-    """Counts per document, as long columns beside ``doc_id``; zeros for an empty or null text.
+def judge(measures: dict[str, np.ndarray], most_covered: float, longest: int, fewest_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base_failed`` and ``kept`` for measured texts; see :func:`judge_repetition`."""
+    n_words = measures["n_words"]
+    failed = (n_words < fewest_words) | (100 * measures["n_repeat_words"] > 50 * n_words)
+    fine = (measures["covered_words"] <= most_covered * n_words) & (measures["longest_repeat"] <= longest)
+    return failed, ~failed & fine
+
+
+def judge_repetition(docs: DataFrame, shortest: int = 8, most_covered: float = 0.3, longest: int = 100,
+                     fewest_words: int = 50) -> DataFrame:
+    """Repetition of every document and whether it passes: ``doc_id``, the measures, ``base_failed``, ``kept``.
 
-    ``n_words`` and ``word_chars`` (code points in words); ``n_symbols``, characters of ``#*$%&|<>``;
+    Measures: ``n_words`` and ``word_chars`` (code points in words); ``n_symbols``, characters of ``#*$%&|<>``;
     ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``, words in runs of three
     that occur twice or more; ``covered_words``, words in repeats of at least ``shortest`` words;
-    ``longest_repeat`` in words. Repeated rows stay repeated.
+    ``longest_repeat`` in words. All are 0 for an empty or null text. Repeated rows stay repeated.
+
+    ``base_failed``: fewer than ``fewest_words`` words, or more than half of them in repeated runs of three.
+    ``kept``: not failed, at most ``most_covered`` of the words in long repeats, and no repeat over ``longest``.
     """
-    schema = pa.schema([("doc_id", pa.int64()), *((m, pa.int64()) for m in MEASURES)])
+    schema = pa.schema([("doc_id", pa.int64()), *((m, pa.int64()) for m in MEASURES),
+                        ("base_failed", pa.bool_()), ("kept", pa.bool_())])
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"doc_id": batch.column("doc_id"), **measure_texts(Texts(batch.column("text")), shortest)}
+        measures = measure_texts(Texts(batch.column("text")), shortest)
+        failed, kept = judge(measures, most_covered, longest, fewest_words)
+        return {"doc_id": batch.column("doc_id"), **measures, "base_failed": failed, "kept": kept}
 
     columns = ", ".join(f"{m} long" for m in MEASURES)
-    return with_text(docs, "doc_id").mapInArrow(per_batch(run, schema), f"doc_id long, {columns}")
+    return with_text(docs, "doc_id").mapInArrow(
+        per_batch(run, schema), f"doc_id long, {columns}, base_failed boolean, kept boolean")
 
 
-def judge_repetition(docs: DataFrame, shortest: int = 8, most_covered: float = 0.3, longest: int = 100,
-                     fewest_words: int = 50) -> DataFrame:
-    """:func:`measure_repetition` with ``base_failed`` and ``kept``.
+def keep_unrepetitive(docs: DataFrame, shortest: int = 8, most_covered: float = 0.3, longest: int = 100,
+                      fewest_words: int = 50) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_repetition` keeps, unchanged."""
 
-    ``base_failed``: fewer than ``fewest_words`` words, or more than half of them in repeated runs of three.
-    ``kept``: not failed, at most ``most_covered`` of the words in long repeats, and none over ``longest``.
-    """
-    measured = measure_repetition(docs, shortest)
-    failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    fine = (F.col("covered_words") <= most_covered * F.col("n_words")) & (F.col("longest_repeat") <= longest)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fine)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                measures = measure_texts(Texts(part.column("text")), shortest)
+                yield part.filter(pa.array(judge(measures, most_covered, longest, fewest_words)[1]))
+
+    return docs.mapInArrow(run, docs.schema)

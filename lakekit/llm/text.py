@@ -129,24 +129,28 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
     return mix(out), begin
 
 
-def per_batch(function: Callable[[pa.RecordBatch], dict[str, object]], schema: pa.Schema, text: str = "text",
-              slice_bytes: int = SLICE_BYTES) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function calling ``function`` on slices with up to ``slice_bytes`` of text."""
+def slices(batch: pa.RecordBatch, text: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with up to ``slice_bytes`` of text and 65,535 rows, one row at least."""
+    ends = Texts(batch.column(text)).offsets[1:]
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        upto = min(max(at + 1, int(np.searchsorted(ends, before + slice_bytes, side="right"))), at + 65_535)
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
+def per_batch(function: Callable[[pa.RecordBatch], dict[str, object]], schema: pa.Schema
+              ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that calls ``function`` on :func:`slices` and gathers the columns it returns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ends = Texts(batch.column(text)).offsets[1:]
-            at = 0
-            while at < batch.num_rows:
-                before = ends[at - 1] if at else 0
-                upto = max(at + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
-                columns = function(batch.slice(at, upto - at))
+            for part in slices(batch):
+                columns = function(part)
+                arrays = [columns[f.name] for f in schema]
                 yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) else pa.array(c, f.type) for f, c in
-                     ((f, columns[f.name]) for f in schema)], schema=schema)
-                at = upto
+                    [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(arrays, schema)], schema=schema)
 
     return run
 
