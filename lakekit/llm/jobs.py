@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import bpe, credentials, mixing, repetition, sharding
+from lakekit.llm import bpe, credentials, fingerprints, language_id, mixing, repetition, sharding
 from lakekit.llm.near_duplicates import near_duplicate_groups
 
 
@@ -72,3 +72,32 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent or more."""
     groups = near_duplicate_groups(_documents(spark, root), width=3, similarity=0.85)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def additive_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document and of an edited version, with their likeness.
+
+    The edited text has its last quarter replaced by as much of the next document's beginning.
+    """
+    docs = fingerprints.with_next_text(_documents(spark, root))
+    n_chars = F.char_length("text")
+    cut = F.floor(n_chars / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - cut), F.substring(F.col("next.text"), F.lit(1), cut))
+    docs = docs.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), F.col("fingerprint").alias("own"),
+                       F.col("next.fingerprint").alias("following"))
+    docs = fingerprints.with_fingerprint(docs, "edited", "changed")
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("own").alias("fingerprint"),
+        fingerprints.as_text("changed").alias("edited_fingerprint"),
+        fingerprints.likeness("own", "changed").alias("near_edited"),
+        fingerprints.likeness("own", "following").alias("near_next"),
+    )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document by a network that learned from the labels of four fifths of them."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    net = language_id.train_on(docs.where(~held_out))
+    return language_id.predict_language(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
