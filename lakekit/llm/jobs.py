@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import bpe, credentials, fingerprints, language_id, mixing, repetition, sharding
+from lakekit.llm import (
+    bpe, credentials, fingerprints, language_id, mixing, passages, pseudo_likelihood, repetition, sharding,
+)
 from lakekit.llm.near_duplicates import near_duplicate_groups
 
 
@@ -101,3 +103,14 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     net = language_id.train_on(docs.where(~held_out))
     return language_id.predict_language(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudo-likelihood of each document under a network fitted to all of them."""
+    docs = _documents(spark, root)
+    return pseudo_likelihood.score_documents(docs, *pseudo_likelihood.train(docs))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with earlier ones."""
+    return passages.shared_passages(_documents(spark, root))
