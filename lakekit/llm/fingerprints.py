@@ -75,16 +75,16 @@ def likeness(a: str, b: str) -> Column:
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - F.coalesce(apart, F.lit(1.0)))))
 
 
-def with_next_text(docs: DataFrame, slice_rows: int = 1_000) -> DataFrame:
+def with_next_text(docs: DataFrame, slice_rows: int = 1_000, most_slices: int = 100_000) -> DataFrame:
     """``doc_id``, ``text``, its ``fingerprint``, and the same two of the next document as ``next``.
 
     Documents follow each other by ``doc_id``, rows that share one by text; the first follows the last. A null
-    text is empty. Texts move once, into slices of the id range with about ``slice_rows`` documents each; the
-    first document of every slice is also sent to the slice before it.
+    text is empty. Texts move once, into slices of the id range with about ``slice_rows`` documents each, more if
+    there would be over ``most_slices``; the first document of every slice is also sent to the slice before it.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    slices = max(1, rows // slice_rows)
+    slices = max(1, min(rows // slice_rows, most_slices))
     place = (F.col("doc_id").cast("double") - float(low or 0)) / (float(high or 0) - float(low or 0) + 1)
     ids = docs.select("doc_id", F.floor(place * slices).alias("slice"))
     rows = with_fingerprint(docs.select("doc_id", F.floor(place * slices).alias("slice"), text.alias("text")), "text", "fingerprint")
@@ -96,7 +96,8 @@ def with_next_text(docs: DataFrame, slice_rows: int = 1_000) -> DataFrame:
     firsts = firsts.select(
         F.col("slice").alias("_slice"),
         F.coalesce(F.lead("first_id").over(everything), F.first("first_id").over(around)).alias("_first_id"))
-    texts = docs.select(F.col("doc_id").alias("_first_id"), text.alias("text")).join(firsts, "_first_id")
+    # At most ``most_slices`` rows of two numbers are broadcast.
+    texts = docs.select(F.col("doc_id").alias("_first_id"), text.alias("text")).join(F.broadcast(firsts), "_first_id")
     texts = texts.groupBy("_slice").agg(F.min("text").alias("text"))
     edges = with_fingerprint(texts, "text", "fingerprint").select("_slice", F.struct("text", "fingerprint").alias("_edge"))
 
