@@ -56,7 +56,8 @@ def safe_pieces(text: str, longest: int = 1 << 16) -> Iterator[str]:
 
 
 def encode_text(enc: tiktoken.Encoding, text: str) -> np.ndarray:
-    pieces = [enc.encode_ordinary(p) for p in safe_pieces(text)]
+    """Token ids of a text. A long run of white space is one match, so it is encoded without the regex."""
+    pieces = [enc._encode_single_piece(p) if _LONG_SPACE.fullmatch(p) else enc.encode_ordinary(p) for p in safe_pieces(text)]
     return np.fromiter((i for p in pieces for i in p), dtype="<u4", count=sum(map(len, pieces)))
 
 

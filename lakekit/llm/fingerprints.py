@@ -24,6 +24,10 @@ _LOW = (1 << 32) - 1
 _CLAUSE_END = r"[.,;:!?\n。，、؟।]+"
 
 
+def _hash_with(seed: int):
+    return lambda paragraph: F.xxhash64(F.lit(seed), paragraph)
+
+
 def _total(hashes: Column, part) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + part(h))
 
@@ -38,7 +42,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     })
     sums = []
     for seed in range(_HASHES):
-        hashes = F.transform(paragraphs, lambda p, seed=seed: F.xxhash64(F.lit(seed), p))
+        hashes = F.transform(paragraphs, _hash_with(seed))
         sums += [_total(hashes, lambda h: h.bitwiseAND(F.lit(_LOW))), _total(hashes, lambda h: F.shiftrightunsigned(h, 32))]
     tallies = [_total(F.col(clauses), lambda h, at=at: F.shiftrightunsigned(h, at).bitwiseAND(F.lit(_COINS)))
                for at in range(_NUMBERS)]
@@ -79,14 +83,15 @@ def with_next_text(docs: DataFrame, slice_rows: int = 1_000, most_slices: int =
     """``doc_id``, ``text``, its ``fingerprint``, and the same two of the next document as ``next``.
 
     Documents follow each other by ``doc_id``, rows that share one by text; the first follows the last. A null
-    text is empty. Texts move once, into slices of the id range with about ``slice_rows`` documents each, more if
+    text is empty, and documents without an id come first. Texts move once, into slices of the id range with about ``slice_rows`` documents each, more if
     there would be over ``most_slices``; the first document of every slice is also sent to the slice before it.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     slices = max(1, min(rows // slice_rows, most_slices))
-    place = (F.col("doc_id").cast("double") - float(low or 0)) / (float(high or 0) - float(low or 0) + 1)
-    ids = docs.select("doc_id", F.floor(place * slices).alias("slice"))
+    number = F.coalesce(F.col("doc_id"), F.lit(low or 0))
+    place = (number.cast("double") - float(low or 0)) / (float(high or 0) - float(low or 0) + 1)
+    ids = docs.select(number.alias("doc_id"), F.floor(place * slices).alias("slice"))
     rows = with_fingerprint(docs.select("doc_id", F.floor(place * slices).alias("slice"), text.alias("text")), "text", "fingerprint")
 
     # One row per slice: its number and the first document of the next slice that has any.
@@ -97,7 +102,7 @@ def with_next_text(docs: DataFrame, slice_rows: int = 1_000, most_slices: int =
         F.col("slice").alias("_slice"),
         F.coalesce(F.lead("first_id").over(everything), F.first("first_id").over(around)).alias("_first_id"))
     # At most ``most_slices`` rows of two numbers are broadcast.
-    texts = docs.select(F.col("doc_id").alias("_first_id"), text.alias("text")).join(F.broadcast(firsts), "_first_id")
+    texts = docs.select(number.alias("_first_id"), text.alias("text")).join(F.broadcast(firsts), "_first_id")
     texts = texts.groupBy("_slice").agg(F.min("text").alias("text"))
     edges = with_fingerprint(texts, "text", "fingerprint").select("_slice", F.struct("text", "fingerprint").alias("_edge"))
 

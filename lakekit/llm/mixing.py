@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, seed: int = 0,
-             slice_rows: int = 20_000) -> DataFrame:
+             slice_rows: int = 2_000) -> DataFrame:
     """What the mix takes of each document.
 
     Columns: ``doc_id``, ``source``, ``size`` (words, 0 for a null text), ``source_size``, ``target`` of the
@@ -112,9 +112,10 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """
     plan = plan_mix(docs, **options).where("repeats > 0").groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("repeats").alias("_repeats"), F.min("first_time").alias("_first"), F.min("round_time").alias("_round"))
-    names = docs.columns
-    taken = docs.where(word_count("text") > 0).join(plan, F.col("doc_id") == F.col("_id"))
-    taken = taken.select(*names, F.col("_first"), F.col("_round"), F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)).alias("_run"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of docs meets one of ours
+    taken = rows.where(word_count("row.text") > 0).join(plan, F.col("row.doc_id").eqNullSafe(F.col("_id")))
+    taken = taken.select("row", "_first", "_round", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)).alias("_run"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    time = F.col("_first") + F.col("_run") * F.col("_round")
-    return taken.withColumn("_time", time).repartitionByRange(parts, "_time", "doc_id").sortWithinPartitions("_time", "doc_id").select(*names)
+    served = taken.withColumn("_time", F.col("_first") + F.col("_run") * F.col("_round"))
+    served = served.repartitionByRange(parts, "_time", "row.doc_id").sortWithinPartitions("_time", "row.doc_id")
+    return served.select("row.*")

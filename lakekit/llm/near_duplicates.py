@@ -183,7 +183,10 @@ def _verified_links(docs: DataFrame, members: DataFrame, width: int, percent: fl
         return pa.table({"a": nodes[hung], "b": nodes[label[hung]]})
 
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
-    texts = _keyed(docs).join(members.join(sizes, "component"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    members = members.join(sizes, "component").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node", "component", "blocks")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    texts = _keyed(docs).join(members, same).dropDuplicates(["doc_id", "text_key"])
     sets = texts.select("node", "component", "blocks", "text").mapInArrow(
         per_batch(to_sets, schema), "node long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -200,7 +203,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     Documents are linked if their sets' intersection is at least ``similarity`` times their union; groups are
     what links connect. ``component_id`` is the least ``doc_id`` of the group and ``kept`` marks that document.
     Documents without words are linked with nothing. ``text_key`` is a hash of the text, which tells rows apart
-    that share a ``doc_id``; fully repeated rows stay repeated. An empty table gives no rows.
+    that share a ``doc_id``; fully repeated rows stay repeated. Documents without an id are kept only in groups
+    that have none with one. An empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     chunks = chunks_needed(similarity, miss)
@@ -231,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
         "node", F.coalesce("group_id", "class_id").alias("component_id"))
     found = rows.drop("signature").join(own, "node", "left")
     found = found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-    return found.select("doc_id", "text_key", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_representatives(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-5) -> DataFrame:
@@ -241,7 +245,7 @@ def keep_representatives(docs: DataFrame, width: int = 5, similarity: float = 0.
     """
     groups = near_duplicate_groups(docs, width, similarity, miss).where("kept")
     kept = groups.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
-    same = (F.col("_id") == F.col("doc_id")) & (F.col("_key") == F.col("_text_key"))
-    once = docs.withColumn("_text_key", text_key).join(kept, same).dropDuplicates(["_id", "_key"])
-    return once.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of docs meets one of ours
+    text_key = F.xxhash64(F.coalesce(F.col("row.text"), F.lit("")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (text_key == F.col("_key"))
+    return rows.join(kept, same).dropDuplicates(["_id", "_key"]).select("row.*")
