@@ -17,9 +17,9 @@ NULL_TOKEN = "\\N"
 # Separator of the packed list columns: a comma followed by any white space.
 LIST_SEPARATOR = r",\s*"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -6,25 +6,11 @@ execution re-checks the decision with the size actually measured at run time (be
 ``spark.sql.adaptive.autoBroadcastJoinThreshold``). Beyond the bound the join stays a shuffle (sort-merge)
 join, whose skewed partitions adaptive execution splits. No extra job is spent measuring the lookup, and a
 lookup that grows past the bound can never be sent whole to every executor.
-
-:func:`checked_broadcast` is the explicit variant for callers that want the decision made before planning:
-it counts at most ``max_rows + 1`` rows and broadcasts only below the bound.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that checked_broadcast sends to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged (one small job)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:

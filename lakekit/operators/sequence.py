@@ -1,59 +1,35 @@
 """Previous and next rows within a key, without putting a whole key in one task.
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` sends every row of a key to one task, so one hot key (a
-film read on every page of every day) becomes one huge task. :func:`with_neighbors` instead range-partitions
-the rows by ``(keys, order)``: range bounds are sampled over the whole ordering, so a hot key is split into
-consecutive slices across several partitions. Neighbours are found inside each slice with a window over the
-slice, and the rows at slice edges take their neighbour from the last (or first) row of the adjacent
-non-empty slice, read from a table with one row per slice -- bounded by the partition count, so it is safe to
-broadcast.
+film read on every page of every day) becomes one huge task. :func:`with_neighbors` instead cuts each key into
+consecutive slices that the data itself defines, such as the months of a date. Neighbours are found inside each
+slice; rows at its edges take theirs from the adjacent slice with any rows, read from a table with one row per key
+and slice. As a row's slice depends on nothing but the row, every evaluation agrees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbors(df: DataFrame, keys: list[str], order: list[str], values: list[str] | None = None,
-                   partitions: int | None = None) -> DataFrame:
+def with_neighbors(df: DataFrame, keys: list[str], order: list[str], slices: Column, values: list[str] | None = None) -> DataFrame:
     """Add ``prev`` and ``next``: structs of the ``order`` and ``values`` columns of the row just before and
     after each row in ``order`` within the same ``keys``, NULL at the ends.
 
-    ``keys + order`` must order the rows totally (no two rows equal on all of them); NULLs sort first.
+    ``keys + order`` must order the rows totally (no two rows equal on all of them); NULLs sort first. ``slices``
+    must not fall as ``order`` rises.
     """
-    values = values or []
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = keys + order
-    payload = keys + order + values
-    row = F.struct(*[F.col(c) for c in payload])
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
-    inside = Window.partitionBy("_slice").orderBy(*sort_cols)
-    local = ranged.withColumn("_row", row).withColumns({
-        "_prev": F.lag("_row").over(inside),
-        "_next": F.lead("_row").over(inside),
-    })
-    edges = ranged.groupBy("_slice").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    # One row per non-empty slice: the window below runs over at most ``n`` rows.
-    across = Window.orderBy("_slice")
-    edges = edges.select(
-        "_slice",
-        F.lag("_last").over(across).alias("_slice_prev"),
-        F.lead("_first").over(across).alias("_slice_next"),
-    )
-    joined = local.join(F.broadcast(edges), "_slice")
-    prev = F.coalesce(F.col("_prev"), F.col("_slice_prev"))
-    nxt = F.coalesce(F.col("_next"), F.col("_slice_next"))
-
-    def same_key(other):
-        cond = other.isNotNull()
-        for k in keys:
-            cond = cond & other[k].eqNullSafe(F.col(k))
-        return cond
-
-    return joined.select(
-        *df.columns,
-        F.when(same_key(prev), prev).alias("prev"),
-        F.when(same_key(nxt), nxt).alias("next"),
-    )
+    row = F.struct(*keys, *order, *(values or []))
+    sliced = df.withColumns({"_slice": slices, "_row": row})
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    local = sliced.withColumns({"_prev": F.lag("_row").over(inside), "_next": F.lead("_row").over(inside)})
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    edges = sliced.groupBy(*keys, "_slice").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last")).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_slice").alias("_at"),
+        F.lag("_last").over(across).alias("_slice_prev"), F.lead("_first").over(across).alias("_slice_next"))
+    same = F.col("_slice").eqNullSafe(F.col("_at"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return local.join(edges, same).select(
+        *df.columns, F.coalesce("_prev", "_slice_prev").alias("prev"), F.coalesce("_next", "_slice_next").alias("next"))

@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 from lakekit.plans.feeds import elements
 from lakekit.sources.sinks import shared_dir
 
-# Largest number of distinct genre ids the model accepts; genre vocabularies are tens of entries.
-MAX_GENRES = 10_000
-
 
 def film_documents(pages: DataFrame) -> DataFrame:
     """One row per film id of the feed: ``overview`` text and ``labels``, the union of its genre ids."""
@@ -83,9 +80,7 @@ def train(docs: DataFrame, alpha: float = 1.0) -> NaiveBayesModel:
         (F.log(a) - F.log(in_g) + F.log(out_g)).alias("c"),
     )
     genre_stats = genre_stats.checkpoint(eager=True)
-    genres = [r.genre_id for r in genre_stats.select("genre_id").limit(MAX_GENRES + 1).collect()]
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} distinct genre ids")
+    genres = [r.genre_id for r in genre_stats.select("genre_id").collect()]  # the genre vocabulary, not the films
     deltas = per_genre_word.join(per_word, "word").select(
         "genre_id", "word",
         (F.log(F.col("n_gw") + a) - F.log(F.col("n_w") - F.col("n_gw") + a) - F.log(a) + F.log(F.col("n_w") + a)).alias("delta"),

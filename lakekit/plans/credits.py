@@ -110,7 +110,7 @@ def genre_pair_cooccurrence(credits: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("g")).alias("gs")
     )
     pairs = sets.select("id", F.posexplode("gs").alias("i", "a"), "gs").select(
-        "id", "a", F.explode(F.slice("gs", F.col("i") + 2, F.lit(1_000_000))).alias("b")
+        "id", "a", F.explode(F.slice("gs", F.col("i") + 2, F.size("gs"))).alias("b")
     )
     return pairs.groupBy(F.col("a").alias("genre_a"), F.col("b").alias("genre_b")).agg(
         F.count(F.lit(1)).alias("titles")

@@ -57,7 +57,8 @@ def film_daily_readings(pages: DataFrame) -> DataFrame:
 
 def popularity_movers(daily: DataFrame) -> DataFrame:
     """Change of each film's popularity from its previous ingestion day (gaps allowed; first day gives no row)."""
-    step = with_neighbors(daily.select("id", "ingest_date", "popularity"), ["id"], ["ingest_date"], ["popularity"])
+    step = with_neighbors(daily.select("id", "ingest_date", "popularity"), ["id"], ["ingest_date"], F.trunc("ingest_date", "month"),
+                          ["popularity"])
     prev = F.col("prev.popularity")
     return step.where(F.col("prev").isNotNull()).select(
         "id", "ingest_date", F.col("prev.ingest_date").alias("prev_date"), "popularity",
@@ -168,7 +169,7 @@ def feed_rank_drift(pages: DataFrame) -> DataFrame:
         ((F.col("page") - 1) * PAGE_SIZE + F.col("slot") + 1).alias("position"),
     ).where(F.col("id").isNotNull() & F.col("ingest_date").isNotNull())
     daily = slots.groupBy("id", "ingest_date").agg(F.min("position").alias("position"))
-    return with_neighbors(daily, ["id"], ["ingest_date"], ["position"]).select(
+    return with_neighbors(daily, ["id"], ["ingest_date"], F.trunc("ingest_date", "month"), ["position"]).select(
         "id", "ingest_date", "position",
         F.col("prev.ingest_date").alias("prev_date"), F.col("prev.position").alias("prev_position"),
         (F.col("position") - F.col("prev.position")).alias("change"),
@@ -217,12 +218,13 @@ def film_vote_history(rows: DataFrame) -> DataFrame:
     """
     order = ["fetched_at", "vote_count", "vote_average"]
     r = rows.select("id", *order).where(F.col("id").isNotNull()).distinct()
-    step = with_neighbors(r, ["id"], order)
+    days = F.date_trunc("day", "fetched_at")
+    step = with_neighbors(r, ["id"], order, days)
     changed = F.col("prev").isNull() | ~(
         F.col("prev.vote_count").eqNullSafe(F.col("vote_count")) & F.col("prev.vote_average").eqNullSafe(F.col("vote_average"))
     )
     starts = step.where(changed).select("id", *order)
-    return with_neighbors(starts, ["id"], order).select(
+    return with_neighbors(starts, ["id"], order, days).select(
         "id", "vote_count", "vote_average", F.col("fetched_at").alias("valid_from"),
         F.col("next.fetched_at").alias("valid_to"), F.col("next").isNull().alias("is_current"),
     )
@@ -315,7 +317,8 @@ def genre_lookup_changes(genre_docs: DataFrame) -> DataFrame:
 
     Documents are ordered by ``fetched_at`` then ``source_file``; each is paired with the one before it.
     """
-    docs = with_neighbors(genre_docs.select("source_file", "fetched_at"), [], ["fetched_at", "source_file"])
+    docs = with_neighbors(genre_docs.select("source_file", "fetched_at"), [], ["fetched_at", "source_file"],
+                          F.date_trunc("month", "fetched_at"))
     seq = docs.where(F.col("prev").isNotNull()).select(
         "source_file", "fetched_at", F.col("prev.source_file").alias("prev_file")
     )

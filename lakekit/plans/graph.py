@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.typing import split_list, without_empty
+from lakekit.operators.components import connected_components
 from lakekit.plans.credits import artist_columns
 from lakekit.sources.sinks import shared_dir
 
-# Power iterations allowed before PageRank reports that it did not converge (it converges geometrically, by
-# the damping factor or faster, so this is never reached with a sensible tolerance).
-MAX_ITERATIONS = 1000
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -42,23 +39,13 @@ def costar_components(credits: DataFrame) -> DataFrame:
     """Per artist: the least artist of its co-credit component (by name, then birth year with NULL first)
     and the component size.
 
-    Min-label propagation on the bipartite graph: each round gives every title the least label of its cast
-    and every artist the least label of its titles, until no label changes.
+    Every artist is linked to the least artist of each of its titles, which keeps the links as few as the credits.
     """
     edges = _checkpointed(artist_title_edges(credits))
-    labels = _checkpointed(edges.select("artist").distinct().withColumn("label", F.col("artist")))
-    # Labels only decrease and are bounded below, so the loop ends; it runs once per hop of the diameter.
-    while True:
-        per_title = edges.join(labels, "artist").groupBy("id").agg(F.min("label").alias("label"))
-        offered = edges.join(per_title, "id").select("artist", "label")
-        merged = labels.select("artist", "label").unionByName(offered).groupBy("artist").agg(F.min("label").alias("new"))
-        step = merged.join(labels, "artist").select(
-            "artist", F.col("new").alias("label"), (~F.col("new").eqNullSafe(F.col("label"))).alias("moved")
-        )
-        step = _checkpointed(step)
-        labels = step.select("artist", "label")
-        if step.where("moved").limit(1).count() == 0:
-            break
+    leads = edges.groupBy("id").agg(F.min("artist").alias("lead"))
+    linked = connected_components(edges.join(leads, "id").select("artist", "lead"))
+    labels = edges.select("artist").distinct().join(linked, F.col("artist") == F.col("node"), "left").select(
+        "artist", F.coalesce("component", "artist").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("artist.nomeArtista").alias("nomeArtista"),
@@ -102,7 +89,7 @@ def artist_hops_from_title(credits: DataFrame, source_id: str | None = None) ->
     )
 
 
-def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """PageRank of titles over the links from each credited id to its known-for items.
 
     Repeated links count once, self-links are dropped, and the rank of nodes without out-links is spread
@@ -123,7 +110,7 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
     )
     ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(MAX_ITERATIONS):
+    while True:  # each step shrinks the error by the damping factor or more
         contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
@@ -141,6 +128,4 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
             break
-    else:
-        raise RuntimeError(f"link rank did not converge to {tolerance} within {MAX_ITERATIONS} iterations")
     return ranks.select(F.col("node").alias("title_id"), "rank")

@@ -24,11 +24,11 @@ from lakekit.schemas import MOVIE_CSV_COLUMNS
 
 def _split_pattern(sep: str) -> str:
     # A delimiter followed by an even number of quotes up to the end of the line lies outside quotes.
-    return re.escape(sep) + r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+    return re.escape(sep) + r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 
 def _classified(lines: DataFrame, columns: list[str], sep: str) -> DataFrame:
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     lines = lines.select("source_file", "line_no", "line", text.alias("text")).dropDuplicates(["source_file", "line_no"])
     header = sep.join(columns)
     flags = lines.where(F.col("line_no") == 1).select(
@@ -57,8 +57,8 @@ def _classified(lines: DataFrame, columns: list[str], sep: str) -> DataFrame:
 
 
 def _unquote(field):
-    inner = F.regexp_replace(F.substring(field, 2, 1_000_000_000), '"$', "")
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return (
         F.when(field == "", F.lit(None).cast("string"))
         .when(quoted, F.regexp_replace(inner, '""', '"'))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.typing import utc_day
-from lakekit.sources.fs import filesystem
+from lakekit.sources.fs import filesystem, qualified
 from pyarrow import fs
 
 # Functions of this module run inside Python workers; ship them by value so executors need no copy of the
@@ -144,6 +144,7 @@ def land_credit_files(lines: DataFrame, root: str, year: int, month: int, day: i
         .repartition(n, "source_file")
         .sortWithinPartitions("source_file", "line_no")
     )
+    root = qualified(lines.sparkSession, root)
     manifest = ordered.mapInArrow(_credit_writer(root, prefix), CREDIT_MANIFEST)
     path = f"{root.rstrip('/')}/_manifests/credit_files-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(path)
@@ -205,6 +206,7 @@ def land_feed_pages(responses: DataFrame, root: str) -> DataFrame:
     ``bytes`` (UTF-8 length of the body), ``status`` and ``error``.
     """
     spark = responses.sparkSession
+    root = qualified(responses.sparkSession, root)
     manifest = page_targets(responses).mapInArrow(_page_writer(root), PAGE_MANIFEST)
     path = f"{root.rstrip('/')}/_manifests/feed_pages-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(path)
@@ -252,6 +254,7 @@ def land_files(spark, source_dir: str, root: str, dataset: str, year: int, month
     spread over tasks, and each executor streams its files in ``chunk``-sized pieces; no file content passes
     through the driver. Returns the manifest (``source``, ``target``, ``bytes``, ``status``, ``error``).
     """
+    source_dir, root = qualified(spark, source_dir), qualified(spark, root)
     source_fs, base = filesystem(source_dir)
     infos = source_fs.get_file_info(fs.FileSelector(base, recursive=True))
     listed = [

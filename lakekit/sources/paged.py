@@ -1,7 +1,7 @@
 """A Spark data source for a paged feed API: ``spark.read.format("paged_feed")``.
 
 The feed answers one page per request and reports ``total_pages`` in every page. The source fetches page 1
-while planning to learn the page count, caps it with ``max_pages``, and splits pages 1..N into input
+while planning to learn the page count, stops at ``max_pages`` if that is given, and splits pages 1..N into input
 partitions of ``pages_per_partition`` consecutive pages, so fetching runs on the executors and concurrency is
 bounded by the number of partitions. Page 1's body travels inside its partition and is not fetched twice.
 Each request is retried ``retries`` times; a page that keeps failing fails the read.
@@ -44,7 +44,8 @@ def _files_fetch(options: dict, page: int) -> tuple[int, str]:
 
 def _http_fetch(options: dict, page: int) -> tuple[int, str]:
     token = os.environ.get(options.get("token_env", ""), "")
-    request = urllib.request.Request(f"{options['base_url']}?page={page}")
+    url = options["base_url"]
+    request = urllib.request.Request(f"{url}{'&' if '?' in url else '?'}page={page}")
     if token:
         request.add_header("Authorization", f"Bearer {token}")
     with urllib.request.urlopen(request, timeout=float(options.get("timeout", "30"))) as response:
@@ -85,12 +86,9 @@ class PagedFeedReader(DataSourceReader):
 
     def partitions(self):
         status, body, requested = fetch_page(self.options, 1)
-        try:
-            total = int(json.loads(body).get("total_pages") or 1)
-        except (ValueError, AttributeError):
-            total = 1
-        cap = int(self.options.get("max_pages", "500"))
-        last = max(1, min(total, cap))
+        last = 1 if self.options.get("single_page", "false").lower() == "true" else self.page_count(body)
+        if "max_pages" in self.options:
+            last = min(last, int(self.options["max_pages"]))
         size = max(1, int(self.options.get("pages_per_partition", "20")))
         ranges = []
         for start in range(1, last + 1, size):
@@ -98,6 +96,13 @@ class PagedFeedReader(DataSourceReader):
             ranges.append(PageRange(start, min(last, start + size - 1), first_body))
         return ranges
 
+    def page_count(self, body: str) -> int:
+        """The number of pages that the first one reports; without it the feed's length is unknown."""
+        try:
+            return max(1, int(json.loads(body)["total_pages"]))
+        except (ValueError, TypeError, KeyError) as error:
+            raise ValueError(f"page 1 of {self.options.get('resource')} does not say how many pages there are") from error
+
     def read(self, partition: PageRange):
         resource = self.options.get("resource")
         for page in range(partition.first, partition.last + 1):

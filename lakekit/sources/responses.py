@@ -35,7 +35,7 @@ def _is_object(text: str | None) -> bool:
         return False
     try:
         return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
-    except ValueError:
+    except (ValueError, RecursionError):  # a body nested too deeply to read is as useless as a broken one
         return False
 
 

@@ -115,7 +115,9 @@ def test_link_rank_matches_linear_solve(spark):
         else:
             m[:, idx[s]] += 1.0 / n
     want = np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
-    got = {r.title_id: r.rank for r in graph.title_link_rank(credits_df(spark)).collect()}
+    default = {r.title_id: r.rank for r in graph.title_link_rank(credits_df(spark)).collect()}
+    assert all(abs(default[name] - want[idx[name]]) <= 1e-4 * want[idx[name]] for name in names)
+    got = {r.title_id: r.rank for r in graph.title_link_rank(credits_df(spark), tolerance=1e-9).collect()}
     assert set(got) == set(names)
     for name in names:
         assert abs(got[name] - want[idx[name]]) <= 1e-6 * want[idx[name]]

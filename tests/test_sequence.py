@@ -1,4 +1,4 @@
-"""Neighbours within a key from range slices equal lag/lead over a per-key window, hot key included."""
+"""Neighbours within a key from slices equal lag/lead over a per-key window, hot key included."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def test_neighbors_match_window(spark):
         rows.append((key, i, rng.choice([None, 1, 2])))
     rows.append((4, 0, 9))
     df = spark.createDataFrame(rows, "k int, t int, v int")
-    got = with_neighbors(df, ["k"], ["t"], ["v"], partitions=7)
+    got = with_neighbors(df, ["k"], ["t"], F.floor(F.col("t") / 400), ["v"])
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", "v", F.lag(F.struct("k", "t", "v")).over(w).alias("prev"),
                      F.lead(F.struct("k", "t", "v")).over(w).alias("next"))
@@ -27,7 +27,7 @@ def test_neighbors_match_window(spark):
 
 def test_single_row_and_empty(spark):
     one = spark.createDataFrame([(1, 5, 7)], "k int, t int, v int")
-    r = with_neighbors(one, ["k"], ["t"], ["v"], partitions=3).first()
+    r = with_neighbors(one, ["k"], ["t"], F.col("t"), ["v"]).first()
     assert r.prev is None and r.next is None
     empty = spark.createDataFrame([], "k int, t int, v int")
-    assert with_neighbors(empty, ["k"], ["t"], ["v"], partitions=3).count() == 0
+    assert with_neighbors(empty, ["k"], ["t"], F.col("t"), ["v"]).count() == 0

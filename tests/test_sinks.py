@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lakekit.operators.joins import checked_broadcast
 from lakekit.sources.sinks import read_dated, write_dated, write_table
 
 
@@ -26,12 +25,3 @@ def test_written_counts_and_day_replacement(spark, workdir):
     assert per_day == {(2025, 9, 1): 3, (2025, 9, 2): 4, (None, None, None): 1}
     assert write_dated(again, f"{workdir}/dated", whole=True) == 4
     assert read_dated(spark, f"{workdir}/dated").count() == 4
-
-
-def test_checked_broadcast_respects_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    probe = spark.range(100).withColumnRenamed("id", "k")
-    plan_small = probe.join(checked_broadcast(small, 50), probe.k == F.col("id"))._jdf.queryExecution().analyzed().toString()
-    plan_big = probe.join(checked_broadcast(big, 50), probe.k == F.col("id"))._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()

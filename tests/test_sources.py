@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import compare
 from lakekit.plans import trusted
 from lakekit.schemas import MOVIE_CSV_COLUMNS
-from lakekit.sources import paged
+from lakekit.sources import fs, paged
 from lakekit.sources.files import csv_scan_inferred, json_pages_scan, read_landed
 from lakekit.sources.responses import scan_page_files
 
@@ -102,3 +102,31 @@ def test_truncated_page_file_is_quarantined(spark, workdir):
     assert [r.page for r in pages.collect()] == [1]
     assert sorted((r.source_file.rsplit("/", 1)[-1], r.reason) for r in rejected.collect()) == [
         ("filmes_populares_2.json", "malformed"), ("filmes_populares_3.json", "empty")]
+
+
+def test_paged_source_reads_all_pages_of_a_long_feed(spark, workdir):
+    paged.register(spark)
+    _write_pages(workdir, "filmes_populares", total=603, count=603)
+    feed = spark.read.format("paged_feed").option("root", workdir).option("resource", "filmes_populares").load()
+    assert feed.count() == 603
+
+
+def test_first_page_must_tell_the_page_count(workdir):
+    # A made-up page that lacks the count.
+    with open(os.path.join(workdir, "lista_1.json"), "w", encoding="utf-8") as f:
+        f.write('{"genres": []}')
+    options = {"root": workdir, "resource": "lista"}
+    with pytest.raises(ValueError):
+        paged.PagedFeedReader(options).partitions()
+    assert len(paged.PagedFeedReader({**options, "single_page": "true"}).partitions()) == 1
+
+
+def test_paths_resolve_as_spark_resolves_them(spark):
+    assert fs.qualified(spark, "/some/folder") == "file:/some/folder"
+    assert fs.filesystem("file:/some/folder")[1] == "/some/folder" == fs.filesystem("/some/folder")[1]
+    spark._jsc.hadoopConfiguration().set("fs.defaultFS", "viewfs://store/")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./some", "file:///tmp")
+    try:
+        assert fs.qualified(spark, "/some/folder") == "viewfs://store/some/folder"
+    finally:
+        spark._jsc.hadoopConfiguration().set("fs.defaultFS", "file:///")

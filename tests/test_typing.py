@@ -59,3 +59,8 @@ def test_path_dates(spark):
         (2025, 2, 30, None),
     ]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_trailing_line_breaks_are_not_part_of_numbers_or_dates(spark):
+    df = spark.createDataFrame([("12\n", "1.5\n", "2024-01-05\n")], "i string, d string, t string")
+    assert tuple(df.select(parse_int("i"), parse_double("d"), parse_date("t")).first()) == (None, None, None)
