@@ -4,59 +4,72 @@
 ingestion date), builds the three REFINED tables from what TRUSTED holds, registers all eight in the catalog
 (databases ``trusted`` and ``refined``) and returns each table's row count.
 
-Rerunning is safe: every table is replaced whole from the landed input, so a second run on the same input
-changes nothing (loading one day again, :func:`reload_day`, replaces only that day's partition). A run that
-stops part-way can be started again with the same arguments: each finished table leaves a completion marker
-holding the run's key, and the restarted run skips the tables whose marker matches and rewrites the others,
-replacing whatever a stopped write left behind. Spark writes a table's files under a temporary folder and publishes
-them at job commit, and tables are only registered in the catalog once every write has finished, so a
-half-written table is never exposed as complete.
+Every refresh is a run with folders of its own, built from all that has landed by then; the catalog is pointed at
+them once every table is written. A refresh that fails or stops therefore leaves the registered tables as they
+were, and the same call takes it up again: tables that the stopped run had finished are kept, the others are
+written again. Folders of earlier runs stay on disk, so that queries that still read them can end; delete them
+when they are no longer needed. Loading one day again (:func:`reload_day`) replaces only that day's partition.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.plans import star, trusted
+from lakekit.schemas import RAW_DATE_COLUMNS
 from lakekit.sources.files import read_landed, read_raw_zone
-from lakekit.sources.fs import read_text, write_text
-from lakekit.sources.sinks import read_dated, write_dated, write_table
+from lakekit.sources.fs import qualified, read_text, write_text
+from lakekit.sources.sinks import write_dated, write_table
 
 TRUSTED_TABLES = ["movies", "series", "movies_populares", "movies_cartaz", "movies_generos"]
 REFINED_TABLES = ["dim_tempo", "dim_filme", "fato_filme_popular"]
 DATED_TABLES = {"movies_populares", "movies_cartaz", "movies_generos"}
 
 
-def table_path(lake_root: str, table: str) -> str:
-    zone = "TRUSTED" if table in TRUSTED_TABLES else "REFINED"
-    return f"{lake_root.rstrip('/')}/{zone}/{table}"
+def _state_path(lake_root: str, name: str) -> str:
+    return f"{lake_root.rstrip('/')}/_refresh/{name}.json"
 
 
-def read_table(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
-    path = table_path(lake_root, table)
-    return read_dated(spark, path) if table in DATED_TABLES else spark.read.parquet(path)
+def _load(lake_root: str, name: str) -> dict | None:
+    text = read_text(_state_path(lake_root, name))
+    return json.loads(text) if text else None
 
 
-def _run_key(input_root: str, runtime: str) -> str:
-    return hashlib.sha256(f"{input_root}|{runtime}".encode()).hexdigest()[:16]
+def _save(lake_root: str, name: str, state: dict) -> None:
+    write_text(_state_path(lake_root, name), json.dumps(state))
 
 
-def _marker(lake_root: str, table: str) -> str:
-    return f"{lake_root.rstrip('/')}/_refresh/{table}.done"
+def _open_run(lake_root: str, inputs: str) -> str:
+    """The unfinished run over the same inputs, or a new one."""
+    last = _load(lake_root, "last_run")
+    if last and last["inputs"] == inputs and not last["finished"]:
+        return last["run"]
+    run = f"{int(time.time())}-{uuid.uuid4().hex[:8]}"
+    _save(lake_root, "last_run", {"run": run, "inputs": inputs, "finished": False})
+    return run
 
 
-def _done(lake_root: str, table: str, key: str) -> bool:
-    return read_text(_marker(lake_root, table)) == key
+def table_path(lake_root: str, table: str, run: str | None = None) -> str:
+    """Folder of a table in ``run``, by default in the last run begun."""
+    zone = "TRUSTED" if table in TRUSTED_TABLES else "REFINED"
+    return f"{lake_root.rstrip('/')}/{zone}/{table}/run-{run or _load(lake_root, 'last_run')['run']}"
 
 
-def _mark(lake_root: str, table: str, key: str) -> None:
-    write_text(_marker(lake_root, table), key)
+def read_table(spark: SparkSession, lake_root: str, table: str, run: str | None = None) -> DataFrame:
+    """A table of ``run``, by default of the last finished one, with the schema that it was written with."""
+    lake_root = qualified(spark, lake_root)
+    run = run or _load(lake_root, "finished")["run"]
+    schema = T.StructType.fromJson(_load(lake_root, f"{run}/{table}")["schema"])
+    return spark.read.schema(schema).parquet(table_path(lake_root, table, run))
 
 
-def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str, source: str):
+def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str, source: str, run: str):
     """Table name to a function building its DataFrame; REFINED builders read the written TRUSTED tables."""
     def landed(name):
         if source == "raw":
@@ -64,10 +77,10 @@ def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str
         return read_landed(spark, input_root, name)
 
     def popular():
-        return read_table(spark, lake_root, "movies_populares")
+        return read_table(spark, lake_root, "movies_populares", run)
 
     def lookup():
-        return trusted.genre_lookup(read_table(spark, lake_root, "movies_generos"))
+        return trusted.genre_lookup(read_table(spark, lake_root, "movies_generos", run))
 
     return {
         "movies": lambda: trusted.trusted_movies(landed("movie_credits")),
@@ -78,46 +91,51 @@ def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str
         "dim_tempo": lambda: star.dim_time(popular()),
         "dim_filme": lambda: star.dim_movie(popular(), lookup()),
         "fato_filme_popular": lambda: star.fact_popular(
-            popular(), star.title_runtimes(read_table(spark, lake_root, "movies")), runtime=runtime
+            popular(), star.title_runtimes(read_table(spark, lake_root, "movies", run)), runtime=runtime
         ),
     }
 
 
 def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime: str = "all",
                    tables: list[str] | None = None, source: str = "tables") -> dict[str, int | None]:
-    """Write the named tables (all eight by default) in dependency order; skip those already finished.
+    """Write the named tables (all eight by default) in dependency order; skip those that this run has finished.
 
     ``source`` says what ``input_root`` holds: ``tables`` (landed tables as ``{name}.parquet``) or ``raw``
-    (the RAW zone files). Returns the rows written per table (``None`` for a table skipped as already finished
-    by this input).
+    (the RAW zone files). Returns the rows written per table, ``None`` for a table that a stopped run had
+    finished. The run is finished when it has all eight.
     """
-    key = _run_key(f"{source}:{input_root}", runtime)
-    builders = _builders(spark, input_root, lake_root, runtime, source)
+    lake_root = qualified(spark, lake_root)
+    run = _open_run(lake_root, f"{source}|{input_root}|{runtime}")
+    builders = _builders(spark, input_root, lake_root, runtime, source, run)
     written: dict[str, int | None] = {}
     for table in TRUSTED_TABLES + REFINED_TABLES:
         if tables is not None and table not in tables:
             continue
-        if _done(lake_root, table, key):
-            written[table] = None
-            continue
-        df = builders[table]()
-        path = table_path(lake_root, table)
-        written[table] = write_dated(df, path, whole=True) if table in DATED_TABLES else write_table(df, path)
-        _mark(lake_root, table, key)
+        written[table] = None
+        if _load(lake_root, f"{run}/{table}") is None:
+            df = builders[table]()
+            path = table_path(lake_root, table, run)
+            written[table] = write_dated(df, path, whole=True) if table in DATED_TABLES else write_table(df, path)
+            _save(lake_root, f"{run}/{table}", {"schema": df.schema.jsonValue()})
+    if all(_load(lake_root, f"{run}/{t}") for t in TRUSTED_TABLES + REFINED_TABLES):
+        state = {**_load(lake_root, "last_run"), "finished": True}
+        _save(lake_root, "last_run", state)
+        _save(lake_root, "finished", state)
     return written
 
 
 def register_tables(spark: SparkSession, lake_root: str) -> None:
-    """Register the TRUSTED tables in database ``trusted`` and the REFINED ones in ``refined``.
-
-    Schemas are discovered from the Parquet files; dated tables get their partitions discovered so that every
-    day reads back.
-    """
+    """Point databases ``trusted`` and ``refined`` at the tables of the last finished run."""
+    lake_root = qualified(spark, lake_root)
+    run = _load(lake_root, "finished")["run"]
     for db, names in (("trusted", TRUSTED_TABLES), ("refined", REFINED_TABLES)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake_root.rstrip('/')}/_catalog/{db}'")
         for t in names:
+            fields = read_table(spark, lake_root, t, run).schema.fields
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            days = f"PARTITIONED BY ({', '.join(RAW_DATE_COLUMNS)})" if t in DATED_TABLES else ""
             spark.sql(f"DROP TABLE IF EXISTS {db}.{t}")
-            spark.catalog.createTable(f"{db}.{t}", path=table_path(lake_root, t), source="parquet")
+            spark.sql(f"CREATE TABLE {db}.{t} ({columns}) USING parquet {days} LOCATION '{table_path(lake_root, t, run)}'")
             if t in DATED_TABLES:
                 spark.catalog.recoverPartitions(f"{db}.{t}")
 
@@ -161,7 +179,8 @@ def reload_day(spark: SparkSession, pages: DataFrame, table_path_: str, day: tup
         day = (latest["ano_raw"], latest["mes_raw"], latest["dia_raw"])
     y, m, d = day
     one_day = rows.where((F.col("ano_raw") == y) & (F.col("mes_raw") == m) & (F.col("dia_raw") == d))
-    return write_dated(one_day, table_path_)
+    # Written to the partition's own folder, so that a day without rows any more ends up empty.
+    return write_table(one_day.drop(*RAW_DATE_COLUMNS), f"{table_path_}/ano_raw={y}/mes_raw={m}/dia_raw={d}")
 
 
 # SQL definition of the films view over the registered REFINED tables (one row per film in the fact).

@@ -94,3 +94,41 @@ def test_registered_columns_match_sql(spark, data_dir, workdir):
     lake.lake_refresh(spark, root, workdir)
     got = compare.rows_of_spark(lake.registered_columns(spark))
     assert compare.same_rows(got, compare.rows_of_duck(compare.duck(root), CATALOG_REGISTER))
+
+
+def _grown(spark, root, folder, pages):
+    """A folder of landed tables whose popular feed is ``pages``."""
+    for name in ("movie_credits", "series_credits", "now_playing_pages", "genre_lists"):
+        read_landed(spark, root, name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    pages.write.mode("overwrite").parquet(f"{folder}/popular_pages.parquet")
+
+
+def test_refresh_takes_up_newly_landed_pages_and_an_empty_feed(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    pages = read_landed(spark, root, "popular_pages")
+    _grown(spark, root, f"{workdir}/in", pages.limit(0))
+    assert _counts(lake.lake_refresh(spark, f"{workdir}/in", f"{workdir}/lake"))["movies_populares"] == 0
+    assert spark.table("trusted.movies_populares").count() == 0
+    pages.write.mode("overwrite").parquet(f"{workdir}/in/popular_pages.parquet")
+    again = _counts(lake.lake_refresh(spark, f"{workdir}/in", f"{workdir}/lake"))
+    assert again == dict(compare.duck(root).execute(LAKE_REFRESH).fetchall())
+
+
+def test_stopped_refresh_leaves_registered_tables_alone(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    before = _counts(lake.lake_refresh(spark, root, workdir))
+    lake.refresh_tables(spark, root, workdir, tables=["movies"])  # a second run that gets no further
+    assert spark.table("trusted.movies").count() == before["movies"]
+    assert _counts(lake.table_counts(spark, workdir)) == before
+
+
+def test_reloaded_day_without_rows_is_emptied(spark, data_dir, workdir):
+    pages = read_landed(spark, f"{data_dir}/sf0.001", "popular_pages")
+    path = f"{workdir}/movies_populares"
+    rows = trusted.trusted_feed(pages)
+    write_dated(rows, path)
+    day = rows.where("ano_raw is not null").select("ano_raw", "mes_raw", "dia_raw").first()
+    same = (F.col("ano_raw") == day[0]) & (F.col("mes_raw") == day[1]) & (F.col("dia_raw") == day[2])
+    others = rows.count() - rows.where(same).count()
+    assert lake.reload_day(spark, pages.limit(0), path, tuple(day)) == 0
+    assert read_dated(spark, path).count() == others
