@@ -39,13 +39,16 @@ def costar_components(credits: DataFrame) -> DataFrame:
     """Per artist: the least artist of its co-credit component (by name, then birth year with NULL first)
     and the component size.
 
-    Every artist is linked to the least artist of each of its titles, which keeps the links as few as the credits.
+    Every artist is linked to one artist of each of its titles, which keeps the links as few as the credits. The
+    links carry 64-bit hashes of the artists, which are cheaper to compare than their names.
     """
-    edges = _checkpointed(artist_title_edges(credits))
-    leads = edges.groupBy("id").agg(F.min("artist").alias("lead"))
-    linked = connected_components(edges.join(leads, "id").select("artist", "lead"))
-    labels = edges.select("artist").distinct().join(linked, F.col("artist") == F.col("node"), "left").select(
-        "artist", F.coalesce("component", "artist").alias("label"))
+    edges = _checkpointed(artist_title_edges(credits).withColumn("node", F.xxhash64("artist")))
+    leads = edges.groupBy("id").agg(F.min("node").alias("lead"))
+    linked = connected_components(edges.join(leads, "id").select("node", "lead"))
+    artists = edges.select("artist", "node").distinct().join(linked, "node", "left").select(
+        "artist", F.coalesce("component", "node").alias("component"))
+    least = artists.groupBy("component").agg(F.min("artist").alias("label"))
+    labels = artists.join(least, "component").select("artist", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("artist.nomeArtista").alias("nomeArtista"),
