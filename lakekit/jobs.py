@@ -474,9 +474,15 @@ def land_credit_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_feed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Land each fetched API page as a dated JSON file and return the landed files."""
+    """Land each fetched API page as a dated JSON file and return the landed files.
+
+    Requests that the API refused stay in the manifest; a page that could not be written fails the job.
+    """
     lake = fresh_dir(spark, "landing")
     manifest = landing.land_feed_pages(_t(spark, root, "api_responses"), lake)
+    lost = manifest.where(F.col("status") == "failed").first()
+    if lost is not None:
+        raise OSError(f"{lost.target} could not be written: {lost.error}")
     return manifest.where(F.col("status") == "ok").select("target", "resource", "page", "requested_at", "bytes")
 
 

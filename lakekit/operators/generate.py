@@ -29,7 +29,7 @@ def product_size(columns: list[str]) -> Column:
     """Rows that :func:`explode_product` makes from one input row: the product of the list lengths."""
     out = F.lit(1).cast("bigint")
     for c in columns:
-        out = out * F.coalesce(F.size(split_list(c)), F.lit(0)).cast("bigint")
+        out = out * F.coalesce(F.array_size(split_list(c)), F.lit(0)).cast("bigint")
     return out
 
 

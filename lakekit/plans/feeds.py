@@ -97,9 +97,9 @@ def now_playing_window_check(pages: DataFrame) -> DataFrame:
     lo, hi = parse_date(F.col("dates.minimum")), parse_date(F.col("dates.maximum"))
     dates = F.transform(F.col("results.release_date"), parse_date)
     known = lo.isNotNull() & hi.isNotNull()
-    entries = F.coalesce(F.size(F.col("results.release_date")), F.lit(0))
-    inside = F.coalesce(F.size(F.filter(dates, lambda d: known & d.isNotNull() & (d >= lo) & (d <= hi))), F.lit(0))
-    outside = F.coalesce(F.size(F.filter(dates, lambda d: known & d.isNotNull() & ((d < lo) | (d > hi)))), F.lit(0))
+    entries = F.coalesce(F.array_size(F.col("results.release_date")), F.lit(0))
+    inside = F.coalesce(F.array_size(F.filter(dates, lambda d: known & d.isNotNull() & (d >= lo) & (d <= hi))), F.lit(0))
+    outside = F.coalesce(F.array_size(F.filter(dates, lambda d: known & d.isNotNull() & ((d < lo) | (d > hi)))), F.lit(0))
     per_file = pages.select("source_file", entries.alias("e"), inside.alias("i"), outside.alias("o"))
     return per_file.groupBy("source_file").agg(
         F.sum("e").cast("bigint").alias("entries"),

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from lakekit.plans import star, trusted
 from lakekit.schemas import RAW_DATE_COLUMNS
-from lakekit.sources.files import read_landed, read_raw_zone
+from lakekit.sources.files import read_landed, scan_raw_zone
 from lakekit.sources.fs import qualified, read_text, write_text
 from lakekit.sources.sinks import write_dated, write_table
 
@@ -31,6 +31,10 @@ TRUSTED_TABLES = ["movies", "series", "movies_populares", "movies_cartaz", "movi
 REFINED_TABLES = ["dim_tempo", "dim_filme", "fato_filme_popular"]
 DATED_TABLES = {"movies_populares", "movies_cartaz", "movies_generos"}
 
+# The landed input that each TRUSTED table is built from.
+INPUTS = {"movies": "movie_credits", "series": "series_credits", "movies_populares": "popular_pages",
+          "movies_cartaz": "now_playing_pages", "movies_generos": "genre_lists"}
+
 
 def _state_path(lake_root: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/_refresh/{name}.json"
@@ -69,12 +73,26 @@ def read_table(spark: SparkSession, lake_root: str, table: str, run: str | None
     return spark.read.schema(schema).parquet(table_path(lake_root, table, run))
 
 
+def _quarantine_path(lake_root: str, table: str, run: str) -> str:
+    return f"{lake_root.rstrip('/')}/QUARANTINE/{table}/run-{run}"
+
+
+def read_quarantine(spark: SparkSession, lake_root: str, table: str, run: str | None = None) -> DataFrame:
+    """What a refresh from RAW files kept out of a TRUSTED table: ``source_file``, ``reason`` and the ``line``.
+
+    ``run`` defaults to the last finished one.
+    """
+    lake_root = qualified(spark, lake_root)
+    path = _quarantine_path(lake_root, table, run or _load(lake_root, "finished")["run"])
+    return spark.read.schema("source_file string, reason string, line string").parquet(path)
+
+
 def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str, source: str, run: str):
     """Table name to a function building its DataFrame; REFINED builders read the written TRUSTED tables."""
-    def landed(name):
+    def landed(table):
         if source == "raw":
-            return read_raw_zone(spark, input_root, name)
-        return read_landed(spark, input_root, name)
+            return scan_raw_zone(spark, input_root, INPUTS[table])[0]
+        return read_landed(spark, input_root, INPUTS[table])
 
     def popular():
         return read_table(spark, lake_root, "movies_populares", run)
@@ -83,11 +101,11 @@ def _builders(spark: SparkSession, input_root: str, lake_root: str, runtime: str
         return trusted.genre_lookup(read_table(spark, lake_root, "movies_generos", run))
 
     return {
-        "movies": lambda: trusted.trusted_movies(landed("movie_credits")),
-        "series": lambda: trusted.trusted_series(landed("series_credits")),
-        "movies_populares": lambda: trusted.trusted_feed(landed("popular_pages")),
-        "movies_cartaz": lambda: trusted.trusted_feed(landed("now_playing_pages")),
-        "movies_generos": lambda: trusted.trusted_genres(landed("genre_lists")),
+        "movies": lambda: trusted.trusted_movies(landed("movies")),
+        "series": lambda: trusted.trusted_series(landed("series")),
+        "movies_populares": lambda: trusted.trusted_feed(landed("movies_populares")),
+        "movies_cartaz": lambda: trusted.trusted_feed(landed("movies_cartaz")),
+        "movies_generos": lambda: trusted.trusted_genres(landed("movies_generos")),
         "dim_tempo": lambda: star.dim_time(popular()),
         "dim_filme": lambda: star.dim_movie(popular(), lookup()),
         "fato_filme_popular": lambda: star.fact_popular(
@@ -101,7 +119,7 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
     """Write the named tables (all eight by default) in dependency order; skip those that this run has finished.
 
     ``source`` says what ``input_root`` holds: ``tables`` (landed tables as ``{name}.parquet``) or ``raw``
-    (the RAW zone files). Returns the rows written per table, ``None`` for a table that a stopped run had
+    (the RAW zone files, whose bad lines and files go to the quarantine, see :func:`read_quarantine`). Returns the rows written per table, ``None`` for a table that a stopped run had
     finished. The run is finished when it has all eight.
     """
     lake_root = qualified(spark, lake_root)
@@ -116,6 +134,8 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
             df = builders[table]()
             path = table_path(lake_root, table, run)
             written[table] = write_dated(df, path, whole=True) if table in DATED_TABLES else write_table(df, path)
+            if source == "raw" and table in INPUTS:
+                write_table(scan_raw_zone(spark, input_root, INPUTS[table])[1], _quarantine_path(lake_root, table, run))
             _save(lake_root, f"{run}/{table}", {"schema": df.schema.jsonValue()})
     if all(_load(lake_root, f"{run}/{t}") for t in TRUSTED_TABLES + REFINED_TABLES):
         state = {**_load(lake_root, "last_run"), "finished": True}

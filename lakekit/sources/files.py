@@ -7,10 +7,14 @@ inference pass is spent, and every row keeps the path of the file it came from.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit import schemas
+from lakekit.sources.responses import scan_page_files
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,19 +84,55 @@ def json_scan_inferred(spark: SparkSession, path: str, prefix: str | None = None
     return reader.json(path)
 
 
-def read_raw_zone(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """One landed input read from the RAW zone files under ``raw_root`` (the folder holding ``RAW/``).
+def csv_scan_checked(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> tuple[DataFrame, DataFrame]:
+    """Read all delimited files under ``path``, setting bad ones aside: ``(records, rejected)``.
 
-    ``name`` is a landed table name: credit CSVs come from ``RAW/Local/CSV/{Movies,Series}/Y/M/D/``, feed
+    A file must hold the header line ``columns`` under this delimiter, else all of its lines are rejected with
+    reason ``header``; in other files a line with too few or too many fields is rejected with reason ``fields``.
+    ``records`` is shaped as by :func:`csv_scan`; ``rejected`` has ``source_file``, ``reason`` and ``line``.
+    Finding the header lines reads the files once more.
+    """
+    schema = schemas.csv_text_schema([*columns, "_bad_line"])
+    lines = (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_bad_line")
+        .option("recursiveFileLookup", True)
+        .csv(path)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+    )
+    is_header = reduce(and_, [F.col(c).eqNullSafe(c) for c in columns])
+    titled = lines.where(is_header).select("source_file").distinct().withColumn("_titled", F.lit(True))
+    reason = F.when(F.col("_titled").isNull(), "header").when(F.col("_bad_line").isNotNull(), "fields")
+    judged = lines.where(~is_header).join(titled, "source_file", "left").withColumn("reason", reason)
+    whole_line = F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("")) for c in columns])
+    return (
+        judged.where(F.col("reason").isNull()).select(*columns, "source_file"),
+        judged.where(F.col("reason").isNotNull()).select(
+            "source_file", "reason", F.coalesce("_bad_line", whole_line).alias("line")),
+    )
+
+
+def scan_raw_zone(spark: SparkSession, raw_root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """One landed input read from the RAW zone files under ``raw_root``, and what had to be rejected.
+
+    ``raw_root`` is the folder holding ``RAW/``; ``name`` is a landed table name: credit CSVs come from ``RAW/Local/CSV/{Movies,Series}/Y/M/D/``, feed
     pages and genre documents from ``RAW/TMDB/JSON/Y/M/D/`` by file prefix. Rows carry ``source_file`` and,
     for JSON documents, ``fetched_at`` (the file's landing time).
+
+    The second table has ``source_file``, ``reason`` and ``line``: lines of CSV files (see
+    :func:`csv_scan_checked`) and whole JSON files that are ``empty`` or ``malformed``, their ``line`` being null.
     """
     base = raw_root.rstrip("/")
     if name == "movie_credits":
-        return csv_scan(spark, f"{base}/RAW/Local/CSV/Movies", schemas.MOVIE_CSV_COLUMNS, recursive=True)
+        return csv_scan_checked(spark, f"{base}/RAW/Local/CSV/Movies", schemas.MOVIE_CSV_COLUMNS)
     if name == "series_credits":
-        return csv_scan(spark, f"{base}/RAW/Local/CSV/Series", schemas.SERIES_CSV_COLUMNS, recursive=True)
+        return csv_scan_checked(spark, f"{base}/RAW/Local/CSV/Series", schemas.SERIES_CSV_COLUMNS)
     prefixes = {"popular_pages": "filmes_populares", "now_playing_pages": "filmes_em_cartaz",
                 "genre_lists": "lista_de_generos"}
     schema = schemas.GENRE_DOC if name == "genre_lists" else schemas.PAGE
-    return json_pages_scan(spark, f"{base}/RAW/TMDB/JSON", prefixes[name], schema)
+    pages, rejected = scan_page_files(spark, f"{base}/RAW/TMDB/JSON", prefixes[name], schema)
+    return pages, rejected.withColumn("line", F.lit(None).cast("string"))

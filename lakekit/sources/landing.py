@@ -203,27 +203,31 @@ def land_feed_pages(responses: DataFrame, root: str) -> DataFrame:
     """Write each winning response body unchanged as its own dated JSON file under ``root``.
 
     Returns the manifest: ``target`` (relative to ``root``), ``resource``, ``page``, ``requested_at``,
-    ``bytes`` (UTF-8 length of the body), ``status`` and ``error``.
+    ``bytes`` (UTF-8 length of the body), ``status`` (``ok`` or ``failed``) and ``error``. Responses that the API
+    answered with another HTTP status than 200 are listed too, as ``refused`` and without a target.
     """
     spark = responses.sparkSession
     root = qualified(responses.sparkSession, root)
-    manifest = page_targets(responses).mapInArrow(_page_writer(root), PAGE_MANIFEST)
+    refused = failed_requests(responses).select(
+        F.lit(None).cast("string").alias("target"), "resource", "page", "requested_at", F.lit(0).cast("bigint").alias("bytes"),
+        F.lit("refused").alias("status"), F.format_string("HTTP status %d", "status").alias("error"))
+    manifest = page_targets(responses).mapInArrow(_page_writer(root), PAGE_MANIFEST).unionByName(refused)
     path = f"{root.rstrip('/')}/_manifests/feed_pages-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _file_copier(root: str, prefix: str, chunk: int):
+def _file_copier(root: str, source_base: str, prefix: str, chunk: int):
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target_fs, base = _filesystem(root)
         for batch in batches:
             cols = batch.to_pydict()
             targets, sizes, status, errors = [], [], [], []
             for path, length in zip(cols["path"], cols["length"]):
-                target = f"{prefix}/{path.rsplit('/', 1)[-1]}"
+                source_fs, source_path = filesystem(path)
+                target = f"{prefix}/{source_path[len(source_base):].lstrip('/')}"
                 out = _StreamedFile(target_fs, base, target)
                 try:
-                    source_fs, source_path = filesystem(path)
                     with source_fs.open_input_stream(source_path) as src:
                         while True:
                             data = src.read(chunk)
@@ -250,7 +254,7 @@ def land_files(spark, source_dir: str, root: str, dataset: str, year: int, month
                pattern: str = "*", chunk: int = 8 << 20) -> DataFrame:
     """Copy the files under ``source_dir`` whose names match ``pattern`` unchanged to ``RAW/{dataset}/{y}/{m}/{d}/``.
 
-    The files are listed from storage metadata (empty files included, which Spark's file scans would skip),
+    Files in sub-folders keep them below the dated folder. The files are listed from storage metadata (empty files included, which Spark's file scans would skip),
     spread over tasks, and each executor streams its files in ``chunk``-sized pieces; no file content passes
     through the driver. Returns the manifest (``source``, ``target``, ``bytes``, ``status``, ``error``).
     """
@@ -265,7 +269,7 @@ def land_files(spark, source_dir: str, root: str, dataset: str, year: int, month
     prefix = f"RAW/{dataset}/{int(year)}/{int(month)}/{int(day)}"
     parts = max(1, min(len(listed), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     listing = spark.createDataFrame(listed, "path string, length bigint").repartition(parts)
-    manifest = listing.mapInArrow(_file_copier(root, prefix, chunk), CREDIT_MANIFEST)
+    manifest = listing.mapInArrow(_file_copier(root, base, prefix, chunk), CREDIT_MANIFEST)
     path = f"{root.rstrip('/')}/_manifests/files-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(path)
     return spark.read.parquet(path)

@@ -78,13 +78,15 @@ def scan_responses(responses: DataFrame) -> DataFrame:
 
 def parse_clean_pages(clean: DataFrame) -> DataFrame:
     """Already validated response bodies read with the declared page schema (see :func:`scan_responses`)."""
-    parsed = clean.select("resource", "requested_at", F.from_json("body", schemas.PAGE).alias("p"))
+    elements = F.from_json("body", "results array<string>")["results"]  # elements of any type count
+    parsed = clean.select("resource", "requested_at", F.from_json("body", schemas.PAGE).alias("p"),
+                          F.array_size(elements).alias("results_count"))
     return parsed.select(
         "resource", "requested_at",
         F.col("p.page").alias("page"),
         F.col("p.total_pages").alias("total_pages"),
         F.col("p.total_results").alias("total_results"),
-        F.when(F.col("p.results").isNotNull(), F.size("p.results")).alias("results_count"),
+        "results_count",
     )
 
 
@@ -95,10 +97,10 @@ def scan_page_files(spark, path: str, prefix: str | None = None, schema=schemas.
     ``fetched_at``; ``rejected`` has ``source_file`` and ``reason`` (``empty`` or ``malformed``) for files that
     are not exactly one complete JSON object, such as a truncated download. Other files load normally.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if prefix:
         reader = reader.option("pathGlobFilter", f"{prefix}*.json")
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

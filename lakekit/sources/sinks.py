@@ -53,16 +53,11 @@ def write_dated(df: DataFrame, path: str, mode: str = "overwrite", whole: bool =
     Rows are rebalanced by their date (AQE splits a large day into several tasks) so that many small page
     files do not each become a tiny output file.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
-    try:
-        return _observed_write(
-            df.hint("rebalance", *RAW_DATE_COLUMNS),
-            lambda d: d.write.mode(mode).partitionBy(*RAW_DATE_COLUMNS).parquet(path),
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replaced = "static" if whole else "dynamic"
+    return _observed_write(
+        df.hint("rebalance", *RAW_DATE_COLUMNS),
+        lambda d: d.write.mode(mode).option("partitionOverwriteMode", replaced).partitionBy(*RAW_DATE_COLUMNS).parquet(path),
+    )
 
 
 def read_dated(spark: SparkSession, path: str) -> DataFrame:

@@ -6,14 +6,16 @@ state in a checkpoint folder, and writes to sinks that are exactly-once across r
 * :func:`run_trusted_popular_stream`: feed pages flattened as in TRUSTED into a Parquet file sink partitioned by
   ingestion date (the file sink's own log makes replays idempotent).
 * :func:`run_film_current_stream`: per film, the latest reading held in the state store (a streaming ``max``
-  over the reading struct); each micro-batch's changed films are upserted into a current table.
+  over the reading struct) and written as the current table.
 * :func:`run_pages_per_hour_stream`: landed page files per feed and UTC hour of arrival, late files included.
 * :func:`run_response_quarantine_stream`: every API response judged alone; clean pages to one sink, rejected
   ones to a quarantine sink.
 * :func:`run_credit_lines_stream`: whole CSV files parsed into records, bad files and lines quarantined.
 
-``foreachBatch`` sinks write each micro-batch into its own ``batch_id`` partition with dynamic partition
-overwrite, so a batch replayed after a failure replaces its own output instead of adding to it.
+Sinks that collect rows write each micro-batch into its own ``batch_id`` partition with dynamic partition
+overwrite, so a batch replayed after a failure replaces its own output instead of adding to it. Sinks that keep a
+current state hold one row per key, however many batches have run: each batch writes the table anew beside the
+version that readers use, and then points them to it.
 
 Each ``run_*`` function starts the query with an ``availableNow`` trigger, processes every file present and
 returns; started again with the same checkpoint it continues with files that landed since.
@@ -23,12 +25,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.functions.lineage import path_date
 from lakekit.functions.typing import utc_day
 from lakekit.plans import feeds, trusted
 from lakekit.schemas import RAW_DATE_COLUMNS, TRUSTED_FEED_COLUMNS
 from lakekit.sources import csv_lines, responses
+from lakekit.sources.fs import qualified, read_text, write_text
 
 
 def landed_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -49,17 +53,28 @@ def _await(query) -> None:
 def _batch_partitioned(path: str):
     """A ``foreachBatch`` writer that stores each micro-batch under its own ``batch_id`` partition."""
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows = df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+        rows.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    return write
+
+
+def _state_table(spark: SparkSession, path: str):
+    """A ``foreachBatch`` writer for complete states: they take turns in two folders, and a small file names the newest."""
+    pointer = f"{qualified(spark, path)}/_newest"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        folder = f"version-{batch_id % 2}"
+        df.write.mode("overwrite").parquet(f"{path}/{folder}")
+        write_text(pointer, folder)
 
     return write
 
 
+def _read_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/{read_text(f'{qualified(spark, path)}/_newest')}")
+
+
 # -- TRUSTED popular, incrementally ---------------------------------------------------------------------------
 
 def run_trusted_popular_stream(pages: DataFrame, sink: str, checkpoint: str) -> None:
@@ -82,21 +97,18 @@ def read_trusted_popular_sink(spark: SparkSession, sink: str) -> DataFrame:
 # -- current reading per film ---------------------------------------------------------------------------------
 
 def run_film_current_stream(pages: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep each film's latest reading as streaming state and upsert the changes into ``table``."""
+    """Keep each film's latest reading as streaming state and in ``table``, one row per film."""
     current = feeds.latest_readings(feeds.readings(pages))
     query = (
-        current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_partitioned(table)).trigger(availableNow=True).start()
+        current.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(_state_table(pages.sparkSession, table)).trigger(availableNow=True).start()
     )
     _await(query)
 
 
 def read_film_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: for each film, the row from the latest micro-batch that changed it.
-
-    A film's state only moves forward, so the row of its last update is the greatest reading.
-    """
-    return feeds.latest_readings(spark.read.parquet(table).select(*feeds.CURRENT_COLUMNS))
+    """The current table: each film's latest reading."""
+    return _read_state(spark, table).select(*feeds.CURRENT_COLUMNS)
 
 
 # -- pages per hour of arrival -------------------------------------------------------------------------------
@@ -114,23 +126,21 @@ def run_pages_per_hour_stream(arrivals: DataFrame, table: str, checkpoint: str)
     """Count files per feed and UTC clock hour of arrival, keeping window counts as state.
 
     No watermark is set: a file arriving long after its hour still updates that hour, so nothing is dropped
-    for lateness. Changed windows are upserted per micro-batch.
+    for lateness. ``table`` holds one row per feed and hour.
     """
     counts = arrivals.groupBy("feed", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("late"), 1)).alias("late_files")
     ).select("feed", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "files", "late_files")
     query = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_partitioned(table)).trigger(availableNow=True).start()
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(_state_table(arrivals.sparkSession, table)).trigger(availableNow=True).start()
     )
     _await(query)
 
 
 def read_pages_per_hour(spark: SparkSession, table: str) -> DataFrame:
-    """Per feed and hour, the counts of the latest micro-batch that changed them."""
-    rows = spark.read.parquet(table)
-    best = rows.groupBy("feed", "window_start").agg(F.max(F.struct("batch_id", "window_end", "files", "late_files")).alias("b"))
-    return best.select("feed", "window_start", "b.window_end", "b.files", "b.late_files")
+    """Files that arrived per feed and hour."""
+    return _read_state(spark, table)
 
 
 # -- API responses ------------------------------------------------------------------------------------------
@@ -180,6 +190,9 @@ def run_credit_lines_stream(lines: DataFrame, records_sink: str, quarantine_sink
     _await(query)
 
 
-def read_batches(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """Rows of every micro-batch written by a ``foreachBatch`` sink, without the batch column."""
-    return spark.read.parquet(table).select(*columns)
+def read_batches(spark: SparkSession, table: str, schema: str | T.StructType) -> DataFrame:
+    """Rows of every micro-batch written by a ``foreachBatch`` sink, without the batch column.
+
+    ``schema`` names the columns with their types, so that a sink that has received no rows reads as empty.
+    """
+    return spark.read.schema(schema).parquet(table).drop("batch_id")

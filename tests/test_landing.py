@@ -48,6 +48,8 @@ def test_feed_pages_latest_request_wins(spark, workdir):
     ]
     log = spark.createDataFrame(rows, "resource string, page int, requested_at timestamp, status int, body string")
     manifest = {r.target: r for r in landing.land_feed_pages(log, workdir).collect()}
+    refused = manifest.pop(None)
+    assert (refused.page, refused.status, refused.error) == (2, "refused", "HTTP status 401")
     assert set(manifest) == {"RAW/TMDB/JSON/2025/9/3/filmes_populares_1.json", "RAW/TMDB/JSON/2025/9/4/filmes_populares_3.json"}
     with open(os.path.join(workdir, "RAW/TMDB/JSON/2025/9/3/filmes_populares_1.json"), encoding="utf-8") as f:
         assert f.read() == '{"page": 1, "v": "new"}'
@@ -57,7 +59,8 @@ def test_feed_pages_latest_request_wins(spark, workdir):
 def test_land_files_copies_bytes(spark, workdir):
     src = os.path.join(workdir, "in")
     os.makedirs(src)
-    payloads = {"movies.csv": "id|tituloPincipal\ntt1|Crème\n".encode("utf-8"), "series.csv": b"", "big.csv": os.urandom(50_000)}
+    os.makedirs(os.path.join(src, "again"))
+    payloads = {"again/movies.csv": b"another file of this name", "movies.csv": "id|tituloPincipal\ntt1|Crème\n".encode("utf-8"), "series.csv": b"", "big.csv": os.urandom(50_000)}
     for name, data in payloads.items():
         with open(os.path.join(src, name), "wb") as f:
             f.write(data)

@@ -53,3 +53,24 @@ def test_current_stream_keeps_the_latest_reading(spark, workdir):
     assert got == {1: 11, 2: 20}
     want = compare.rows_of_spark(feeds.upsert_current(None, later.unionByName(earlier)))
     assert compare.same_rows(compare.rows_of_spark(stream.read_film_current(spark, table)), want)
+
+
+def test_quarantine_without_rejected_rows_is_empty(spark, workdir):
+    log = spark.createDataFrame([("filmes_populares", 1, dt.datetime(2025, 9, 1), 200, '{"page": 1, "results": [{"id": 1}, 5]}')],
+                                "resource string, page int, requested_at timestamp, status int, body string")
+    log.write.parquet(f"{workdir}/inbox")
+    stream.run_response_quarantine_stream(
+        stream.landed_stream(spark, f"{workdir}/inbox", log.schema), f"{workdir}/pages", f"{workdir}/rejected", f"{workdir}/ck")
+    assert stream.read_batches(spark, f"{workdir}/rejected", "resource string, page int, reason string").collect() == []
+    assert stream.read_batches(spark, f"{workdir}/pages", "page int, results_count int").collect() == [(1, 2)]
+
+
+def test_current_table_holds_one_row_per_film_after_many_batches(spark, workdir):
+    inbox, table, ck = f"{workdir}/inbox", f"{workdir}/current", f"{workdir}/ck"
+    for day in range(1, 5):
+        pages = _pages(spark, day, [_film(1, day), _film(day + 1, 5)])
+        pages.coalesce(1).write.parquet(inbox, mode="append")
+        stream.run_film_current_stream(stream.landed_stream(spark, inbox, pages.schema), table, ck)
+    assert sorted((r.id, r.vote_count) for r in stream.read_film_current(spark, table).collect()) == [
+        (1, 4), (2, 5), (3, 5), (4, 5), (5, 5)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(table).count() == 5 + 4  # the newest version and the one before
