@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import parse_double, parse_int
 from lakekit.operators.generate import product_size
-from lakekit.plans import classifier
+from lakekit.plans import classifier, collaborations
 from lakekit.plans import credits as credit_plan
 from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
@@ -272,6 +272,16 @@ def feed_rank_drift(spark: SparkSession, root: str) -> DataFrame:
     return feed_plan.feed_rank_drift(_popular_pages(spark, root))
 
 
+def artist_collaborations_top(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 pairs of artists credited together on the most movie titles."""
+    return collaborations.artist_collaborations_top(_movies(spark, root))
+
+
+def cast_overlap_between_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Per title and pair of its ids: the artists that both casts share."""
+    return collaborations.cast_overlap_between_titles(_movies(spark, root))
+
+
 # -- graphs -------------------------------------------------------------------------------------------------
 
 def costar_components(spark: SparkSession, root: str) -> DataFrame:
@@ -400,6 +410,14 @@ def title_match_report(spark: SparkSession, root: str) -> DataFrame:
     return feed_plan.title_match_report(_popular(spark, root, "id", "title"), _credit_title_ids(spark, root))
 
 
+def film_credit_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Per popular film: the one credited title id with its title and release year, and that id's runtime."""
+    credits = _movies(spark, root).where(trusted.movie_rows_exist()).select(
+        F.col("id").alias("credit_id"), F.col("tituloPincipal").alias("title"),
+        parse_int("anoLancamento").alias("year"), parse_int("tempoMinutos").alias("runtime"))
+    return feed_plan.film_credit_crosswalk(_popular(spark, root, "id", "title", "release_date"), credits)
+
+
 def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Feed rating against the CSV rating of every credited title sharing the exact title."""
     ratings = _movies(spark, root).where(trusted.movie_rows_exist()).select(
@@ -460,6 +478,11 @@ def reject_corrupt_responses(spark: SparkSession, root: str) -> DataFrame:
     return responses.reject_corrupt_responses(_t(spark, root, "api_responses"))
 
 
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """API pages that a day still lacks because every response for them was rejected."""
+    return responses.pages_to_refetch(_t(spark, root, "api_responses"))
+
+
 def json_scan_responses(spark: SparkSession, root: str) -> DataFrame:
     """Clean API response bodies read with the declared page schema."""
     return responses.scan_responses(_t(spark, root, "api_responses"))

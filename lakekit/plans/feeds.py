@@ -384,6 +384,23 @@ def title_match_report(popular_rows: DataFrame, credit_titles: DataFrame) -> Dat
     )
 
 
+def film_credit_crosswalk(popular: DataFrame, credits: DataFrame) -> DataFrame:
+    """Per film, the credited title with the same title and release year, if there is exactly one.
+
+    ``popular`` has ``id``, ``title`` and ``release_date`` of TRUSTED popular rows; ``credits`` has ``credit_id``,
+    ``title``, ``year`` and ``runtime`` of the credits that give TRUSTED rows. ``candidates`` counts the ids that
+    agree; with several the film stays unlinked. ``runtime`` is the linked id's greatest.
+    """
+    films = popular.where("id is not null")
+    readings = films.select("id", "title", F.year("release_date").alias("year")).distinct()
+    agreeing = readings.join(credits.select("credit_id", "title", "year").distinct(), ["title", "year"])
+    counted = agreeing.groupBy("id").agg(F.count_distinct("credit_id").alias("candidates"), F.min("credit_id").alias("credit_id"))
+    linked = films.select("id").distinct().join(counted, "id", "left").select(
+        "id", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.when(F.col("candidates") == 1, F.col("credit_id")).alias("credit_id"))
+    runtimes = credits.groupBy("credit_id").agg(F.max("runtime").alias("runtime"))
+    return linked.join(runtimes, "credit_id", "left").select("id", "candidates", "credit_id", "runtime")
+
+
 def rating_consistency(popular_rows: DataFrame, credit_ratings: DataFrame) -> DataFrame:
     """Per (film, credited title sharing its exact title): the feed rating against the CSV rating.
 

@@ -257,6 +257,14 @@ SELECT resource, page, timezone('UTC', requested_at) AS requested_at, status, re
 FROM (SELECT *, {_VERDICT_REASON} AS reason FROM api_responses) WHERE reason IS NOT NULL"""
 
 
+# Pages of a day for which only rejected responses were logged.
+PAGES_TO_REFETCH = f"""
+WITH r AS (SELECT resource, page, timezone('UTC', requested_at) AS sent, {_VERDICT_REASON} AS reason FROM api_responses)
+SELECT resource, page, CAST(sent AS DATE) AS request_date, count(DISTINCT sent) AS attempts, max(sent) AS last_requested_at,
+       first(reason ORDER BY sent DESC, reason) AS reason
+FROM r GROUP BY 1, 2, 3 HAVING count(*) = count(reason)"""
+
+
 def _json_int(path: str) -> str:
     return (f"CASE WHEN json_type(body, '{path}') IN ('UBIGINT', 'BIGINT') "
             f"THEN try_cast(json_extract(body, '{path}') AS INTEGER) END")
@@ -328,3 +336,16 @@ SELECT source_file AS source,
        CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
 FROM (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, line FROM credit_lines)
 GROUP BY source_file"""
+
+
+# Each popular film and the one credited title with its title and release year.
+FILM_CREDIT_CROSSWALK = f"""
+WITH p AS ({TRUSTED_POPULAR}), m AS ({TRUSTED_MOVIES}),
+c AS (SELECT p.id, count(DISTINCT m.id) AS candidates, min(m.id) AS credit_id
+      FROM (SELECT DISTINCT id, title, year(release_date) AS y FROM p) p
+      JOIN (SELECT DISTINCT id, tituloPrincipal, anoLancamento FROM m) m ON m.tituloPrincipal = p.title AND m.anoLancamento = p.y
+      GROUP BY p.id),
+r AS (SELECT id, max(tempoMinutos) AS runtime FROM m GROUP BY id)
+SELECT f.id, coalesce(c.candidates, 0) AS candidates, CASE WHEN c.candidates = 1 THEN c.credit_id END AS credit_id,
+       CASE WHEN c.candidates = 1 THEN r.runtime END AS runtime
+FROM (SELECT DISTINCT id FROM p WHERE id IS NOT NULL) f LEFT JOIN c ON c.id = f.id LEFT JOIN r ON r.id = c.credit_id"""

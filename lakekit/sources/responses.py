@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit import schemas
+from lakekit.functions.typing import utc_day
 
 # Functions of this module run inside Python workers; ship them by value so executors need no copy of the
 # package on their path.
@@ -63,6 +64,23 @@ def reject_corrupt_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_refetch(responses: DataFrame) -> DataFrame:
+    """Pages that a day still lacks: every response of that day was rejected.
+
+    One row per ``resource``, ``page`` and ``request_date`` (UTC), with the number of distinct request times as
+    ``attempts``, the last of them and the ``reason`` for which its response was rejected.
+    """
+    judged = with_reason(responses).withColumn("request_date", utc_day("requested_at"))
+    page = ["resource", "page", "request_date"]
+    # Responses logged for one time count once; the least reason stands for them.
+    requests = judged.groupBy(*page, "requested_at").agg(
+        F.min("reason").alias("reason"), F.count_if(F.col("reason").isNull()).alias("clean"))
+    return requests.groupBy(*page).agg(
+        F.count("requested_at").alias("attempts"), F.max("requested_at").alias("last_requested_at"),
+        F.coalesce(F.max_by("reason", "requested_at"), F.min("reason")).alias("reason"), F.sum("clean").alias("clean"),
+    ).where("clean = 0").drop("clean")
+
+
 def clean_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 whose body is one complete JSON object."""
     return with_reason(responses).where(F.col("reason").isNull()).drop("reason")

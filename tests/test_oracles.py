@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from lakekit import jobs
-from lakekit.plans import credits_sql, feeds_sql, films_sql, trusted_sql
+from lakekit.plans import collaborations_sql, credits_sql, feeds_sql, films_sql, trusted_sql
 
 CASES = {
     "trusted_movies": trusted_sql.TRUSTED_MOVIES,
@@ -75,6 +75,10 @@ CASES = {
     "land_credit_files": feeds_sql.LAND_CREDIT_FILES,
     "series_genre_distribution": credits_sql.SERIES_GENRE_DISTRIBUTION,
     "feed_rank_drift": feeds_sql.FEED_RANK_DRIFT,
+    "artist_collaborations_top": collaborations_sql.ARTIST_COLLABORATIONS_TOP,
+    "cast_overlap_between_titles": collaborations_sql.CAST_OVERLAP_BETWEEN_TITLES,
+    "film_credit_crosswalk": feeds_sql.FILM_CREDIT_CROSSWALK,
+    "pages_to_refetch": feeds_sql.PAGES_TO_REFETCH,
 }
 
 
