@@ -26,7 +26,7 @@ from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
 from lakekit.plans import graph as graph_plan
 from lakekit.plans import lake as lake_plan
-from lakekit.plans import star, trusted
+from lakekit.plans import raw_refresh, star, trusted
 from lakekit.schemas import (
     MOVIE_CSV_COLUMNS, MOVIE_LIST_COLUMNS, SERIES_CSV_COLUMNS, SERIES_LIST_COLUMNS, TRUSTED_FEED_COLUMNS,
 )
@@ -521,6 +521,12 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     return lake_plan.lake_refresh(spark, root, fresh_dir(spark, "lake"))
 
 
+def refresh_from_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Movie and feed tables and the star schema from raw CSV lines and logged API responses; rows per table."""
+    return raw_refresh.refresh_from_raw_files(
+        _t(spark, root, "credit_lines"), _t(spark, root, "api_responses"), fresh_dir(spark, "lake"))
+
+
 def resume_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     """A refresh stopped after the TRUSTED tables, then restarted with the same arguments."""
     lake = fresh_dir(spark, "lake")
