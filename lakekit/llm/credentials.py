@@ -4,7 +4,8 @@ Three kinds are certain enough to report alone: values assigned to a telling nam
 ids (``access``) and long hexadecimal runs (``hex``). Others are weak: an account name, a random-looking value
 or an address is harmless by itself, but together they let someone in. Weak parts are therefore reported only
 where complementary parts stand in the same scope: the same block of text (blocks end at blank lines), at most
-``reach`` characters apart.
+``reach`` characters apart. A key may be wrapped over many lines: values with nothing but white space and
+punctuation between them are one value, reported whole if any of them is.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _VALUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|\bhost(?:name)?["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+""",
                        re.ASCII)
 _BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
+_BETWEEN_LINES = re.compile(r"[\W_]*")
+_NEXT_LINE = re.compile(r"""["'\\,+\x20\t]*\r?\n["'\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=["',;\x20\t\r]*(?:\n|\Z))""")
 
 # Every reported span lies in a text with at least one of these: weak values never count by themselves.
 _WORTH_A_LOOK = (r"(?i)password|passwd|secret|token|api_?key|user|login|account|client_?id|key_?id|://|host"
@@ -77,6 +80,31 @@ def _any_near(spans: list[Span], starts: list[int], scope: tuple[int, int], reac
     return at >= low and to.start - spans[at].end < reach
 
 
+def _wrapped_values(text: str, values: list[Span], blocks: list[int]) -> list[list[Span]]:
+    """``values`` in runs that are one value over several lines.
+
+    Two lines of one length show that a value is wrapped. Its further lines then count whatever they look like, up
+    to the first shorter one, which is the last.
+    """
+    runs: list[list[Span]] = []
+    for value in values:
+        last = runs[-1][-1] if runs else None
+        if last and value.start < last.end:
+            continue  # already taken as a further line
+        same_block = last and bisect_right(blocks, last.start) == bisect_right(blocks, value.start)
+        if same_block and _BETWEEN_LINES.fullmatch(text, last.end, value.start):
+            runs[-1].append(value)
+        else:
+            runs.append([value])
+        run = runs[-1]
+        while len(run) > 1 and (width := run[-1].end - run[-1].start) == run[-2].end - run[-2].start:
+            line = _NEXT_LINE.match(text, run[-1].end)
+            if not line or line.end(1) - line.start(1) > width:
+                break
+            run.append(Span(line.start(1), 4, line.end(1)))
+    return runs
+
+
 def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     """Weak parts that complementary parts in their scope make worth reporting."""
     overlaps = lambda m: any(s.start < m.end() and m.start() < s.end for s in certain)
@@ -97,7 +125,9 @@ def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
         return _any_near(spans, starts[id(spans)], (blocks[block], blocks[block + 1]), reach, to)
 
     found = [s for s in identifiers if near(what, s)]
-    found += [s for s in values if near(who, s) or near(endpoints, s)]
+    for run in _wrapped_values(text, values, blocks):
+        if any(near(who, s) or near(endpoints, s) for s in run):
+            found += run
     found += [s for s in endpoints if near(what, s) and near(who, s)]
     return found
 
