@@ -28,6 +28,7 @@ _CHUNK = 6  # places of a chunk; keys leave out one, so they hold five
 _HASH_BITS = 48
 _SMALL_BUCKET = 32
 _BLOCK_SHINGLES = 1 << 20
+_BLOCK_SETS = 1_000  # two blocks make matrices of 2,000 x 2,000, some 30 MB each
 
 
 def chunks_needed(similarity: float, miss: float) -> int:
@@ -165,8 +166,8 @@ def _verified_links(docs: DataFrame, members: DataFrame, width: int, percent: fl
     """Links that join all members of each candidate group whose full sets are similar enough.
 
     ``members`` has ``doc_id`` and ``text_key`` of one document per class, its ``node`` and ``component``.
-    A group is cut into blocks by its number of shingles, and every pair of blocks is compared in a group of its
-    own, so that no task holds more than two blocks.
+    A group is cut into blocks by its number of shingles and of sets, and every pair of blocks is compared in a
+    group of its own, so that no task holds more than two blocks, be they few long texts or many short ones.
     """
     schema = pa.schema([("node", pa.int64()), ("component", pa.int64()), ("blocks", pa.int32()), ("shingles", pa.binary())])
 
@@ -182,7 +183,8 @@ def _verified_links(docs: DataFrame, members: DataFrame, width: int, percent: fl
         hung = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": nodes[hung], "b": nodes[label[hung]]})
 
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / _BLOCK_SHINGLES, F.count(F.lit(1)) / _BLOCK_SETS))
+    sizes = members.groupBy("component").agg(blocks.cast("int").alias("blocks"))
     members = members.join(sizes, "component").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node", "component", "blocks")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
