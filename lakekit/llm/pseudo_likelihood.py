@@ -5,9 +5,10 @@ log-probabilities scores the document. A word's probability has two factors: tha
 around it, from the network, and that of the word within its class, from counts over the whole corpus. Classes
 hold words of like frequency and about equal total count, so the most frequent words have classes of their own.
 
-Words are known by a hash into a fixed number of slots, which bounds the model for any vocabulary. Training is
-spread over the corpus: every task fits a copy of the network to the words of its documents, and the copies are
-averaged, by the words each has seen.
+The most frequent words are listed with their classes, a list of fixed size that every task holds. Other words are
+dealt to the remaining classes by hash; their counts stay in a table, one row per word, that is joined to the words
+of the documents. Training is spread over the corpus: every task fits a copy of the network to the words of its
+documents, and the copies are averaged, by the words each has seen.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.text import Texts, mix, per_batch, slices, with_text
+from lakekit.llm.text import Texts, mix, slices, with_text
+from lakekit.sources.sinks import shared_dir
 
-SLOTS = 1 << 16
+LISTED = 1 << 16
 CLASSES = 128
 _EDGE = CLASSES  # stands for places before the first and after the last word
 _SIDE = 2
@@ -33,44 +35,71 @@ _AT_ONCE = 512
 
 
 class Vocabulary(NamedTuple):
-    """Class of each slot and log-probability of each slot within its class."""
+    """The most frequent words (hashes, ascending) with their classes and counts, and what is known of each class.
 
+    Words that are not listed belong to the classes from ``others`` on.
+    """
+
+    words: np.ndarray
     class_of: np.ndarray
-    within: np.ndarray
-    class_share: np.ndarray
+    counts: np.ndarray
+    others: int
+    class_total: np.ndarray
+
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each word, and its place in the list or -1."""
+        classes = self.others + (words % np.uint64(CLASSES - self.others)).astype(np.int64)
+        if not len(self.words):
+            return classes, np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        listed = self.words[at] == words
+        return np.where(listed, self.class_of[at], classes), np.where(listed, at, -1)
 
 
-def _slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = texts.words()
-    return (texts.hashes(words.start, words.end, fold_case=True) % np.uint64(SLOTS)).astype(np.int64), words.first
+    return texts.hashes(words.start, words.end, fold_case=True), words.first
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Occurrences of every slot over all texts; tasks count alone, so at most one row per slot and task moves."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (a 64-bit hash) and ``n``, its occurrences over all texts: one row for every word there is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch):
-                total += np.bincount(_slots(Texts(part.column("text")))[0], minlength=SLOTS)
-        full = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(total[full])], names=["slot", "n"])
+                words, n = np.unique(_words(Texts(part.column("text")))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
+
+    return with_text(docs).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    counts = np.zeros(SLOTS, dtype=np.int64)
-    for slot, n in with_text(docs).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
-    return counts
+def make_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Classes by frequency for the ``LISTED`` most frequent words, and by hash for all others.
 
+    Every word counts once more than it was seen, and each class has room for one that was not, so that no word is
+    impossible.
+    """
+    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()  # at most LISTED rows of two numbers
+    words = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
+    n = np.array([r["n"] for r in top], dtype=np.float64) + 1
+    total = float(counts.agg(F.sum(F.col("n") + 1)).first()[0] or 0)
+    share = n.sum() / total if total else 0.0
+    others = min(CLASSES - 1, int(np.ceil(share * CLASSES)))
+    class_of = np.minimum((np.cumsum(n) - n) / max(1.0, n.sum()) * others, max(0, others - 1)).astype(np.int64)
+    class_total = np.ones(CLASSES) + np.bincount(class_of, weights=n, minlength=CLASSES)
+    order = np.argsort(words)
+    vocabulary = Vocabulary(words[order], class_of[order], n[order], others, class_total)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(CLASSES)
+        for batch in batches:
+            classes, at = vocabulary.look_up(batch.column("word").to_numpy().view(np.uint64))
+            sums += np.bincount(classes, weights=(batch.column("n").to_numpy() + 1) * (at < 0), minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES), pa.int32()), pa.array(sums)], names=["class", "n"])
 
-def make_vocabulary(counts: np.ndarray) -> Vocabulary:
-    """Classes by frequency; every slot counts once more than it was seen, so that none is impossible."""
-    counts = counts + 1.0
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(counts[order]) - counts[order]
-    class_of = np.empty(SLOTS, dtype=np.int64)
-    class_of[order] = np.minimum(before / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    total = np.bincount(class_of, weights=counts, minlength=CLASSES)
-    return Vocabulary(class_of, np.log(counts / total[class_of]), np.maximum(total, 1) / total.sum())
+    for number, n_others in counts.mapInArrow(add_up, "class int, n double").groupBy("class").agg(F.sum("n")).collect():
+        class_total[number] += n_others
+    return vocabulary
 
 
 def new_weights(vocabulary: Vocabulary, seed: int = 0) -> list[np.ndarray]:
@@ -79,7 +108,7 @@ def new_weights(vocabulary: Vocabulary, seed: int = 0) -> list[np.ndarray]:
     weights = [rng.normal(0, 0.5 if i == 0 else shape[0] ** -0.5, shape).astype(np.float32) for i, shape in enumerate(_SHAPES)]
     weights[2][:] = 0
     weights[3] *= 0.1
-    weights[4] = np.log(vocabulary.class_share).astype(np.float32)
+    weights[4] = np.log(vocabulary.class_total / vocabulary.class_total.sum()).astype(np.float32)
     return weights
 
 
@@ -120,12 +149,15 @@ def _fit(weights: list[np.ndarray], around: np.ndarray, wanted: np.ndarray, rate
         np.subtract.at(weights[0], sides.reshape(-1), to_inputs)
 
 
-def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5) -> tuple[Vocabulary, list[np.ndarray]]:
-    """Count the words of all texts and fit the network to one in ``one_in`` words of every text, chosen by hash.
+def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5) -> tuple[Vocabulary, list[np.ndarray], DataFrame]:
+    """Count the words of all texts and fit the network to one in ``one_in`` of them, chosen by hash.
 
-    What is gathered grows with the corpus: counts and weights of every task. The result has a fixed size.
+    Returns the listed words, the network, both of a fixed size, and the table of all words' counts, which grows with
+    the corpus.
     """
-    vocabulary = make_vocabulary(count_words(docs))
+    shared_dir(docs.sparkSession)
+    counts = count_words(docs).checkpoint()
+    vocabulary = make_vocabulary(counts)
     weights = new_weights(vocabulary)
     sizes = [int(np.prod(shape)) for shape in _SHAPES]
 
@@ -133,11 +165,10 @@ def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5)
         own, seen = [w.copy() for w in weights], 0
         for batch in batches:
             for part in slices(batch):
-                slots, first = _slots(Texts(part.column("text")))
-                around = _neighbours(vocabulary.class_of[slots], first)
-                place = mix(np.arange(len(slots), dtype=np.uint64) * np.uint64(SLOTS) + slots.astype(np.uint64) + np.uint64(number))
-                chosen = np.flatnonzero(place % np.uint64(one_in) == 0)
-                _fit(own, around[chosen], vocabulary.class_of[slots[chosen]], rate / (1 + number))
+                words, first = _words(Texts(part.column("text")))
+                classes = vocabulary.look_up(words)[0]
+                chosen = np.flatnonzero(mix(words + np.arange(len(words), dtype=np.uint64) + np.uint64(number)) % np.uint64(one_in) == 0)
+                _fit(own, _neighbours(classes, first)[chosen], classes[chosen], rate / (1 + number))
                 seen += len(chosen)
         if seen:
             values = np.concatenate([w.reshape(-1) for w in own]).astype(np.float64) * seen
@@ -154,33 +185,51 @@ def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5)
             values[place + 1] = value
         means = (values[1:] / values[0]).astype(np.float32)
         weights = [part.reshape(shape) for part, shape in zip(np.split(means, np.cumsum(sizes)[:-1]), _SHAPES)]
-    return vocabulary, weights
+    return vocabulary, weights, counts
 
 
-def log_probabilities(vocabulary: Vocabulary, weights: list[np.ndarray], texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of every word given its neighbours, and the first word of each text."""
-    slots, first = _slots(texts)
-    classes = vocabulary.class_of[slots]
+def class_log_probabilities(weights: list[np.ndarray], classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log-probability of every word's class given its neighbours."""
     around = _neighbours(classes, first)
-    out = vocabulary.within[slots].copy()
-    for at in range(0, len(slots), _AT_ONCE):
+    out = np.zeros(len(classes))
+    for at in range(0, len(classes), _AT_ONCE):
         goal = classes[at : at + _AT_ONCE]
         scores = _forward(weights, around[at : at + _AT_ONCE])[2]
-        out[at : at + _AT_ONCE] += scores[np.arange(len(goal)), goal] - np.log(np.exp(scores).sum(axis=1))
-    return out, first
+        out[at : at + _AT_ONCE] = scores[np.arange(len(goal)), goal] - np.log(np.exp(scores).sum(axis=1))
+    return out
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: list[np.ndarray]) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: list[np.ndarray], counts: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``per_word`` (their mean).
 
     A text without words has sum 0 and no mean. Repeated rows stay repeated.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_likelihood", pa.float64())])
-
-    def run(batch: pa.RecordBatch) -> dict[str, object]:
-        values, first = log_probabilities(vocabulary, weights, Texts(batch.column("text")))
-        total = np.concatenate(([0.0], np.cumsum(values)))
-        return {"doc_id": batch.column("doc_id"), "n_words": np.diff(first), "log_likelihood": np.diff(total[first])}
+    names = ["row", "doc_id", "n_words", "known", "word", "times"]
 
-    scored = with_text(docs, "doc_id").mapInArrow(per_batch(run, schema), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, first = _words(Texts(part.column("text")))
+                classes, at = vocabulary.look_up(words)
+                values = class_log_probabilities(weights, classes, first) - np.log(vocabulary.class_total[classes])
+                values[at >= 0] += np.log(vocabulary.counts[at[at >= 0]])
+                total = np.concatenate(([0.0], np.cumsum(values)))
+                row = part.column("row")
+                # One row for the document, under a key of its own, and one for each word whose count is in the table.
+                yield pa.RecordBatch.from_arrays(
+                    [row, part.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(np.diff(total[first])), row,
+                     pa.array(np.zeros(len(row), np.int64))], names=names)
+                rare = np.flatnonzero(at < 0)
+                rows = row.to_numpy()[np.searchsorted(first, rare, side="right") - 1]
+                none = pa.nulls(len(rare), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows), none, none, pa.nulls(len(rare), pa.float64()), pa.array(words[rare].view(np.int64)),
+                     pa.array(np.ones(len(rare), np.int64))], names=names)
+
+    texts = with_text(docs, "doc_id").withColumn("row", F.monotonically_increasing_id())
+    parts = texts.mapInArrow(run, "row long, doc_id long, n_words long, known double, word long, times long")
+    seen = F.log(F.coalesce("n", F.lit(0)) + 1.0)
+    scored = parts.join(counts, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        (F.sum("known") + F.sum(F.col("times") * seen)).alias("log_likelihood"))
+    return scored.drop("row").withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
