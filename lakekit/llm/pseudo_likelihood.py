@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.text import Texts, mix, slices, with_text
+from lakekit.llm.text import Texts, slices, with_text
 from lakekit.sources.sinks import shared_dir
 
 LISTED = 1 << 16
@@ -146,11 +146,13 @@ def _fit(weights: list[np.ndarray], around: np.ndarray, wanted: np.ndarray, rate
         weights[4] -= error.sum(axis=0)
         weights[1] -= inputs.T @ back
         weights[2] -= back.sum(axis=0)
-        np.subtract.at(weights[0], sides.reshape(-1), to_inputs)
+        places = (sides.reshape(-1, 1) * _SIZE + np.arange(_SIZE)).reshape(-1)
+        change = np.bincount(places, to_inputs.reshape(-1), weights[0].size)
+        weights[0] -= change.reshape(weights[0].shape).astype(np.float32)
 
 
-def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5) -> tuple[Vocabulary, list[np.ndarray], DataFrame]:
-    """Count the words of all texts and fit the network to one in ``one_in`` of them, chosen by hash.
+def train(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> tuple[Vocabulary, list[np.ndarray], DataFrame]:
+    """Count the words of all texts and fit the network to every one of them, ``rounds`` times.
 
     Returns the listed words, the network, both of a fixed size, and the table of all words' counts, which grows with
     the corpus.
@@ -167,9 +169,8 @@ def train(docs: DataFrame, rounds: int = 2, one_in: int = 8, rate: float = 0.5)
             for part in slices(batch):
                 words, first = _words(Texts(part.column("text")))
                 classes = vocabulary.look_up(words)[0]
-                chosen = np.flatnonzero(mix(words + np.arange(len(words), dtype=np.uint64) + np.uint64(number)) % np.uint64(one_in) == 0)
-                _fit(own, _neighbours(classes, first)[chosen], classes[chosen], rate / (1 + number))
-                seen += len(chosen)
+                _fit(own, _neighbours(classes, first), classes, rate / (1 + number))
+                seen += len(words)
         if seen:
             values = np.concatenate([w.reshape(-1) for w in own]).astype(np.float64) * seen
             yield pa.RecordBatch.from_arrays(
