@@ -33,6 +33,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/lakekit-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This cuts its lineage, as a checkpoint does, but computes it only once.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _observed_write(df: DataFrame, write) -> int:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
