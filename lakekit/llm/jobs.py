@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm import (
-    bpe, credentials, fingerprints, language_id, mixing, passages, pseudo_likelihood, repetition, sharding,
+    bpe, credentials, fingerprints, language_id, merkle, mixing, passages, pseudo_likelihood, repetition, sharding,
+    simhash, whitening,
 )
 from lakekit.llm.near_duplicates import near_duplicate_groups
 
@@ -76,6 +77,42 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
+    groups = simhash.simhash_groups(_documents(spark, root), width=3, radius=1)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, by source, and whether it still holds after half of them lost their line ends."""
+    docs = _documents(spark, root)
+    fields = lambda text: merkle.digest_of(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    stripped = F.when(altered & F.contains("text", F.lit("\n")), fields(F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"), stripped.alias("found"))
+    proven = merkle.with_proofs(leaves.withColumn("found", F.coalesce("found", "leaf")), "source", "doc_id", "leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"),
+        merkle.fold("found", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding in the 32 components of greatest variance, scaled to variance one."""
+    vectors = whitening.usable_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), "embedding").select("vec_id", "embedding")
+    fitted = whitening.fit(vectors, "embedding", components=32, steps=64)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not fitted.explained:
+        return spark.createDataFrame([], schema)
+    whitened = whitening.whiten(vectors, "embedding", fitted)
+    error = whitening.identity_error(whitened, fitted.n)
+    explained = F.element_at(F.lit(fitted.explained), F.col("component"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).withColumn(
+        "component", F.col("place") + 1).select(
+        "vec_id", "component", F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
 def additive_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document and of an edited version, with their likeness.
 
