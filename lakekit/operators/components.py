@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.sources.sinks import shared_dir
+from lakekit.sources.sinks import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -32,16 +32,15 @@ def connected_components(edges: DataFrame, rounds: list[int] | None = None) -> D
     ``edges`` has two columns of one ordered type, the ends of undirected links; links of a node to itself and
     links with a null end are ignored. If ``rounds`` is given, the number of rounds is appended to it.
     """
-    shared_dir(edges.sparkSession)
     a, b = (F.col(c) for c in edges.columns[:2])
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
     before, n = None, 0
     while True:
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before or not now[0]:
             break
         before, n = now, n + 1
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = stored(_small_star(_large_star(edges)), "links")
     if rounds is not None:
         rounds.append(n)
     roots = edges.select(F.col("v").alias("node")).distinct()
