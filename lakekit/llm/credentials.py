@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +67,23 @@ def _random_looking(value: str) -> bool:
     return any(c.isdigit() for c in value) and any(c.isupper() for c in value) and any(c.islower() for c in value)
 
 
+def _overlap_with(spans: list[Span]) -> Callable[[re.Match], bool]:
+    """Tells whether a match overlaps one of ``spans``, by a search in their union."""
+    starts, ends = [], []
+    for span in sorted(spans):
+        if ends and span.start <= ends[-1]:
+            ends[-1] = max(ends[-1], span.end)
+        else:
+            starts.append(span.start)
+            ends.append(span.end)
+
+    def overlaps(m: re.Match) -> bool:
+        at = bisect_left(starts, m.end()) - 1
+        return at >= 0 and ends[at] > m.start()
+
+    return overlaps
+
+
 def _any_near(spans: list[Span], starts: list[int], scope: tuple[int, int], reach: int, to: Span) -> bool:
     """Whether one of ``spans`` (with sorted ``starts``) lies in the scope, within ``reach`` of ``to``, outside it."""
     low = bisect_left(starts, scope[0])
@@ -107,14 +124,13 @@ def _wrapped_values(text: str, values: list[Span], blocks: list[int]) -> list[li
 
 def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     """Weak parts that complementary parts in their scope make worth reporting."""
-    overlaps = lambda m: any(s.start < m.end() and m.start() < s.end for s in certain)
+    overlaps = _overlap_with(certain)
     identifiers = [Span(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text) if not overlaps(m)]
     endpoints = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
     if not identifiers and not endpoints and not any(s.rank == 1 for s in certain):
         return []
-    taken = certain + identifiers + endpoints
-    values = [Span(m.start(), 4, m.end()) for m in _VALUE.finditer(text) if _random_looking(m.group())
-              and not any(s.start < m.end() and m.start() < s.end for s in taken)]
+    taken = _overlap_with(certain + identifiers + endpoints)
+    values = [Span(m.start(), 4, m.end()) for m in _VALUE.finditer(text) if _random_looking(m.group()) and not taken(m)]
     blocks = [0, *(m.end() for m in _BLANK_LINE.finditer(text)), len(text) + 1]
     who = sorted(identifiers + [s for s in certain if s.rank == 1])
     what = sorted(values + [s for s in certain if s.rank != 1])

@@ -5,7 +5,10 @@
 2. Signatures are cut into chunks. Two that differ in few places have, by the pigeonhole principle, a chunk that
    differs in at most one; leaving out each place of a chunk in turn gives keys that such pairs share.
 3. Pairs that share a key and whose signatures are near enough link documents to candidate groups.
-4. Within each group the full sets are compared, all at once by matrix products, in blocks of bounded size.
+4. Within each group the full sets are compared, all at once by matrix products, in blocks of bounded size. In a
+   group of several blocks a few leaders come to every block first. Sets that their links connect need no more
+   comparison among themselves, so a large group of near copies takes one pass; only sets that stay apart from the
+   group's largest cluster are then compared with all others.
 
 Documents with equal sets are one class throughout, so thousands of copies cost as much as one. The only
 inexact step is the search for candidates; ``miss`` bounds the chance that it overlooks a link.
@@ -17,18 +20,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.llm.text import Texts, mix, per_batch, shingles
 from lakekit.operators.components import connected_components
-from lakekit.sources.sinks import shared_dir
+from lakekit.sources.sinks import stored
 
 _CHUNK = 6  # places of a chunk; keys leave out one, so they hold five
 _HASH_BITS = 48
 _SMALL_BUCKET = 32
 _BLOCK_SHINGLES = 1 << 20
-_BLOCK_SETS = 1_000  # two blocks make matrices of 2,000 x 2,000, some 30 MB each
+_BLOCK_SETS = 1_000  # two blocks make a matrix of 2,000 x 2,000, some 16 MB
+_MATRIX_CELLS = 1 << 21
+_LEADERS = 32
 
 
 def chunks_needed(similarity: float, miss: float) -> int:
@@ -145,57 +150,96 @@ def linked_within(sets: list[np.ndarray], percent: float) -> np.ndarray:
     column = np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((n, n), dtype=np.float64)
-    step = max(64, (1 << 23) // n)
+    common = np.zeros((n, n), dtype=np.float32 if sizes.max() < 1 << 24 else np.float64)
+    step = max(64, _MATRIX_CELLS // n)
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         low, high = np.searchsorted(column, [begin, begin + step])
-        part = np.zeros((n, step), dtype=np.float32)
+        part = np.zeros((n, step), dtype=common.dtype)
         part[row[low:high], column[low:high] - begin] = 1
         common += part @ part.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
+    linked = np.eye(n, dtype=bool)
+    strips = [slice(k, k + step) for k in range(0, n, step)]
+    for strip in strips:
+        union = sizes[strip, None] + sizes[None, :] - common[strip]
+        linked[strip] |= 100.0 * common[strip] >= percent * union
+    del common
     label = np.arange(n)
     while True:
-        least = np.where(linked, label, n).min(axis=1)
+        least = np.concatenate([np.where(linked[strip], label, n).min(axis=1) for strip in strips])
         if (least == label).all():
             return label
         label = least
 
 
-def _verified_links(docs: DataFrame, members: DataFrame, width: int, percent: float) -> DataFrame:
-    """Links that join all members of each candidate group whose full sets are similar enough.
+def _blocks(where: Column) -> Column:
+    """Number of blocks that the rows of a group are cut into, by their shingles and by their number."""
+    shingles_, sets = F.sum(F.when(where, F.col("n_shingles"))), F.count(F.when(where, 1))
+    return F.ceil(F.greatest(F.coalesce(shingles_, F.lit(0)) / _BLOCK_SHINGLES, sets / _BLOCK_SETS)).cast("int")
+
+
+def _block(of: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), of).cast("int")
 
-    ``members`` has ``doc_id`` and ``text_key`` of one document per class, its ``node`` and ``component``.
-    A group is cut into blocks by its number of shingles and of sets, and every pair of blocks is compared in a
-    group of its own, so that no task holds more than two blocks, be they few long texts or many short ones.
-    """
-    schema = pa.schema([("node", pa.int64()), ("component", pa.int64()), ("blocks", pa.int32()), ("shingles", pa.binary())])
 
-    def to_sets(batch: pa.RecordBatch) -> dict[str, object]:
+def _shingles_of(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """``node``, ``component`` and ``shingles`` (sorted hashes, packed) of every member."""
+    schema = pa.schema([("node", pa.int64()), ("component", pa.int64()), ("shingles", pa.binary())])
+
+    def run(batch: pa.RecordBatch) -> dict[str, object]:
         keys, begin = shingle_sets(Texts(batch.column("text")), width)
-        return {**{c: batch.column(c) for c in ("node", "component", "blocks")},
+        return {"node": batch.column("node"), "component": batch.column("component"),
                 "shingles": [keys[a:b].tobytes() for a, b in zip(begin, begin[1:])]}
 
+    members = members.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node", "component")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    texts = _keyed(docs).join(members, same).dropDuplicates(["doc_id", "text_key"])
+    return texts.select("node", "component", "text").mapInArrow(per_batch(run, schema), "node long, component long, shingles binary")
+
+
+def _compared(dealt: DataFrame, percent: float) -> DataFrame:
+    """Links that join the sets with equal ``component``, ``i`` and ``j`` which are similar enough."""
+
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.select(["node", "shingles"]).combine_chunks()
         nodes = table.column("node").to_numpy()
         label = linked_within([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
         hung = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": nodes[hung], "b": nodes[label[hung]]})
 
-    blocks = F.ceil(F.greatest(F.sum("n_shingles") / _BLOCK_SHINGLES, F.count(F.lit(1)) / _BLOCK_SETS))
-    sizes = members.groupBy("component").agg(blocks.cast("int").alias("blocks"))
-    members = members.join(sizes, "component").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node", "component", "blocks")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    texts = _keyed(docs).join(members, same).dropDuplicates(["doc_id", "text_key"])
-    sets = texts.select("node", "component", "blocks", "text").mapInArrow(
-        per_batch(to_sets, schema), "node long, component long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = sets.withColumn("block", block).withColumn("other", other).select(
-        "node", "shingles", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return dealt.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return dealt.select("node", "shingles", "component", "i", "j").groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, width: int, percent: float) -> DataFrame:
+    """Links that join all members of each candidate group whose full sets are similar enough.
+
+    ``members`` has ``doc_id`` and ``text_key`` of one document per class, its ``node``, ``n_shingles`` and
+    ``component``. No task holds more than two blocks, be they few long texts or many short ones.
+    """
+    sizes = members.groupBy("component").agg(_blocks(F.lit(True)).alias("blocks"), F.count(F.lit(1)).alias("members"))
+    sets = stored(_shingles_of(docs, members, width).join(sizes, "component"), "shingle-sets")
+
+    # Leaders go to every block. On average they have as many shingles as one block at most.
+    leaders = F.least(F.lit(_LEADERS), F.ceil(F.col("members") / F.col("blocks")))
+    leads = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "node"), F.col("members")) < leaders)
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = sets.withColumn("i", F.explode(F.when(leads, everywhere).otherwise(F.array(_block("blocks"))))).withColumn("j", F.col("i"))
+    links = stored(_compared(first, percent), "links")
+
+    large = members.join(sizes.where("blocks > 1").select("component"), "component").select("component", "node", "n_shingles")
+    clusters = connected_components(links).withColumnRenamed("component", "cluster")
+    large = large.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    counts = large.groupBy("component", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("component").agg(F.max(F.struct("n", "cluster"))["cluster"].alias("largest"), F.count(F.lit(1)).alias("k"))
+    apart = large.join(largest.where("k > 1"), "component").withColumn("apart", F.col("cluster") != F.col("largest"))
+    if apart.isEmpty():
+        return links
+    blocks = apart.groupBy("component").agg(_blocks(F.col("apart")).alias("apart_blocks"), _blocks(~F.col("apart")).alias("other_blocks"))
+    placed = sets.select("node", "shingles").join(apart.select("node", "component", "apart"), "node").join(blocks, "component")
+    own = F.when(F.col("apart"), _block("apart_blocks")).otherwise(F.col("apart_blocks") + _block("other_blocks"))
+    met = F.col("apart_blocks") + F.when(F.col("apart"), F.col("other_blocks")).otherwise(0)
+    dealt = placed.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "node", "shingles", "component", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
+    return links.union(_compared(dealt, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-5) -> DataFrame:
@@ -208,17 +252,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     that share a ``doc_id``; fully repeated rows stay repeated. Documents without an id are kept only in groups
     that have none with one. An empty table gives no rows.
     """
-    shared_dir(docs.sparkSession)
     chunks = chunks_needed(similarity, miss)
-    rows = _sketches(docs, width, chunks * _CHUNK).checkpoint()
+    rows = stored(_sketches(docs, width, chunks * _CHUNK), "sketches")
     worded = rows.where("n_shingles > 0")
-    classes = worded.groupBy("node").agg(
+    classes = stored(worded.groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key", "n_shingles", "signature")).alias("first")
-    ).select("node", "first.*").checkpoint()
+    ).select("node", "first.*"), "classes")
 
     keys = _chunk_keys(classes, chunks)
     buckets = keys.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = keys.join(buckets, "key").checkpoint()
+    shared = stored(keys.join(buckets, "key"), "shared-keys")
     small = shared.where(F.col("n") <= _SMALL_BUCKET)
     pairs = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key")
     pairs = pairs.where("a < b").select("a", "b").distinct()

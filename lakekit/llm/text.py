@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes handled at once; bounds a task's memory, apart from single documents that are longer.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+_KEPT_BITS = 19  # powers kept for texts of up to 2 ** 19 bytes, 8 MB in all
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,12 +46,16 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for texts of up to ``2 ** bits`` bytes."""
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(1 << _KEPT_BITS)
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the hash base and of its inverse."""
     out = []
     for base in (_BASE, _BASE_INVERSE):
-        p = np.full(1 << bits, base, dtype=np.uint64)
+        p = np.full(count, base, dtype=np.uint64)
         p[0] = 1
         out.append(np.multiply.accumulate(p))
     return out[0], out[1]
@@ -100,7 +105,8 @@ class Texts:
 
     def hashes(self, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each byte range; ``fold_case`` reads A-Z as a-z."""
-        forward, backward = _powers(max(21, int(len(self.data) + 1).bit_length()))
+        needed = len(self.data) + 1
+        forward, backward = _kept_powers() if needed <= 1 << _KEPT_BITS else _powers(needed)
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_CODES[fold_case][self.data] * forward[: len(self.data)], out=total[1:])
         return mix((total[end] - total[start]) * backward[start] + (end - start).astype(np.uint64))
