@@ -26,7 +26,7 @@ from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
 from lakekit.plans import graph as graph_plan
 from lakekit.plans import lake as lake_plan
-from lakekit.plans import raw_refresh, star, trusted
+from lakekit.plans import incremental, raw_refresh, star, trusted
 from lakekit.schemas import (
     MOVIE_CSV_COLUMNS, MOVIE_LIST_COLUMNS, SERIES_CSV_COLUMNS, SERIES_LIST_COLUMNS, TRUSTED_FEED_COLUMNS,
 )
@@ -534,6 +534,12 @@ def resume_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     return lake_plan.lake_refresh(spark, root, lake)
 
 
+def incremental_lake_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly runs that each take in only the files landed since the last; new files and rows per run and table."""
+    landed = {name: _t(spark, root, name) for name in lake_plan.INPUTS.values()}
+    return incremental.weekly_refresh(landed, fresh_dir(spark, "lake"))
+
+
 def reload_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
     """The TRUSTED popular table after its latest day is loaded a second time."""
     path = f"{fresh_dir(spark, 'lake')}/TRUSTED/movies_populares"
