@@ -43,7 +43,7 @@ def _filesystem(root: str):
     return filesystem(root)
 
 
-def _put(filesystem, base: str, target: str, chunks) -> int:
+def put_file(filesystem, base: str, target: str, chunks) -> int:
     """Write byte chunks to ``base/target`` through a temporary name; return the byte count."""
     final = f"{base}/{target}"
     folder = final.rsplit("/", 1)[0]
@@ -160,7 +160,7 @@ def _page_writer(root: str):
             for target, body in zip(cols["target"], cols["body"]):
                 data = body.encode("utf-8")
                 try:
-                    _put(filesystem, base, target, [data])
+                    put_file(filesystem, base, target, [data])
                     status.append("ok")
                     errors.append(None)
                 except Exception as exc:  # reported in the manifest, the other pages continue
