@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import parse_double, parse_int
 from lakekit.operators.generate import product_size
-from lakekit.plans import classifier, collaborations
+from lakekit.plans import breakdown, classifier, collaborations
 from lakekit.plans import credits as credit_plan
 from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
+from lakekit.plans import genre_history
 from lakekit.plans import graph as graph_plan
 from lakekit.plans import lake as lake_plan
-from lakekit.plans import incremental, raw_refresh, star, trusted
+from lakekit.plans import incremental, raw_refresh, star, titles, trusted
 from lakekit.schemas import (
     MOVIE_CSV_COLUMNS, MOVIE_LIST_COLUMNS, SERIES_CSV_COLUMNS, SERIES_LIST_COLUMNS, TRUSTED_FEED_COLUMNS,
 )
-from lakekit.sources import csv_lines, landing, responses
+from lakekit.sources import csv_lines, drift, landing, responses, salvage
 from lakekit.sources.files import json_scan_inferred, read_landed
-from lakekit.sources.sinks import fresh_dir, read_dated, write_dated
+from lakekit.sources.sinks import fresh_dir, read_dated, stored, write_dated
 
 
 # -- inputs -------------------------------------------------------------------------------------------------
@@ -418,6 +419,29 @@ def film_credit_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return feed_plan.film_credit_crosswalk(_popular(spark, root, "id", "title", "release_date"), credits)
 
 
+def film_genres_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Per film, genre id and the name it had when the film was read: readings, first and last."""
+    return genre_history.film_genres_as_known(_popular_pages(spark, root), _t(spark, root, "genre_lists"))
+
+
+def misspelt_title_links(spark: SparkSession, root: str) -> DataFrame:
+    """Credited titles that popular films without an exact match most likely mean."""
+    credited = _movies(spark, root).where(trusted.movie_rows_exist()).select(F.col("tituloPincipal").alias("credited_title"))
+    return titles.misspelt_title_links(_popular(spark, root, "title"), credited)
+
+
+def film_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per popular film, the step at which it is lost on the way to the dashboard."""
+    credited = _movies(spark, root).where(trusted.movie_rows_exist()).select(
+        F.col("tituloPincipal").alias("title"), parse_int("tempoMinutos").alias("runtime"))
+    return titles.film_loss_report(_popular_pages(spark, root), credited)
+
+
+def credit_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Credit rows, titles and artists by genre, artist category and profession, with all subtotals."""
+    return breakdown.credit_breakdown(_movies(spark, root))
+
+
 def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Feed rating against the CSV rating of every credited title sharing the exact title."""
     ratings = _movies(spark, root).where(trusted.movie_rows_exist()).select(
@@ -469,13 +493,25 @@ def csv_scan_credit_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_corrupt_credit_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw CSV lines that cannot become credit records, with reason."""
-    return csv_lines.reject_credit_lines(_t(spark, root, "credit_lines"))
+    """Raw CSV lines that cannot become credit records, with reason, from the quarantine table written for them."""
+    return stored(csv_lines.reject_credit_lines(_t(spark, root, "credit_lines")), "quarantined-lines")
 
 
 def reject_corrupt_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined API responses with reason."""
-    return responses.reject_corrupt_responses(_t(spark, root, "api_responses"))
+    """API responses that cannot be used, with reason, from the quarantine table written for them."""
+    return stored(responses.reject_corrupt_responses(_t(spark, root, "api_responses")), "quarantined-responses")
+
+
+def salvage_damaged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Complete films recovered from damaged feed pages; pages without any go to a quarantine table."""
+    films, lost = salvage.salvage_pages(_t(spark, root, "api_responses"))
+    stored(lost, "quarantined-pages")
+    return films
+
+
+def response_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types that the API has sent, and when."""
+    return drift.response_schema_drift(_t(spark, root, "api_responses"))
 
 
 def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:

@@ -8,23 +8,28 @@ double quotes, quoted fields lose their enclosing quotes and their doubled quote
 unquoted field is NULL. Lines with an odd number of quotes (``quote``) or the wrong field count (``fields``)
 are quarantined.
 
-Parsing is done with JVM regular expressions (possessive, so linear in the line length); the header check is
-a join of every line with one flag row per file.
+A line is cut at its quotes first: only in every other part, outside quotes, is the delimiter one. This takes time in
+proportion to the line's length, however damaged it is. The header check is a join of every line with one flag row
+per file.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.schemas import MOVIE_CSV_COLUMNS
 
 
-def _split_pattern(sep: str) -> str:
-    # A delimiter followed by an even number of quotes up to the end of the line lies outside quotes.
-    return re.escape(sep) + r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_MARK = "\x01"  # a control character; marks delimiters outside quotes, and itself where the text has one
+
+
+def _split_fields(text: Column, sep: str) -> Column:
+    """The fields of a line with an even number of quotes."""
+    marked = F.replace(text, F.lit(_MARK), F.lit(f"{_MARK}-"))
+    parts = F.transform(F.split(marked, '"'), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(sep), F.lit(f"{_MARK}|"))).otherwise(part))
+    fields = F.split(F.array_join(parts, '"'), f"{_MARK}[|]")
+    return F.transform(fields, lambda field: F.replace(field, F.lit(f"{_MARK}-"), F.lit(_MARK)))
 
 
 def _classified(lines: DataFrame, columns: list[str], sep: str) -> DataFrame:
@@ -34,7 +39,7 @@ def _classified(lines: DataFrame, columns: list[str], sep: str) -> DataFrame:
     flags = lines.where(F.col("line_no") == 1).select(
         "source_file", (F.col("text") == F.lit(header)).alias("header_ok")
     )
-    fields = F.split(F.col("text"), _split_pattern(sep))
+    fields = _split_fields(F.col("text"), sep)
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
     blank = F.trim(F.col("text")) == ""
     reason = (

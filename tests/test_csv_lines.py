@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,14 @@ def test_wrong_delimiter_fails_loudly(spark, workdir):
         assert "CSV" in str(exc) or "header" in str(exc).lower() or "malformed" in str(exc).lower()
     else:
         raise AssertionError("a comma file read with a pipe delimiter must fail")
+
+
+def test_long_damaged_lines_take_time_in_proportion(spark):
+    header = "|".join(MOVIE_CSV_COLUMNS)
+    rows = [("f", 1, header), ("f", 2, "|" * 1_000_000), ("f", 3, '"|"' * 300_000), ("f", 4, "\x01|\x01-" + "|" * 13)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    began = time.monotonic()
+    assert {(r["line_no"], r["reason"]) for r in csv_lines.reject_credit_lines(lines).collect()} == {(2, "fields"), (3, "fields")}
+    assert time.monotonic() - began < 60
+    kept = csv_lines.parse_credit_lines(lines).first()
+    assert (kept["id"], kept["tituloPincipal"], kept["tituloOriginal"]) == ("\x01", "\x01-", None)

@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from lakekit import jobs
-from lakekit.plans import collaborations_sql, credits_sql, feeds_sql, films_sql, trusted_sql
+from lakekit.plans import breakdown, collaborations_sql, credits_sql, feeds_sql, films_sql, genre_history, titles, trusted_sql
 
 CASES = {
     "trusted_movies": trusted_sql.TRUSTED_MOVIES,
@@ -79,6 +79,9 @@ CASES = {
     "cast_overlap_between_titles": collaborations_sql.CAST_OVERLAP_BETWEEN_TITLES,
     "film_credit_crosswalk": feeds_sql.FILM_CREDIT_CROSSWALK,
     "pages_to_refetch": feeds_sql.PAGES_TO_REFETCH,
+    "film_genres_as_known": genre_history.FILM_GENRES_AS_KNOWN,
+    "film_loss_report": titles.FILM_LOSS_REPORT,
+    "credit_breakdown": breakdown.CREDIT_BREAKDOWN,
 }
 
 
