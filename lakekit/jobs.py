@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.typing import parse_double, parse_int
 from lakekit.operators.generate import product_size
-from lakekit.plans import breakdown, classifier, collaborations
+from lakekit.plans import breakdown, classifier, collaborations, day_spans
 from lakekit.plans import credits as credit_plan
 from lakekit.plans import feeds as feed_plan
 from lakekit.plans import films as films_plan
@@ -33,6 +33,7 @@ from lakekit.schemas import (
 )
 from lakekit.sources import csv_lines, drift, landing, responses, salvage
 from lakekit.sources.files import json_scan_inferred, read_landed
+from lakekit.sources.keyed import KeyedTable
 from lakekit.sources.sinks import fresh_dir, read_dated, stored, write_dated
 
 
@@ -353,15 +354,24 @@ def language_share_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current table: each film's latest popular-feed reading, merged batch by batch."""
-    return feed_plan.upsert_current(None, _popular_pages(spark, root))
+    """The current table: each film's latest popular-feed reading, merged day by day as pages landed."""
+    readings = feed_plan.readings(_popular_pages(spark, root))
+    current = KeyedTable(spark, fresh_dir(spark, "current"), readings.schema, ["id"])
+    current.merge_days(readings, "fetched_at", feed_plan.upsert_current)
+    return current.read()
 
 
 def film_vote_history(spark: SparkSession, root: str) -> DataFrame:
-    """Validity-dated history of each film's vote reading."""
-    return feed_plan.film_vote_history(
-        feed_plan.elements(_popular_pages(spark, root), ("source_file", "fetched_at"), ["vote_count", "vote_average"])
-    )
+    """Validity-dated history of each film's vote reading, to which each day's pages add versions."""
+    readings = feed_plan.elements(_popular_pages(spark, root), ("source_file", "fetched_at"), ["vote_count", "vote_average"])
+    history = KeyedTable(spark, fresh_dir(spark, "history"), feed_plan.film_vote_history(readings).schema, ["id"])
+    history.merge_days(readings, "fetched_at", feed_plan.apply_vote_batch)
+    return history.read()
+
+
+def films_in_day_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct films of the popular feed over every span of days, from stored daily figures."""
+    return day_spans.films_in_day_spans(stored(day_spans.daily_figures(_popular_pages(spark, root)), "daily-figures"))
 
 
 def focus_share_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ ingestion date), builds the three REFINED tables from what TRUSTED holds, regist
 Every refresh is a run with folders of its own, built from all that has landed by then; the catalog is pointed at
 them once every table is written. A refresh that fails or stops therefore leaves the registered tables as they
 were, and the same call takes it up again: tables that the stopped run had finished are kept, the others are
-written again. Folders of earlier runs stay on disk, so that queries that still read them can end; delete them
+written again. If files have landed or changed in between, it begins anew, so that all tables hold the same data. Folders of earlier runs stay on disk, so that queries that still read them can end; delete them
 when they are no longer needed. Loading one day again (:func:`reload_day`) replaces only that day's partition.
 """
 
@@ -49,8 +49,17 @@ def _save(lake_root: str, name: str, state: dict) -> None:
     write_text(_state_path(lake_root, name), json.dumps(state))
 
 
+def _landed_state(spark: SparkSession, input_root: str, source: str) -> str:
+    """A digest of the names, sizes and times of all input files, without reading them."""
+    base = input_root.rstrip("/")
+    folders = [f"{base}/RAW"] if source == "raw" else [f"{base}/{name}.parquet" for name in INPUTS.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
 def _open_run(lake_root: str, inputs: str) -> str:
-    """The unfinished run over the same inputs, or a new one."""
+    """The unfinished run over the same input files, or a new one."""
     last = _load(lake_root, "last_run")
     if last and last["inputs"] == inputs and not last["finished"]:
         return last["run"]
@@ -123,7 +132,7 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
     finished. The run is finished when it has all eight.
     """
     lake_root = qualified(spark, lake_root)
-    run = _open_run(lake_root, f"{source}|{input_root}|{runtime}")
+    run = _open_run(lake_root, f"{source}|{input_root}|{runtime}|{_landed_state(spark, input_root, source)}")
     builders = _builders(spark, input_root, lake_root, runtime, source, run)
     written: dict[str, int | None] = {}
     for table in TRUSTED_TABLES + REFINED_TABLES:
@@ -199,6 +208,8 @@ def reload_day(spark: SparkSession, pages: DataFrame, table_path_: str, day: tup
         day = (latest["ano_raw"], latest["mes_raw"], latest["dia_raw"])
     y, m, d = day
     one_day = rows.where((F.col("ano_raw") == y) & (F.col("mes_raw") == m) & (F.col("dia_raw") == d))
+    if not one_day.isEmpty():
+        return write_dated(one_day, table_path_)  # staged beside the day's folder, which it replaces at the end
     # Written to the partition's own folder, so that a day without rows any more ends up empty.
     return write_table(one_day.drop(*RAW_DATE_COLUMNS), f"{table_path_}/ano_raw={y}/mes_raw={m}/dia_raw={d}")
 

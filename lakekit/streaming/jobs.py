@@ -6,7 +6,7 @@ state in a checkpoint folder, and writes to sinks that are exactly-once across r
 * :func:`run_trusted_popular_stream`: feed pages flattened as in TRUSTED into a Parquet file sink partitioned by
   ingestion date (the file sink's own log makes replays idempotent).
 * :func:`run_film_current_stream`: per film, the latest reading held in the state store (a streaming ``max``
-  over the reading struct) and written as the current table.
+  over the reading struct); films that a batch changes are merged into the current table.
 * :func:`run_pages_per_hour_stream`: landed page files per feed and UTC hour of arrival, late files included.
 * :func:`run_response_quarantine_stream`: every API response judged alone; clean pages to one sink, rejected
   ones to a quarantine sink.
@@ -14,8 +14,8 @@ state in a checkpoint folder, and writes to sinks that are exactly-once across r
 
 Sinks that collect rows write each micro-batch into its own ``batch_id`` partition with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own output instead of adding to it. Sinks that keep a
-current state hold one row per key, however many batches have run: each batch writes the table anew beside the
-version that readers use, and then points them to it.
+current state are keyed tables (:mod:`lakekit.sources.keyed`): a batch brings only the keys that it changed, and
+repeating it gives the same table without disturbing readers.
 
 Each ``run_*`` function starts the query with an ``availableNow`` trigger, processes every file present and
 returns; started again with the same checkpoint it continues with files that landed since.
@@ -32,7 +32,7 @@ from lakekit.functions.typing import utc_day
 from lakekit.plans import feeds, trusted
 from lakekit.schemas import RAW_DATE_COLUMNS, TRUSTED_FEED_COLUMNS
 from lakekit.sources import csv_lines, responses
-from lakekit.sources.fs import qualified, read_text, write_text
+from lakekit.sources.keyed import KeyedTable, newest
 
 
 def landed_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -59,20 +59,20 @@ def _batch_partitioned(path: str):
     return write
 
 
-def _state_table(spark: SparkSession, path: str):
-    """A ``foreachBatch`` writer for complete states: they take turns in two folders, and a small file names the newest."""
-    pointer = f"{qualified(spark, path)}/_newest"
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        folder = f"version-{batch_id % 2}"
-        df.write.mode("overwrite").parquet(f"{path}/{folder}")
-        write_text(pointer, folder)
-
-    return write
-
+def _run_keyed(changes: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Merge the rows that each micro-batch changes into ``table``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            table.merge(batch, newest(table.keys))
+        finally:
+            batch.unpersist()
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{read_text(f'{qualified(spark, path)}/_newest')}")
+    query = (
+        changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(merge).trigger(availableNow=True).start()
+    )
+    _await(query)
 
 
 # -- TRUSTED popular, incrementally ---------------------------------------------------------------------------
@@ -98,17 +98,17 @@ def read_trusted_popular_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_film_current_stream(pages: DataFrame, table: str, checkpoint: str) -> None:
     """Keep each film's latest reading as streaming state and in ``table``, one row per film."""
-    current = feeds.latest_readings(feeds.readings(pages))
-    query = (
-        current.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_state_table(pages.sparkSession, table)).trigger(availableNow=True).start()
-    )
-    _await(query)
+    _run_keyed(feeds.latest_readings(feeds.readings(pages)), _film_current(pages.sparkSession, table), checkpoint)
+
+
+def _film_current(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, "id int, title string, popularity double, vote_count int, vote_average double, "
+                                    "release_date string, fetched_at timestamp, source_file string", ["id"])
 
 
 def read_film_current(spark: SparkSession, table: str) -> DataFrame:
     """The current table: each film's latest reading."""
-    return _read_state(spark, table).select(*feeds.CURRENT_COLUMNS)
+    return _film_current(spark, table).read()
 
 
 # -- pages per hour of arrival -------------------------------------------------------------------------------
@@ -131,16 +131,17 @@ def run_pages_per_hour_stream(arrivals: DataFrame, table: str, checkpoint: str)
     counts = arrivals.groupBy("feed", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("late"), 1)).alias("late_files")
     ).select("feed", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "files", "late_files")
-    query = (
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_state_table(arrivals.sparkSession, table)).trigger(availableNow=True).start()
-    )
-    _await(query)
+    _run_keyed(counts, _page_hours(arrivals.sparkSession, table), checkpoint)
+
+
+def _page_hours(spark: SparkSession, table: str) -> KeyedTable:
+    columns = "feed string, window_start timestamp, window_end timestamp, files bigint, late_files bigint"
+    return KeyedTable(spark, table, columns, ["feed", "window_start"], buckets=4)
 
 
 def read_pages_per_hour(spark: SparkSession, table: str) -> DataFrame:
     """Files that arrived per feed and hour."""
-    return _read_state(spark, table)
+    return _page_hours(spark, table).read()
 
 
 # -- API responses ------------------------------------------------------------------------------------------

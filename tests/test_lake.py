@@ -132,3 +132,14 @@ def test_reloaded_day_without_rows_is_emptied(spark, data_dir, workdir):
     others = rows.count() - rows.where(same).count()
     assert lake.reload_day(spark, pages.limit(0), path, tuple(day)) == 0
     assert read_dated(spark, path).count() == others
+
+
+def test_a_stopped_refresh_begins_anew_when_files_have_landed(spark, data_dir, workdir):
+    inputs = {name: read_landed(spark, f"{data_dir}/sf0.001", name) for name in lake.INPUTS.values()}
+    for name, rows in inputs.items():
+        rows.write.parquet(f"{workdir}/landed/{name}.parquet")
+    lake.refresh_tables(spark, f"{workdir}/landed", f"{workdir}/lake", tables=["movies", "series"])
+    inputs["movie_credits"].write.mode("append").parquet(f"{workdir}/landed/movie_credits.parquet")
+    resumed = lake.refresh_tables(spark, f"{workdir}/landed", f"{workdir}/lake")
+    assert resumed == lake.refresh_tables(spark, f"{workdir}/landed", f"{workdir}/full")
+    assert resumed["movies"] == 2 * trusted.trusted_movies(read_landed(spark, f"{data_dir}/sf0.001", "movie_credits")).count()

@@ -7,6 +7,7 @@ import datetime as dt
 import compare
 from lakekit import schemas
 from lakekit.plans import feeds, trusted
+from lakekit.sources.keyed import KeyedTable, newest
 from lakekit.streaming import jobs as stream
 
 FILM = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in schemas.FILM_FIELDS)
@@ -73,4 +74,22 @@ def test_current_table_holds_one_row_per_film_after_many_batches(spark, workdir)
         stream.run_film_current_stream(stream.landed_stream(spark, inbox, pages.schema), table, ck)
     assert sorted((r.id, r.vote_count) for r in stream.read_film_current(spark, table).collect()) == [
         (1, 4), (2, 5), (3, 5), (4, 5), (5, 5)]
-    assert spark.read.option("recursiveFileLookup", True).parquet(table).count() == 5 + 4  # the newest version and the one before
+
+
+def test_a_repeated_batch_leaves_the_table_and_its_readers_alone(spark, workdir):
+    inbox, table = f"{workdir}/inbox", f"{workdir}/current"
+    pages = _pages(spark, 1, [_film(n, n) for n in range(1, 40)])
+    pages.coalesce(1).write.parquet(inbox)
+    stream.run_film_current_stream(stream.landed_stream(spark, inbox, pages.schema), table, f"{workdir}/ck")
+    held = stream.read_film_current(spark, table)
+    # A checkpoint that was lost makes the stream process the same batch again.
+    stream.run_film_current_stream(stream.landed_stream(spark, inbox, pages.schema), table, f"{workdir}/another")
+    assert held.count() == stream.read_film_current(spark, table).count() == 39
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_films(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/keyed", "id int, n int", ["id"], buckets=8)
+    assert len(table.merge(spark.range(100).selectExpr("CAST(id AS int) AS id", "0 AS n"), newest(["id"]))) == 8
+    assert len(table.merge(spark.createDataFrame([(7, 1)], "id int, n int"), newest(["id"]))) == 1
+    assert table.merge(spark.createDataFrame([], "id int, n int"), newest(["id"])) == []
+    assert sorted(map(tuple, table.read().collect())) == [(i, int(i == 7)) for i in range(100)]
