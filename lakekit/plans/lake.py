@@ -153,20 +153,37 @@ def refresh_tables(spark: SparkSession, input_root: str, lake_root: str, runtime
     return written
 
 
+_PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
+
+
 def register_tables(spark: SparkSession, lake_root: str) -> None:
-    """Point databases ``trusted`` and ``refined`` at the tables of the last finished run."""
+    """Point databases ``trusted`` and ``refined`` at the tables of the last finished run.
+
+    A table that is already registered only changes its location, so that no query finds it missing. Days are found in
+    the table's folder and not listed in the catalog, which would still name those of the run before.
+    """
     lake_root = qualified(spark, lake_root)
     run = _load(lake_root, "finished")["run"]
-    for db, names in (("trusted", TRUSTED_TABLES), ("refined", REFINED_TABLES)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake_root.rstrip('/')}/_catalog/{db}'")
-        for t in names:
-            fields = read_table(spark, lake_root, t, run).schema.fields
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-            days = f"PARTITIONED BY ({', '.join(RAW_DATE_COLUMNS)})" if t in DATED_TABLES else ""
-            spark.sql(f"DROP TABLE IF EXISTS {db}.{t}")
-            spark.sql(f"CREATE TABLE {db}.{t} ({columns}) USING parquet {days} LOCATION '{table_path(lake_root, t, run)}'")
-            if t in DATED_TABLES:
-                spark.catalog.recoverPartitions(f"{db}.{t}")
+    before = spark.conf.get(_PARTITIONS_IN_CATALOG)
+    spark.conf.set(_PARTITIONS_IN_CATALOG, "false")
+    try:
+        for db, names in (("trusted", TRUSTED_TABLES), ("refined", REFINED_TABLES)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake_root.rstrip('/')}/_catalog/{db}'")
+            for t in names:
+                _register(spark, f"{db}.{t}", read_table(spark, lake_root, t, run).schema, table_path(lake_root, t, run))
+    finally:
+        spark.conf.set(_PARTITIONS_IN_CATALOG, before)
+
+
+def _register(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+    columns = [(f.name, f.dataType.simpleString()) for f in schema]
+    if spark.catalog.tableExists(table):
+        if sorted((c.name, c.dataType) for c in spark.catalog.listColumns(table)) == sorted(columns):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            return
+        spark.sql(f"DROP TABLE {table}")  # its columns have changed
+    days = f"PARTITIONED BY ({', '.join(RAW_DATE_COLUMNS)})" if table.split(".")[1] in DATED_TABLES else ""
+    spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{n}` {t}' for n, t in columns)}) USING parquet {days} LOCATION '{path}'")
 
 
 def table_counts(spark: SparkSession, lake_root: str) -> DataFrame:

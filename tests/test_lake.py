@@ -143,3 +143,21 @@ def test_a_stopped_refresh_begins_anew_when_files_have_landed(spark, data_dir, w
     resumed = lake.refresh_tables(spark, f"{workdir}/landed", f"{workdir}/lake")
     assert resumed == lake.refresh_tables(spark, f"{workdir}/landed", f"{workdir}/full")
     assert resumed["movies"] == 2 * trusted.trusted_movies(read_landed(spark, f"{data_dir}/sf0.001", "movie_credits")).count()
+
+
+def test_registered_tables_move_to_a_new_run_without_being_dropped(spark, data_dir, workdir):
+    created = lambda t: [r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {t}").collect() if r["col_name"] == "Created Time"]
+    pages = read_landed(spark, f"{data_dir}/odd", "popular_pages")
+    for name in lake.INPUTS.values():
+        read_landed(spark, f"{data_dir}/odd", name).where(F.lit(name != "popular_pages")).write.parquet(f"{workdir}/landed/{name}.parquet")
+    pages.where("page = 1").write.mode("append").parquet(f"{workdir}/landed/popular_pages.parquet")
+    lake.lake_refresh(spark, f"{workdir}/landed", f"{workdir}/lake")
+    before = {t: created(t) for t in ("trusted.movies", "trusted.movies_populares")}
+    pages.where("page > 1").write.mode("append").parquet(f"{workdir}/landed/popular_pages.parquet")
+    lake.lake_refresh(spark, f"{workdir}/landed", f"{workdir}/lake")
+    assert {t: created(t) for t in before} == before
+    expected = trusted.trusted_feed(pages.where("page IS NOT NULL"))
+    assert spark.table("trusted.movies_populares").count() == expected.count()
+    day = expected.where("dia_raw IS NOT NULL").first()
+    one = F.expr(f"ano_raw = {day['ano_raw']} AND mes_raw = {day['mes_raw']} AND dia_raw = {day['dia_raw']}")
+    assert spark.table("trusted.movies_populares").where(one).count() == expected.where(one).count() > 0
