@@ -119,12 +119,14 @@ def train_on(labelled: DataFrame, per_language: int = 1_500, seed: int = 0) -> N
     About ``per_language`` documents of each language are chosen by a hash, and one window from a chosen place in
     each is brought to the driver, so the sample is bounded however large the table is. None without any rows.
     """
-    rows = labelled.where("lang is not null and text is not null and text != ''").select(
-        F.col("lang"), F.col("text"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_pick"))
-    counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
-    share = (F.shiftrightunsigned("_pick", 32) / float(1 << 32)) * F.col("_rows")
-    place = F.pmod(F.col("_pick"), F.greatest(F.lit(1), F.char_length("text") - WINDOW + 1)).cast("int") + 1
-    sample = rows.join(counts, F.col("lang") == F.col("_lang")).where(share < per_language)
+    rows = labelled.where("lang is not null and text is not null and text != ''")
+    pick = F.xxhash64(F.lit(seed), "doc_id", "text")
+    counts = dict(rows.groupBy("lang").count().collect())  # one row a language
+    if not counts:
+        return None
+    chance = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, per_language / n)])[F.col("lang")]
+    place = F.pmod(pick, F.greatest(F.lit(1), F.char_length("text") - WINDOW + 1)).cast("int") + 1
+    sample = rows.where(F.shiftrightunsigned(pick, 32) / float(1 << 32) < chance)
     sample = sample.select("lang", F.substring("text", place, F.lit(WINDOW)).alias("text")).toPandas()
     if sample.empty:
         return None
