@@ -103,12 +103,15 @@ class Texts:
     def words(self) -> Words:
         return self.spans(~_SPACE[self.data])
 
+    def _codes(self, fold_case: bool) -> np.ndarray:
+        return _CODES[fold_case][self.data]
+
     def hashes(self, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each byte range; ``fold_case`` reads A-Z as a-z."""
         needed = len(self.data) + 1
         forward, backward = _kept_powers() if needed <= 1 << _KEPT_BITS else _powers(needed)
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_CODES[fold_case][self.data] * forward[: len(self.data)], out=total[1:])
+        np.cumsum(self._codes(fold_case) * forward[: len(self.data)], out=total[1:])
         return mix((total[end] - total[start]) * backward[start] + (end - start).astype(np.uint64))
 
     def count(self, marked: np.ndarray) -> np.ndarray:
