@@ -143,9 +143,9 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
-    """Pseudo-likelihood of each document under a network fitted to all of them."""
-    docs = _documents(spark, root)
-    return pseudo_likelihood.score_documents(docs, *pseudo_likelihood.train(docs))
+    """How likely each document's wording is under a model of all documents, as it stands and with words exchanged."""
+    scored = pseudo_likelihood.score_documents(_documents(spark, root))
+    return scored.select("doc_id", "words", "score", "altered_score")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
