@@ -313,24 +313,27 @@ def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray,
     return inputs, hidden, scores - scores.max(axis=1, keepdims=True)
 
 
-def _fit(weights: list[np.ndarray], around: np.ndarray, wanted: np.ndarray, rate: float) -> None:
-    """One pass of gradient descent, changing ``weights`` in place."""
+def _fit(weights: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+    """One pass of gradient descent, changing ``weights`` in place.
+
+    Each weight has a step size of its own, which shrinks with the ``squares`` of its gradients so far. Weights of rare
+    classes therefore learn as fast as others, and a small corpus is enough.
+    """
     for at in range(0, len(wanted), _AT_ONCE):
         sides, goal = around[at : at + _AT_ONCE], wanted[at : at + _AT_ONCE]
         inputs, hidden, scores = _forward(weights, sides)
         error = np.exp(scores)
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(goal)), goal] -= 1
-        error *= rate / len(goal)
+        error /= np.float32(len(goal))
         back = (error @ weights[3].T) * (1 - hidden * hidden)
-        to_inputs = (back @ weights[1].T).reshape(-1, _SIZE)
-        weights[3] -= hidden.T @ error
-        weights[4] -= error.sum(axis=0)
-        weights[1] -= inputs.T @ back
-        weights[2] -= back.sum(axis=0)
+        to_inputs = (back @ weights[1].T).reshape(-1)
         places = (sides.reshape(-1, 1) * _SIZE + np.arange(_SIZE)).reshape(-1)
-        change = np.bincount(places, to_inputs.reshape(-1), weights[0].size)
-        weights[0] -= change.reshape(weights[0].shape).astype(np.float32)
+        embeddings = np.bincount(places, to_inputs, weights[0].size).reshape(weights[0].shape).astype(np.float32)
+        gradients = (embeddings, inputs.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))
+        for weight, square, gradient in zip(weights, squares, gradients):
+            square += gradient * gradient
+            weight -= np.float32(rate) * gradient / np.sqrt(square)
 
 
 def train(coded: DataFrame, class_totals: np.ndarray, rounds: int, rate: float) -> list[np.ndarray]:
@@ -340,9 +343,10 @@ def train(coded: DataFrame, class_totals: np.ndarray, rounds: int, rate: float)
 
     def fit(batches: Batches, number: int, weights: list[np.ndarray]) -> Batches:
         own, seen = [w.copy() for w in weights], 0
+        squares = [np.full(w.shape, 1e-8, np.float32) for w in weights]
         for part in _portions(batches, _stored_sizes):
             classes, first = _numbers(part.column("classes"), np.uint8)
-            _fit(own, neighbours(classes, first, CLASSES), classes, rate / (1 + number))
+            _fit(own, squares, neighbours(classes, first, CLASSES), classes, rate / (1 + number))
             seen += len(classes)
         if seen:
             values = np.concatenate([w.reshape(-1) for w in own]).astype(np.float64) * seen
@@ -375,7 +379,7 @@ def class_log_probabilities(weights: list[np.ndarray], classes: np.ndarray, firs
     return out
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> DataFrame:
     """Fit the model to all ``docs`` and score each: ``doc_id``, ``words``, ``log_likelihood``, ``score``, ``altered_score``.
 
     ``log_likelihood`` is the sum over all words and ``score`` their mean. ``altered_score`` is the mean after every

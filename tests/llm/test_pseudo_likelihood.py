@@ -40,7 +40,7 @@ def test_learned_order_beats_shuffled_words(spark):
     phrases = ["the cat sat on a mat", "rain falls over green hills", "she wrote him a long letter"]
     texts = [" ".join(rng.choice(phrases) for _ in range(60)) for _ in range(60)]
     mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[:6]]
-    rows = pseudo_likelihood.score_documents(table(spark, texts + mixed), rounds=4).toPandas().set_index("doc_id")["score"].sort_index()
+    rows = pseudo_likelihood.score_documents(table(spark, texts + mixed)).toPandas().set_index("doc_id")["score"].sort_index()
     assert rows[:60].min() > rows[60:].max() + 0.5
 
 
@@ -49,7 +49,7 @@ def test_wrong_words_of_like_frequency_lower_the_score(spark, monkeypatch, liste
     """Also where most words are not on the list and take their class from the table of all words."""
     monkeypatch.setattr(pseudo_likelihood, "LISTED", listed)
     texts = two_tongues(3, 200)
-    rows = pseudo_likelihood.score_documents(table(spark, texts + texts[:3]), rounds=12).toPandas().set_index("doc_id").sort_index()
+    rows = pseudo_likelihood.score_documents(table(spark, texts + texts[:3])).toPandas().set_index("doc_id").sort_index()
     assert (rows["score"] > rows["altered_score"]).mean() >= 0.9
     counts = collections.Counter(w for t in texts for w in t.split())
     total = sum(counts.values())
