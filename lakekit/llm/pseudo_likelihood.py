@@ -231,11 +231,9 @@ def make_classes(places: DataFrame, words: pa.Array, counts: np.ndarray) -> Clas
     return Classes(np.concatenate((np.arange(_ALONE), nearest(rest, centres) + _ALONE)), pieces, centres)
 
 
-def _with_partners(numbered: DataFrame, classes: Classes) -> tuple[DataFrame, np.ndarray]:
-    """All words with ``class`` and ``share`` (logarithm of their part of the class, in units of 1 / ``_ONE``), the same
-    two of their partner, and the occurrences of every class.
-
-    Partners are the words at places 0 and 1, 2 and 3, and so on; the last of an odd number is its own.
+def with_classes(numbered: DataFrame, classes: Classes) -> tuple[DataFrame, np.ndarray]:
+    """All words with ``class`` and ``share`` (logarithm of their part of the class, in units of 1 / ``_ONE``), and the
+    occurrences of every class.
     """
     def classify(batches: Batches) -> Batches:
         for batch in batches:
@@ -247,17 +245,15 @@ def _with_partners(numbered: DataFrame, classes: Classes) -> tuple[DataFrame, np
     for number, n in words.groupBy("class").agg(F.sum("n")).collect():  # one row per class
         totals[number] = n
     total = F.element_at(F.array(*[F.lit(float(t)) for t in totals]), F.col("class").cast("int") + 1)
-    words = words.withColumn("share", F.floor(F.log(F.col("n") / total) * _ONE))
-    pair = Window.partitionBy(F.floor(F.col("place") / 2)).orderBy("place")
-    own = F.struct("class", "share")
-    return words.withColumn("partner", F.coalesce(F.lead(own).over(pair), F.lag(own).over(pair), own)), totals
+    return words.withColumn("share", F.floor(F.log(F.col("n") / total) * _ONE)), totals
 
 
 def as_classes(places: DataFrame, words: DataFrame, n_listed: int) -> DataFrame:
     """Each document as the classes of its words, before and after every fifth word gave way to its partner.
 
-    Returns ``doc_id``, ``words``, ``classes``, ``altered`` (a byte for each word), and ``share``, ``altered_share``, the
-    sums over all words.
+    Partners are the words at places 0 and 1, 2 and 3, and so on; the last of an odd number is its own. Returns
+    ``doc_id``, ``words``, ``classes``, ``altered`` (a byte for each word), and ``share``, ``altered_share``, the sums over
+    all words.
     """
     top = words.where(F.col("place") < n_listed).select("place", "class", "share").toArrow().sort_by("place")
     class_of, share_of = (np.append(top[c].to_numpy(), 0) for c in ("class", "share"))  # at most LISTED rows
@@ -265,10 +261,14 @@ def as_classes(places: DataFrame, words: DataFrame, n_listed: int) -> DataFrame:
     partner[partner >= n_listed] -= 1 if n_listed % 2 else 0
     partner[n_listed] = n_listed
 
+    pair = Window.partitionBy(F.floor(F.col("place") / 2)).orderBy("place")
+    own = F.struct("class", "share")
+    others = words.where(F.col("place") >= n_listed).select(
+        "word", "class", "share", F.coalesce(F.lead(own).over(pair), F.lag(own).over(pair), own).alias("partner"))
     # A word that is not listed is rare, so no key of this join is hot.
     swapped = (F.col("at") % 5 == 4)
     other = lambda field: F.when(swapped, F.col("partner")[field]).otherwise(F.col(field))
-    rare = places.select("row", F.inline("rare")).join(words.where(F.col("place") >= n_listed), "word").groupBy("row").agg(
+    rare = places.select("row", F.inline("rare")).join(others, "word").groupBy("row").agg(
         F.collect_list(F.col("at") * F.lit(1 << 16).cast("long") + F.col("class") * 256 + other("class")).alias("found"),
         F.sum("share").alias("share"), F.sum(other("share")).alias("altered_share"))
     joined = places.select("row", "doc_id", "words", "places").join(rare, "row", "left").select(
@@ -393,8 +393,8 @@ def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Data
     if not len(listed):
         none = F.lit(None).cast("double")
         return places.select("doc_id", "words", F.lit(0.0).alias("log_likelihood"), none.alias("score"), none.alias("altered_score"))
-    words, class_totals = _with_partners(numbered, make_classes(places, listed, top["n"].to_numpy().astype(np.float64)))
-    coded = as_classes(places, stored(words, "partners"), len(listed))
+    words, class_totals = with_classes(numbered, make_classes(places, listed, top["n"].to_numpy().astype(np.float64)))
+    coded = as_classes(places, words, len(listed))
     weights = [w.astype(np.float64) for w in train(coded, class_totals, rounds, rate)]
 
     def run(batches: Batches) -> Batches:

@@ -70,7 +70,7 @@ def test_exchanged_words(spark, monkeypatch, listed):
     top = numbered.where(f"place < {listed}").toPandas().sort_values("place")
     places = pseudo_likelihood.as_places(docs, pa.array(top["word"], pa.string()))
     classes = pseudo_likelihood.make_classes(places, pa.array(top["word"], pa.string()), top["n"].to_numpy(float))
-    words, _ = pseudo_likelihood._with_partners(numbered, classes)
+    words, _ = pseudo_likelihood.with_classes(numbered, classes)
     known = {r["word"]: (r["class"], r["share"]) for r in words.collect()}
     of_class = collections.Counter()
     for number, share in known.values():
