@@ -368,14 +368,20 @@ def train(coded: DataFrame, class_totals: np.ndarray, rounds: int, rate: float)
 
 def class_log_probabilities(weights: list[np.ndarray], classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log-probability of every word's class given its neighbours, in units of 1 / ``_ONE``."""
-    around = neighbours(classes, first, CLASSES)
+    # What a pair of neighbours on one side adds to the hidden layer is looked up.
+    sides = [weights[0] @ part for part in np.split(weights[1], 2 * _SIDE)]
+    before, after = ((a[:, None] + b).reshape(-1, _HIDDEN) for a, b in (sides[:2], sides[2:]))
+    around = neighbours(classes, first, CLASSES).astype(np.int64)
+    left, right = around[:, 0] * (CLASSES + 1) + around[:, 1], around[:, 2] * (CLASSES + 1) + around[:, 3]
     out = np.zeros(len(classes), np.int64)
     for at in range(0, len(classes), _AT_ONCE):
-        goal = classes[at : at + _AT_ONCE]
-        scores = _forward(weights, around[at : at + _AT_ONCE])[2]
-        exact = scores[np.arange(len(goal)), goal] - np.log(np.exp(scores).sum(axis=1))
+        here = slice(at, at + _AT_ONCE)
+        scores = np.tanh(before[left[here]] + after[right[here]] + weights[2]) @ weights[3] + weights[4]
+        scores -= scores.max(axis=1, keepdims=True)
+        total = np.exp(scores.astype(np.float32)).sum(axis=1, dtype=np.float64)
+        exact = scores[np.arange(len(scores)), classes[here]] - np.log(total)
         # Sums in the network depend a little on what else is computed at once; rounding coarsely hides that.
-        out[at : at + _AT_ONCE] = np.round(exact * (1 << 20)).astype(np.int64) * (_ONE >> 20)
+        out[here] = np.round(exact * (1 << 20)).astype(np.int64) * (_ONE >> 20)
     return out
 
 
