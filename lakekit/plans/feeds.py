@@ -406,14 +406,16 @@ def rating_consistency(popular_rows: DataFrame, credit_ratings: DataFrame) -> Da
 
     ``credit_ratings`` holds per credit id its title(s) and greatest ``notaMedia`` over TRUSTED movie rows.
     """
-    feed = popular_rows.groupBy("id").agg(F.max("vote_average").alias("feed_rating"))
-    titles = film_titles(popular_rows)
-    credit_titles = credit_ratings.select("tituloPrincipal", "credit_id").distinct()
-    csv = credit_ratings.groupBy("credit_id").agg(F.max("notaMedia").alias("csv_rating"))
-    pairs = titles.join(credit_titles, titles.title == credit_titles.tituloPrincipal).select(
-        F.col("id").alias("film_id"), "credit_id"
-    ).distinct()
-    return pairs.join(feed, pairs.film_id == feed.id).join(csv, "credit_id").select(
+    feed = popular_rows.where("id IS NOT NULL").groupBy(F.col("id").alias("film_id")).agg(
+        F.max("vote_average").alias("feed_rating"), F.collect_set("title").alias("titles"))
+    csv = credit_ratings.where("credit_id IS NOT NULL").groupBy("credit_id").agg(
+        F.max("notaMedia").alias("csv_rating"), F.collect_set("tituloPrincipal").alias("credit_titles"))
+    films = feed.withColumn("title", F.explode("titles"))
+    credits = csv.withColumn("title", F.explode("credit_titles"))
+    # A film and an id that share several titles meet at each of them; the pair is kept at the least.
+    once = (F.size("titles") == 1) | (F.size("credit_titles") == 1) | (
+        F.col("title") == F.array_min(F.array_intersect("titles", "credit_titles")))
+    return films.join(credits, "title").where(once).select(
         "film_id", "credit_id", "feed_rating", "csv_rating", (F.col("feed_rating") - F.col("csv_rating")).alias("diff")
     )
 

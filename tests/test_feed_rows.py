@@ -83,3 +83,14 @@ def test_window_check_counts_missing_results_as_none(spark):
             assert _rows(feeds.now_playing_window_check(pages)) == [("a", 3, 1, 1, 1), ("b", 0, 0, 0, 0)]
         finally:
             spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_titles_that_a_film_and_an_id_share_twice_count_once(spark):
+    popular = spark.createDataFrame([(1, "A", 5.0), (1, "B", 6.0), (2, "A", None), (3, "C", 1.0), (3, None, 2.0), (None, "A", 9.0)],
+                                    "id int, title string, vote_average double")
+    credits = spark.createDataFrame([("A", "x", 4.0), ("B", "x", 3.0), ("B", "y", None), ("A", "z", 8.0), ("A", "z", 7.0)],
+                                    "tituloPrincipal string, credit_id string, notaMedia double")
+    assert _rows(feeds.rating_consistency(popular, credits)) == [
+        (1, "x", 6.0, 4.0, 2.0), (1, "y", 6.0, None, None), (1, "z", 6.0, 8.0, -2.0), (2, "x", None, 4.0, None), (2, "z", None, 8.0, None)]
+    assert _rows(feeds.title_match_report(popular, credits.select("tituloPrincipal", "credit_id").distinct()).where("id is not null")) == [
+        (1, "B", True, True, 3), (2, "A", True, True, 2), (3, "C", False, False, 0)]

@@ -53,3 +53,8 @@ def test_dated_reads_prune_partitions(spark, data_dir, workdir):
     day = read_dated(spark, f"{workdir}/t").where((F.col("ano_raw") == 2025) & (F.col("mes_raw") == 10))
     text = plan(day)
     assert re.search(r"PartitionFilters: \[.*ano_raw", text)
+
+
+def test_rating_pairs_are_not_compared_with_each_other(spark, data_dir):
+    tree = plan(jobs.rating_consistency(spark, f"{data_dir}/sf0.01"))
+    assert "Exchange" not in tree[:tree.index("Join")]
