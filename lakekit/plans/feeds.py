@@ -364,14 +364,21 @@ def title_match_report(popular_rows: DataFrame, credit_titles: DataFrame) -> Dat
     """Per popular film: exact and loose title matches against credited movie titles, and namesake ids hit.
 
     ``credit_titles`` holds distinct ``(tituloPrincipal, credit_id)`` of TRUSTED movie rows. Both sides are
-    reduced to distinct titles before any join.
+    reduced to distinct titles before any join. Ids are counted per title, before the join; only those that carry
+    several titles can meet a film twice, and are looked at one by one for the films that have several titles too.
     """
     base = popular_rows.select("id", "title").distinct()
     films = base.groupBy("id").agg(F.max("title").alias("title"))
     titles = base.where(F.col("title").isNotNull())
-    exact = titles.join(credit_titles, titles.title == credit_titles.tituloPrincipal).groupBy("id").agg(
-        F.count_distinct("credit_id").alias("namesake_ids")
-    )
+    several = credit_titles.groupBy("credit_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("credit_id")
+    per_title = credit_titles.groupBy(F.col("tituloPrincipal").alias("title")).agg(F.count("credit_id").alias("ids"))
+    renamed = titles.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    met = titles.join(renamed, "id").join(
+        credit_titles.join(several, "credit_id").withColumnRenamed("tituloPrincipal", "title"), "title"
+    ).groupBy("id", "credit_id").agg((F.count(F.lit(1)) - 1).alias("again")).where("again > 0")
+    exact = titles.join(per_title, "title").select("id", "ids").unionByName(
+        met.select("id", (-F.col("again")).alias("ids"))
+    ).groupBy("id").agg(F.sum("ids").alias("namesake_ids"))
     loose_keys = credit_titles.select(_loose(F.col("tituloPrincipal")).alias("k")).distinct()
     loose = titles.select("id", _loose(F.col("title")).alias("k")).join(loose_keys, "k").select("id").distinct().withColumn(
         "loose_match", F.lit(True)

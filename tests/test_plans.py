@@ -58,3 +58,7 @@ def test_dated_reads_prune_partitions(spark, data_dir, workdir):
 def test_rating_pairs_are_not_compared_with_each_other(spark, data_dir):
     tree = plan(jobs.rating_consistency(spark, f"{data_dir}/sf0.01"))
     assert "Exchange" not in tree[:tree.index("Join")]
+
+
+def test_namesakes_are_counted_before_titles_meet(spark, data_dir):
+    assert "distinct credit_id" not in plan(jobs.title_match_report(spark, f"{data_dir}/sf0.01"))
