@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakekit import jobs
 from lakekit.plans import trusted
-from lakekit.sources.files import read_landed
+from lakekit.sources.files import json_scan_inferred, read_landed
 from lakekit.sources.sinks import read_dated, write_dated
 
 
@@ -62,3 +62,14 @@ def test_rating_pairs_are_not_compared_with_each_other(spark, data_dir):
 
 def test_namesakes_are_counted_before_titles_meet(spark, data_dir):
     assert "distinct credit_id" not in plan(jobs.title_match_report(spark, f"{data_dir}/sf0.01"))
+
+
+def test_small_json_files_are_inferred_by_several_tasks(spark, workdir):
+    spark.range(80).selectExpr("to_json(struct(id))").repartition(80).write.mode("append").text(workdir)
+    context = spark.sparkContext
+    context.setJobGroup("infer", "infer")
+    assert json_scan_inferred(spark, workdir).schema.simpleString() == "struct<id:bigint>"
+    context.setJobGroup("other", "other")
+    tracker = context.statusTracker()
+    jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("infer")]
+    assert max(tracker.getStageInfo(s).numTasks for job in jobs_run for s in job.stageIds) > 1
