@@ -73,3 +73,7 @@ def test_small_json_files_are_inferred_by_several_tasks(spark, workdir):
     tracker = context.statusTracker()
     jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("infer")]
     assert max(tracker.getStageInfo(s).numTasks for job in jobs_run for s in job.stageIds) > 1
+
+
+def test_breakdown_counts_titles_and_artists_apart(spark, data_dir):
+    assert ") Expand" not in plan(jobs.credit_breakdown(spark, f"{data_dir}/sf0.01"))
