@@ -60,10 +60,19 @@ def test_rating_pairs_are_not_compared_with_each_other(spark, data_dir):
     assert "Exchange" not in tree[:tree.index("Join")]
 
 
+def test_readings_with_one_title_give_facts_without_comparing_them(spark, data_dir):
+    tree = plan(jobs.fact_popular(spark, f"{data_dir}/sf0.01"))
+    assert "Exchange" not in tree[:tree.index("Join")]
+
+
 def test_namesakes_are_counted_before_titles_meet(spark, data_dir):
     assert "distinct credit_id" not in plan(jobs.title_match_report(spark, f"{data_dir}/sf0.01"))
 
 
+def test_breakdown_counts_titles_and_artists_apart(spark, data_dir):
+    assert ") Expand" not in plan(jobs.credit_breakdown(spark, f"{data_dir}/sf0.01"))
+
+
 def test_small_json_files_are_inferred_by_several_tasks(spark, workdir):
     spark.range(80).selectExpr("to_json(struct(id))").repartition(80).write.mode("append").text(workdir)
     context = spark.sparkContext
@@ -73,7 +82,3 @@ def test_small_json_files_are_inferred_by_several_tasks(spark, workdir):
     tracker = context.statusTracker()
     jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("infer")]
     assert max(tracker.getStageInfo(s).numTasks for job in jobs_run for s in job.stageIds) > 1
-
-
-def test_breakdown_counts_titles_and_artists_apart(spark, data_dir):
-    assert ") Expand" not in plan(jobs.credit_breakdown(spark, f"{data_dir}/sf0.01"))
