@@ -21,6 +21,7 @@ from lakekit.operators.ranking import preview
 from lakekit.operators.sequence import with_neighbors
 from lakekit.plans.films import FOCUS_GENRES, is_focus
 from lakekit.plans.trusted import FILM_FIELD_NAMES, feed_elements
+from lakekit.sources.sinks import stored
 
 FEEDS = ("popular", "now_playing")
 
@@ -246,6 +247,25 @@ def apply_vote_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     return film_vote_history(readings_)
 
 
+def vote_history_by_day(readings_: DataFrame, path: str) -> DataFrame:
+    """:func:`film_vote_history` of readings that are applied one UTC day after the other, kept in folders under ``path``.
+
+    A day can only close a film's open version, so closed ones are written once and not read again until the end.
+    """
+    spark, schema = readings_.sparkSession, film_vote_history(readings_).schema
+    rows = stored(readings_.select("id", "fetched_at", "vote_count", "vote_average", utc_day("fetched_at").alias("_day"))
+                  .repartitionByRange("fetched_at"), "days")
+    current = None
+    for (day,) in rows.where("_day IS NOT NULL").select("_day").distinct().orderBy("_day").collect():
+        folder = f"{path}/day={day}"
+        apply_vote_batch(current, rows.where(F.col("_day") == F.lit(day))).write.partitionBy("is_current").parquet(folder)
+        current = spark.read.schema(schema).parquet(folder).where("is_current")
+    if current is None:
+        return spark.createDataFrame([], schema)
+    closed = spark.read.schema(schema).parquet(path).where("NOT is_current").select(*schema.names)
+    return closed.unionByName(current)
+
+
 # -- per-day focus share -----------------------------------------------------------------------------------
 
 def focus_share_by_day(popular_rows: DataFrame, lookup: DataFrame, n: int = 100, focus=FOCUS_GENRES) -> DataFrame:

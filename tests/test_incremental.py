@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import random
 
 from pyspark.sql import functions as F
@@ -37,3 +39,11 @@ def test_vote_history_applied_day_by_day(spark, data_dir):
         batch = readings.where(utc_day("fetched_at") == F.lit(d))
         history = feeds.apply_vote_batch(history, batch).checkpoint()
     assert compare.same_rows(compare.rows_of_spark(history), whole)
+
+
+def test_closed_versions_are_written_once(spark, workdir):
+    rows = [(1, dt.datetime(2025, 9, day, 3), day, 5.0) for day in range(1, 6)] + [(2, dt.datetime(2025, 9, 1), 7, 6.0)]
+    readings = spark.createDataFrame(rows, "id int, fetched_at timestamp, vote_count int, vote_average double")
+    got = feeds.vote_history_by_day(readings, f"{workdir}/history")
+    assert compare.same_rows(compare.rows_of_spark(got), compare.rows_of_spark(feeds.film_vote_history(readings)))
+    assert spark.read.parquet(f"{workdir}/history").where("NOT is_current").count() == 4
