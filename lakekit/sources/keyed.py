@@ -41,6 +41,10 @@ class KeyedTable:
         folders = [f"{self.path}/run={run}/bucket={bucket}" for bucket, run in runs.items()]
         return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
 
+    @property
+    def buckets(self) -> int:
+        return self._state()["buckets"]
+
     def read(self) -> DataFrame:
         return self._read(self._state()["runs"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import compare
 from lakekit import schemas
@@ -93,3 +94,22 @@ def test_a_batch_rewrites_only_the_buckets_of_its_films(spark, workdir):
     assert len(table.merge(spark.createDataFrame([(7, 1)], "id int, n int"), newest(["id"]))) == 1
     assert table.merge(spark.createDataFrame([], "id int, n int"), newest(["id"])) == []
     assert sorted(map(tuple, table.read().collect())) == [(i, int(i == 7)) for i in range(100)]
+
+
+def _state_partitions(checkpoint):
+    return len([p for p in os.listdir(f"{checkpoint}/state/0") if p.isdecimal()])
+
+
+def test_current_stream_keeps_as_many_state_partitions_as_buckets(spark, workdir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    pages = _pages(spark, 1, [_film(n, n) for n in range(1, 40)])
+    pages.coalesce(1).write.parquet(f"{workdir}/inbox")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream.run_film_current_stream(
+            stream.landed_stream(spark, f"{workdir}/inbox", pages.schema), f"{workdir}/current", f"{workdir}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _state_partitions(f"{workdir}/ck") == 16
+    assert stream.read_film_current(spark, f"{workdir}/current").count() == 39
