@@ -92,6 +92,22 @@ def artist_hops_from_title(credits: DataFrame, source_id: str | None = None) ->
     )
 
 
+def links_in_place(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``targets`` of every linking ``number``, cached so that joining them with ranks moves only the ranks.
+
+    They are lists of numbers, those of a busy title in several.
+    """
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod("to", F.ceil(F.col("outdeg") / 1000)).alias("part")
+    grouped = (
+        links.join(nodes.select(F.col("node").alias("dst"), F.col("number").alias("to")), "dst")
+        .join(nodes.select(F.col("node").alias("src"), "number", "outdeg"), "src")
+        .groupBy("number", "outdeg", part).agg(F.collect_list("to").alias("targets")).select("number", "outdeg", "targets")
+    )
+    # A checkpoint alone forgets how its rows are partitioned.
+    return _checkpointed(grouped).repartition(partitions, "number").persist()
+
+
 def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """PageRank of titles over the links from each credited id to its known-for items.
 
@@ -103,23 +119,22 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
     ).where(F.col("dst") != F.col("src")).distinct()
     links = _checkpointed(links)
     nodes = credits.select(F.col("id").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
+    nodes = _checkpointed(nodes).withColumn("number", F.monotonically_increasing_id())
     outdeg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = _checkpointed(nodes.join(outdeg, "node", "left").fillna(0, ["outdeg"]))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("title_id"), F.lit(None).cast("double").alias("rank"))
-    weighted = _checkpointed(
-        links.join(outdeg.withColumnRenamed("node", "src"), "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
-    )
-    ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
+    weighted = links_in_place(links, nodes)
+    ranks = _checkpointed(nodes.select("number", "outdeg", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     while True:  # each step shrinks the error by the damping factor or more
-        contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        contrib = weighted.join(ranks.select("number", "rank"), "number").select(
+            F.explode("targets").alias("number"), (F.col("rank") / F.col("outdeg")).alias("share")
+        ).groupBy("number").agg(F.sum("share").alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        step = ranks.join(contrib, "node", "left").select(
-            "node", "outdeg", F.col("rank").alias("old"),
+        step = ranks.join(contrib, "number", "left").select(
+            "number", "outdeg", F.col("rank").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
         )
         step = _checkpointed(step)
@@ -127,8 +142,9 @@ def title_link_rank(credits: DataFrame, damping: float = 0.85, tolerance: float
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
             F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))).alias("dangling"),
         ).first()
-        ranks = step.select("node", "outdeg", "rank")
+        ranks = step.select("number", "outdeg", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is None or stats["moved"] < tolerance:
             break
-    return ranks.select(F.col("node").alias("title_id"), "rank")
+    weighted.unpersist()
+    return nodes.join(ranks.select("number", "rank"), "number").select(F.col("node").alias("title_id"), "rank")

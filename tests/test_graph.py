@@ -132,3 +132,21 @@ def test_graph_sql_statements_on_built_credits(spark):
         got = compare.rows_of_spark(job(credits_df(spark)))
         want = compare.rows_of_duck(con, sql)
         assert compare.same_rows(got, want), compare.diff(got, want)
+
+
+def test_links_stay_in_place_when_joined_with_ranks(spark):
+    nodes = spark.range(3000).selectExpr("CAST(id AS string) AS node", "id AS number", "IF(id = 0, 2999L, 1L) AS outdeg")
+    links = spark.range(1, 3000).selectExpr("'0' AS src", "CAST(id AS string) AS dst").union(
+        spark.range(1, 3000).selectExpr("CAST(id AS string)", "'0'"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = graph.links_in_place(links, nodes)
+    try:
+        assert kept.count() == 3002  # fills the cache, whose partitioning is known from then on
+        moved = kept.join(spark.range(3000).withColumnRenamed("id", "number"), "number")
+        plan = moved._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryTableScan")[0]
+        assert sorted(len(r.targets) for r in moved.where("number = 0").collect()) == [999, 1000, 1000]
+    finally:
+        kept.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
