@@ -55,7 +55,7 @@ class KeyedTable:
         """
         state = self._state()
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"])).cast("int")
-        touched = sorted(r[0] for r in batch.select(bucket).distinct().collect())  # one row a bucket at most
+        touched = sorted(batch.select(F.collect_set(bucket)).head()[0])  # at most as many numbers as there are buckets
         if not touched:
             return []
         run = uuid.uuid4().hex[:12]
