film_vote_history: shuffle a day's votes once

Symptom: film_vote_history wrote 557 MB to shuffles for about 0.02 GB of feed pages.
Evidence: each of the 63 days was shuffled about 17 times (1059 exchanges in all), to drop repeats and to find neighbouring readings in slices by day, though a day's batch is one slice already.
Fix: with_neighbors works without slices too, so a day's readings and the open versions are shuffled and sorted by film once for both steps; repeats need no step of their own, as they change nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1986 -> 614 s, shuffle 6.30 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.45 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 113 -> 73 MB; at 6 GB of input CPU 5536 -> 945 s, shuffle 36.81 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.54 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 84 MB; with hot keys, at 1 GB of input CPU 1838 -> 601 s, shuffle 6.30 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.45 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 113 -> 73 MB.

@@ -4,7 +4,8 @@
 film read on every page of every day) becomes one huge task. :func:`with_neighbors` instead cuts each key into
 consecutive slices that the data itself defines, such as the months of a date. Neighbours are found inside each
 slice; rows at its edges take theirs from the adjacent slice with any rows, read from a table with one row per key
-and slice. As a row's slice depends on nothing but the row, every evaluation agrees.
+and slice. As a row's slice depends on nothing but the row, every evaluation agrees. Where no key has many rows, a
+plain window is cheaper: leave the slices out.
 """
 
 from __future__ import annotations
@@ -13,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbors(df: DataFrame, keys: list[str], order: list[str], slices: Column, values: list[str] | None = None) -> DataFrame:
+def with_neighbors(df: DataFrame, keys: list[str], order: list[str], slices: Column | None = None,
+                   values: list[str] | None = None) -> DataFrame:
     """Add ``prev`` and ``next``: structs of the ``order`` and ``values`` columns of the row just before and
     after each row in ``order`` within the same ``keys``, NULL at the ends.
 
-    ``keys + order`` must order the rows totally (no two rows equal on all of them); NULLs sort first. ``slices``
-    must not fall as ``order`` rises.
+    ``keys + order`` must order the rows totally (no two rows equal on all of them), unless equal rows may stand for
+    each other; NULLs sort first. ``slices`` must not fall as ``order`` rises; without it, each key goes to one task.
     """
     row = F.struct(*keys, *order, *(values or []))
+    if slices is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.select(*df.columns, F.lag(row).over(whole).alias("prev"), F.lead(row).over(whole).alias("next"))
     sliced = df.withColumns({"_slice": slices, "_row": row})
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = sliced.withColumns({"_prev": F.lag("_row").over(inside), "_next": F.lead("_row").over(inside)})

@@ -209,17 +209,17 @@ def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_readings(current.select(*CURRENT_COLUMNS).unionByName(rows.select(*CURRENT_COLUMNS)))
 
 
-def film_vote_history(rows: DataFrame) -> DataFrame:
+def film_vote_history(rows: DataFrame, one_day: bool = False) -> DataFrame:
     """A validity-dated history of each film's ``(vote_count, vote_average)``: a new version at every change.
 
-    ``rows`` holds ``id``, ``fetched_at``, ``vote_count`` and ``vote_average``. Identical readings at one
-    instant are collapsed first; the previous and next readings of a film are then found with
-    :func:`~lakekit.operators.sequence.with_neighbors`, which splits a film read on many pages over several
-    tasks instead of ranking all of its readings in one.
+    ``rows`` holds ``id``, ``fetched_at``, ``vote_count`` and ``vote_average``. The previous and next readings of a
+    film are found with :func:`~lakekit.operators.sequence.with_neighbors`, which splits a film read on many pages over
+    several tasks, a day in each. Rows that hold hardly more than ``one_day`` need no splitting: they are shuffled and
+    sorted by film once, for both steps. A reading that repeats another of the same instant follows it unchanged.
     """
     order = ["fetched_at", "vote_count", "vote_average"]
-    r = rows.select("id", *order).where(F.col("id").isNotNull()).distinct()
-    days = F.date_trunc("day", "fetched_at")
+    r = rows.select("id", *order).where(F.col("id").isNotNull())
+    days = None if one_day else F.date_trunc("day", "fetched_at")
     step = with_neighbors(r, ["id"], order, days)
     changed = F.col("prev").isNull() | ~(
         F.col("prev.vote_count").eqNullSafe(F.col("vote_count")) & F.col("prev.vote_average").eqNullSafe(F.col("vote_average"))
@@ -231,20 +231,21 @@ def film_vote_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_vote_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+def apply_vote_batch(history: DataFrame | None, batch: DataFrame, one_day: bool = False) -> DataFrame:
     """Apply a batch of readings (``id``, ``fetched_at``, ``vote_count``, ``vote_average``) to a vote history.
 
     A version stands for its whole run of equal readings, so its first reading is all the history needs to
     keep: the new history is the history of the version starts plus the batch. Batches must arrive in
     ``fetched_at`` order (each day's landed files after the previous day's); the open version of a film is
-    closed when the batch brings a different reading.
+    closed when the batch brings a different reading. ``one_day`` tells that ``history`` holds only open versions and
+    ``batch`` a single day, see :func:`film_vote_history`.
     """
     readings_ = batch.select("id", "fetched_at", "vote_count", "vote_average")
     if history is not None:
         readings_ = history.select(
             "id", F.col("valid_from").alias("fetched_at"), "vote_count", "vote_average"
         ).unionByName(readings_)
-    return film_vote_history(readings_)
+    return film_vote_history(readings_, one_day)
 
 
 def vote_history_by_day(readings_: DataFrame, path: str) -> DataFrame:
@@ -258,7 +259,8 @@ def vote_history_by_day(readings_: DataFrame, path: str) -> DataFrame:
     current = None
     for (day,) in rows.where("_day IS NOT NULL").select("_day").distinct().orderBy("_day").collect():
         folder = f"{path}/day={day}"
-        apply_vote_batch(current, rows.where(F.col("_day") == F.lit(day))).write.partitionBy("is_current").parquet(folder)
+        batch = rows.where(F.col("_day") == F.lit(day))
+        apply_vote_batch(current, batch, one_day=True).write.partitionBy("is_current").parquet(folder)
         current = spark.read.schema(schema).parquet(folder).where("is_current")
     if current is None:
         return spark.createDataFrame([], schema)

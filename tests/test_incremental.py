@@ -47,3 +47,16 @@ def test_closed_versions_are_written_once(spark, workdir):
     got = feeds.vote_history_by_day(readings, f"{workdir}/history")
     assert compare.same_rows(compare.rows_of_spark(got), compare.rows_of_spark(feeds.film_vote_history(readings)))
     assert spark.read.parquet(f"{workdir}/history").where("NOT is_current").count() == 4
+
+
+def test_repeated_and_missing_readings_by_day(spark, workdir):
+    def at(day, hour):
+        return dt.datetime(2025, 9, day, hour)
+
+    rows = [(1, at(1, 3), 10, 5.0), (1, at(1, 3), 10, 5.0), (1, at(1, 3), None, None), (1, at(2, 3), 10, 5.0), (1, at(4, 3), None, 5.0),
+            (2, at(2, 1), None, None), (2, at(2, 5), None, None), (2, at(3, 1), None, None), (None, at(3, 1), 1, 1.0), (3, None, 1, 1.0)]
+    readings = spark.createDataFrame(rows, "id int, fetched_at timestamp, vote_count int, vote_average double")
+    got = feeds.vote_history_by_day(readings, f"{workdir}/history")
+    want = [(1, None, None, at(1, 3), at(1, 3), False), (1, 10, 5.0, at(1, 3), at(4, 3), False), (1, None, 5.0, at(4, 3), None, True),
+            (2, None, None, at(2, 1), None, True)]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)

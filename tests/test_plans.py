@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from lakekit import jobs
-from lakekit.plans import trusted
+from lakekit.plans import feeds, trusted
 from lakekit.sources.files import json_scan_inferred, read_landed
 from lakekit.sources.sinks import read_dated, write_dated
 
@@ -65,6 +65,13 @@ def test_readings_with_one_title_give_facts_without_comparing_them(spark, data_d
     assert "Exchange" not in tree[:tree.index("Join")]
 
 
+def test_a_day_of_votes_is_shuffled_once(spark):
+    history = spark.createDataFrame([], "id int, vote_count int, vote_average double, valid_from timestamp")
+    day = spark.createDataFrame([], "id int, fetched_at timestamp, vote_count int, vote_average double")
+    tree = plan(feeds.apply_vote_batch(history.repartition(2), day.repartition(2), one_day=True))
+    assert len(re.findall(r"Arguments: hashpartitioning", tree)) == 1
+
+
 def test_namesakes_are_counted_before_titles_meet(spark, data_dir):
     assert "distinct credit_id" not in plan(jobs.title_match_report(spark, f"{data_dir}/sf0.01"))
 
