@@ -53,6 +53,17 @@ def test_resume_after_stop(spark, data_dir, workdir):
     assert counts == dict(compare.duck(root).execute(LAKE_REFRESH).fetchall())
 
 
+def test_only_tables_of_a_stopped_run_are_read_to_count_them(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    want = dict(compare.duck(root).execute(LAKE_REFRESH).fetchall())
+    whole = lake.lake_refresh(spark, root, f"{workdir}/whole")
+    assert whole.inputFiles() == [] and _counts(whole) == want
+    lake.refresh_tables(spark, root, f"{workdir}/stopped", tables=["movies", "series"])
+    resumed = lake.lake_refresh(spark, root, f"{workdir}/stopped")
+    assert {f.split("/TRUSTED/")[1].split("/")[0] for f in resumed.inputFiles()} == {"movies", "series"}
+    assert _counts(resumed) == want
+
+
 def test_reload_day_replaces_only_that_day(spark, data_dir, workdir):
     root = f"{data_dir}/sf0.01"
     pages = read_landed(spark, root, "popular_pages")
